@@ -34,20 +34,37 @@ def complete_grid(
     group_keys = list(group_keys)
     rows = counts.select(*group_keys, *row_keys).distinct()
     source = col_values if col_values is not None else counts
-    join_key = "_grid"
-    cols = source.groupBy(*group_keys).agg(F.collect_set(col_key).alias("_cols"))
-    if not group_keys:
-        rows = rows.withColumn(join_key, F.lit(1))
-        cols = cols.withColumn(join_key, F.lit(1))
-        on = [join_key]
+    # Structs keep a null column value as a value of its own.
+    cols = source.groupBy(*group_keys).agg(F.collect_set(F.struct(col_key)).alias("_cols"))
+    # The value sets are tiny; adaptive execution measures them at run time
+    # and broadcasts them, so the row values are never shuffled to one task.
+    if group_keys:
+        grid = rows.join(cols, group_keys)
     else:
-        on = group_keys
-    grid = rows.join(F.broadcast(cols), on).select(
-        *group_keys, *row_keys, F.explode("_cols").alias(col_key)
+        grid = rows.withColumn("_grid", F.lit(1)).join(cols.withColumn("_grid", F.lit(1)), "_grid")
+    grid = grid.select(*group_keys, *row_keys, F.explode("_cols").alias("_c")).select(
+        *group_keys, *row_keys, F.col(f"_c.{col_key}").alias(col_key)
     )
     keys = [*group_keys, *row_keys, col_key]
-    joined = grid.join(counts, keys, "left")
-    return joined.select(*keys, *[F.coalesce(F.col(m), fill).alias(m) for m, fill in measures.items()])
+    g = grid.alias("g")
+    c = counts.select(*keys, *measures).alias("c")
+    cond = None
+    for k in keys:
+        eq = F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}"))
+        cond = eq if cond is None else cond & eq
+    return g.join(c, cond, "left").select(
+        *[F.col(f"g.{k}").alias(k) for k in keys],
+        *[F.coalesce(F.col(f"c.{m}"), fill).alias(m) for m, fill in measures.items()],
+    )
+
+
+def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on keys where null equals null."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, "left")
 
 
 def pivot_counts(long: DataFrame, row_key: str, col_key: str, value: str, col_values: Sequence[str]) -> DataFrame:
