@@ -99,9 +99,17 @@ def customer_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+SALE_COLUMNS = ("quote_id", "seq", "store", "signed_at", "net_value", "taxvat", "phones")
+
+
 def sale_candidates(valid: DataFrame) -> DataFrame:
-    """Best valid sale per exact phone key, with its customer's totals."""
-    exploded = valid.select(
+    """Best valid sale per exact phone key, with its customer's totals.
+
+    Both branches start from the same projection of the valid sales, so
+    Spark computes the de-duplicated sales once and reuses the exchange.
+    """
+    sales = valid.select(*SALE_COLUMNS)
+    exploded = sales.select(
         F.struct(
             "seq",
             "quote_id",
@@ -113,7 +121,7 @@ def sale_candidates(valid: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(clean_phone_list("phones"))).alias("key"),
     )
     best = exploded.groupBy(F.lit(PHONE).alias("kind"), "key").agg(F.min("sale").alias("sale"))
-    totals = customer_totals(valid)
+    totals = customer_totals(sales)
     return best.join(totals, best["sale.taxvat"] == totals["taxvat"], "left").select(
         "kind",
         "key",
@@ -125,19 +133,47 @@ def sale_candidates(valid: DataFrame) -> DataFrame:
     )
 
 
-def best_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = None) -> DataFrame:
-    """Per lead with any contact key: best attended, other-status and sale match.
+def lead_keys_with_attributes(leads: DataFrame) -> DataFrame:
+    """Every lead column plus one (kind, key) row per contact key.
 
-    Returns lead_id, att, oth (appointment structs) and sale (sale struct, when
-    ``valid`` sales are given); leads without keys are absent.
+    A lead without any key keeps one row under a key unique to it, so such
+    leads spread evenly over the join instead of piling up on a null key.
     """
-    keys = lead_contact_keys(leads)
-    joined = keys.join(appointment_candidates(appts), ["kind", "key"], "left")
+    phone = clean_phone("phone")
+    email = email_key("email")
+    keys = F.array_compact(F.array(
+        F.when(phone != F.lit(""), F.struct(F.lit(PHONE).alias("kind"), phone.alias("key"))),
+        F.when(email.isNotNull(), F.struct(F.lit(EMAIL).alias("kind"), email.alias("key"))),
+    ))
+    own = F.array(F.struct(F.lit("none").alias("kind"), F.col("lead_id").cast("string").alias("key")))
+    exploded = leads.select("*", F.explode(F.when(F.size(keys) > 0, keys).otherwise(own)).alias("_k"))
+    return exploded.select(*leads.columns, F.col("_k.kind").alias("kind"), F.col("_k.key").alias("key"))
+
+
+def with_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = None) -> DataFrame:
+    """Leads (one row per lead_id) with their att, oth (and sale) match structs.
+
+    The lead's own columns ride along through the key join and come back in
+    the per-lead aggregate, so the leads are shuffled once per stage and never
+    joined back to themselves.  Pass only the columns needed downstream.
+    """
+    keyed = lead_keys_with_attributes(leads)
+    joined = keyed.join(appointment_candidates(appts), ["kind", "key"], "left")
     aggs = [F.min("att").alias("att"), F.min("oth").alias("oth")]
     if valid is not None:
         joined = joined.join(sale_candidates(valid), ["kind", "key"], "left")
         aggs.append(F.min("sale").alias("sale"))
-    return joined.groupBy("lead_id").agg(*aggs)
+    attrs = [c for c in leads.columns if c != "lead_id"]
+    if attrs:
+        aggs.append(F.any_value(F.struct(*attrs)).alias("_lead"))
+    grouped = joined.groupBy("lead_id").agg(*aggs)
+    out = ["lead_id"] + ([F.col(f"_lead.{c}").alias(c) for c in attrs] if attrs else [])
+    return grouped.select(*out, "att", "oth", *(["sale"] if valid is not None else []))
+
+
+def best_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = None) -> DataFrame:
+    """Per lead: best attended, other-status (and sale) match structs."""
+    return with_matches(leads.select("lead_id", "phone", "email"), appts, valid).drop("phone", "email")
 
 
 def _appointment_columns(match: Column) -> list[Column]:
@@ -171,27 +207,21 @@ def sale_columns(sale: Column) -> list[Column]:
     ]
 
 
-def with_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = None) -> DataFrame:
-    """Leads (one row per lead_id) with their att, oth and sale match structs."""
-    matches = best_matches(leads, appts, valid)
-    return leads.join(matches, "lead_id", "left")
-
-
 def match_attended(leads: DataFrame, appts: DataFrame) -> DataFrame:
     """Each lead's first attended funnel evaluation (nulls when none)."""
-    m = with_matches(leads, appts)
+    m = best_matches(leads, appts)
     return m.select("lead_id", *_appointment_columns(F.col("att")))
 
 
 def match_other_status(leads: DataFrame, appts: DataFrame) -> DataFrame:
     """For leads with no attended match: the first other-status evaluation."""
-    m = with_matches(leads, appts)
+    m = best_matches(leads, appts)
     return m.where(F.col("att").isNull()).select("lead_id", *_appointment_columns(F.col("oth")))
 
 
 def match_agenda(leads: DataFrame, appts: DataFrame) -> DataFrame:
     """Every lead's agenda outcome (tiered match)."""
-    m = with_matches(leads, appts)
+    m = best_matches(leads, appts)
     return m.select("lead_id", *agenda_columns(F.col("att"), F.col("oth")))
 
 
@@ -204,10 +234,9 @@ def match_purchases(leads: DataFrame, valid: DataFrame) -> DataFrame:
 
 def unmatched_leads(leads: DataFrame, appts: DataFrame) -> DataFrame:
     """Leads found in neither appointment pass."""
-    matched = best_matches(leads, appts).where(F.col("att").isNotNull() | F.col("oth").isNotNull()).select("lead_id")
-    return leads.join(matched, "lead_id", "left_anti").select(
-        "lead_id", "name", "email", "phone", "store", "source", "entered_at"
-    )
+    cols = ["lead_id", "name", "email", "phone", "store", "source", "entered_at"]
+    m = with_matches(leads.select(*cols), appts)
+    return m.where(F.col("att").isNull() & F.col("oth").isNull()).select(*cols)
 
 
 def match_exact_phone(leads: DataFrame, appts: DataFrame) -> DataFrame:

@@ -58,7 +58,13 @@ def build_funnel(leads: DataFrame, appts: DataFrame, valid_sales: DataFrame) ->
     ``leads`` is one row per lead_id, ``appts`` one row per appointment and
     ``valid_sales`` the valid sales, one row per quote.
     """
-    matched = matching.with_matches(leads, appts, valid_sales)
+    # Narrow the leads first: the category is computed here, so the long
+    # message text never travels through a shuffle.
+    narrow = leads.select(
+        "lead_id", "email", "phone", "store", "source", "entered_at", "entry_month",
+        categorize_lead(F.col("utm_content"), F.col("message"), F.col("source")).alias("category"),
+    )
+    matched = matching.with_matches(narrow, appts, valid_sales)
     sale = F.col("sale")
     return matched.select(
         "lead_id",
@@ -66,7 +72,7 @@ def build_funnel(leads: DataFrame, appts: DataFrame, valid_sales: DataFrame) ->
         clean_phone("phone").alias("clean_phone"),
         "store",
         "source",
-        categorize_lead(F.col("utm_content"), F.col("message"), F.col("source")).alias("category"),
+        "category",
         "entered_at",
         F.col("entry_month"),
         *matching.agenda_columns(F.col("att"), F.col("oth")),
