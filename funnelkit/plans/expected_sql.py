@@ -222,3 +222,267 @@ FROM funnel GROUP BY 2, 3
 UNION ALL
 SELECT 'source', coalesce(source, ''), purchased, count(*), CAST(coalesce(sum(customer_total), 0) AS DECIMAL(18, 2))
 FROM funnel GROUP BY 2, 3"""
+
+
+# ----------------------------------------------------------------- landing
+
+
+def _normalize(col: str) -> str:
+    """Trim, collapse spaces, strip accents to ASCII and title-case letter runs."""
+    folded = (
+        f"regexp_replace(strip_accents(trim(regexp_replace(coalesce({col}, ''), '\\s+', ' ', 'g'))), "
+        f"'[^\\x00-\\x7F]', '', 'g')"
+    )
+    return (
+        f"array_to_string(list_transform(regexp_extract_all(lower({folded}), '[a-z]+|[^a-z]+'), "
+        f"lambda t: upper(left(t, 1)) || substr(t, 2)), '')"
+    )
+
+
+APPOINTMENTS_FLAT = f"""WITH {APPOINTMENTS_FLAT_CTE}
+SELECT appointment_id, customer_id, email, phones, store, procedure, status, starts_at, first_agent,
+       first_booked_at, seq
+FROM appts_flat"""
+
+APPOINTMENT_COHORTS = f"""WITH {APPOINTMENTS_FLAT_CTE}
+SELECT appointment_id,
+       coalesce(status IN ('Atendido', 'Falta') AND procedure IN ({_quoted(rules.EVAL_2)}), false) AS booked,
+       coalesce(status = 'Atendido' AND procedure IN ({_quoted(rules.EVAL_2)}), false) AS attended,
+       coalesce(status IN ('Agendado', 'Confirmado') AND procedure IN ({_quoted(rules.EVAL_2)}), false) AS upcoming,
+       coalesce(status IN ('Agendado', 'Atendido', 'Confirmado', 'Aguardando', 'Falta')
+                AND procedure IN ({_quoted(rules.EVAL_2)}), false) AS agent_credited,
+       coalesce(status = 'Atendido' AND procedure IN ({_quoted(rules.EVAL_15)}), false) AS funnel_attended,
+       coalesce(status IN ('Agendado', 'Falta', 'Cancelado', 'Abandono', 'Confirmado')
+                AND procedure IN ({_quoted(rules.EVAL_15)}), false) AS funnel_other
+FROM appts_flat"""
+
+APPOINTMENT_FLAGS = f"""WITH {APPOINTMENTS_FLAT_CTE}
+SELECT appointment_id,
+       coalesce(contains(upper(procedure), 'AVALIAÇÃO'), false) AS is_evaluation,
+       coalesce(contains(lower(status), 'atendido') OR contains(lower(status), 'falta'), false) AS is_booked,
+       coalesce(contains(lower(status), 'atendido'), false) AS is_attended,
+       coalesce(contains(lower(status), 'agendado'), false) AS is_scheduled,
+       coalesce(contains(lower(status), 'falta') OR contains(lower(status), 'cancelado'), false) AS is_missed
+FROM appts_flat"""
+
+SALES_FLAT = f"""WITH sales_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY quote_id ORDER BY loaded_at DESC, seq DESC) AS rn FROM gross_sales
+)
+SELECT quote_id, status, store['name'] AS store, created_by['name'] AS consultant,
+       CASE WHEN len(list_filter(list_transform(evaluations, lambda e: e['employee']['name']), lambda n: n IS NOT NULL)) > 0
+            THEN array_to_string(list_transform(evaluations, lambda e: e['employee']['name']), ', ') END AS evaluators,
+       {_parse('customer_signed_at')} AS signed_at,
+       CAST(CAST(coalesce(bill['chargable_total'], 0) AS DECIMAL(20, 0)) * 0.01 AS DECIMAL(18, 2)) AS net_value,
+       CASE WHEN len(bill['items']) > 0 THEN array_to_string(list_transform(bill['items'], lambda i:
+           coalesce(i['description'], 'None') || ' (Q:' || coalesce(CAST(i['quantity'] AS VARCHAR), 'None') ||
+           ', V:' || coalesce(CAST(i['amount'] AS VARCHAR), 'None') ||
+           ', D:' || coalesce(CAST(i['discount_amount'] AS VARCHAR), 'None') ||
+           ' - ' || coalesce(CAST(i['discount_percentage'] AS VARCHAR), 'None') || '%)'), '; ') END AS items_text,
+       customer['taxvat'] AS taxvat, seq
+FROM sales_ranked WHERE rn = 1"""
+
+AGENT_LEADS_FLAT = f"""WITH typed AS (
+    SELECT {_normalize('name')} AS agent, shift_number, report_start, report_end,
+           coalesce(messages_count, 0) AS messages_count, coalesce(unique_messages_count, 0) AS unique_messages_count,
+           success_rate, messages_count_by_status AS entries, loaded_at
+    FROM agent_leads
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY agent, shift_number, report_start, report_end ORDER BY loaded_at DESC) AS rn
+    FROM typed
+), coded AS (
+    SELECT agent, shift_number, report_start, report_end, messages_count, unique_messages_count, success_rate,
+           list_transform(entries, lambda e, i: {{'code': e['code'], 'pos': i,
+               'n': CASE WHEN regexp_full_match(coalesce(e['label'], ''), '[0-9]+') THEN CAST(e['label'] AS BIGINT) ELSE 0 END}}) AS coded
+    FROM ranked WHERE rn = 1
+)
+SELECT agent, shift_number, report_start, report_end, messages_count, unique_messages_count, success_rate,
+       coalesce((SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'agd' ORDER BY pos DESC LIMIT 1), 0)
+     + coalesce((SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'jag' ORDER BY pos DESC LIMIT 1), 0)
+       AS bookings_by_lead
+FROM coded"""
+
+PENDING_QUOTES_FLAT = f"""SELECT quote_id, {_parse('created_at')} AS created_ts, {_parse('expiration_date')} AS expires_at,
+       status_label, store['name'] AS store, created_by['name'] AS consultant,
+       CAST(round_even(CAST(subtotal AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) AS subtotal,
+       CAST(round_even(CAST(discount_amount AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) AS discount,
+       CAST(round_even(CAST(total AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) AS total,
+       nullif(array_to_string(list_filter(list_transform(procedures, lambda p: p['name']), lambda n: n <> ''), ', '), '') AS procedure_names,
+       nullif(array_to_string(list_filter(list_transform(procedures, lambda p: p['group_label']), lambda n: n <> ''), ', '), '') AS procedure_groups,
+       customer['name'] AS customer_name, customer['email'] AS email, customer['primary_telephone'] AS phone,
+       coalesce(nullif(array_to_string(list_filter([customer['address']['street'], customer['address']['number'],
+           customer['address']['additional'], customer['address']['neighborhood'], customer['address']['city'],
+           customer['address']['state']['name'], customer['address']['postcode']], lambda p: p <> ''), ', '), ''),
+           nullif(customer['address_line'], '')) AS address
+FROM pending_quotes"""
+
+
+# ------------------------------------------------------------- dashboards
+
+LEADS_BY_DIMENSION = f"""WITH {LEADS_LATEST_CTE}
+SELECT 'day' AS dimension, strftime(CAST(entered_at AS DATE), '%Y-%m-%d') AS value, count(*) AS leads
+FROM leads_latest WHERE entered_at IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'store', store, count(*) FROM leads_latest WHERE store IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'source', source, count(*) FROM leads_latest WHERE source IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'status', status, count(*) FROM leads_latest WHERE status IS NOT NULL GROUP BY 2"""
+
+LEAD_CONVERSION_PAID = f"""WITH {LEADS_LATEST_CTE}
+SELECT store, source, count(DISTINCT lead_id) AS leads,
+       round(100.0 * count(*) FILTER (WHERE status = '{rules.CONVERTED_STATUS}') / count(*), 2) AS converted_pct
+FROM leads_latest WHERE source IN ({_quoted(rules.PAID_SOURCES)}) AND store IS NOT NULL GROUP BY store, source"""
+
+ADS_LEADS_BY_MONTH = f"""WITH {LEADS_LATEST_CTE}
+SELECT month(entered_at) AS month, count(*) FILTER (WHERE source = 'Google Pesquisa') AS google,
+       count(*) FILTER (WHERE source = 'Facebook Leads') AS facebook,
+       count(*) FILTER (WHERE source IN ('Google Pesquisa', 'Facebook Leads')) AS ads_total
+FROM leads_latest WHERE entered_at IS NOT NULL AND source IN ('Google Pesquisa', 'Facebook Leads') GROUP BY 1"""
+
+PAID_SOURCES_BY_STORE = f"""WITH {LEADS_LATEST_CTE}
+SELECT store,
+       nullif(count(DISTINCT lead_id) FILTER (WHERE source = 'Facebook Leads'), 0) AS facebook_leads,
+       nullif(count(DISTINCT lead_id) FILTER (WHERE source = 'Facebook Postlink'), 0) AS facebook_postlink,
+       nullif(count(DISTINCT lead_id) FILTER (WHERE source = 'Google Pesquisa'), 0) AS google_pesquisa
+FROM leads_latest WHERE source IN ({_quoted(rules.PAID_SOURCES)}) AND store IS NOT NULL GROUP BY store"""
+
+DAILY_CATEGORY_GRID = f"""WITH {LEADS_LATEST_CTE},
+cat AS (SELECT lead_id, CAST(entered_at AS DATE) AS day, {_category('utm_content', 'message', 'source')} AS category
+        FROM leads_latest WHERE entered_at IS NOT NULL),
+days AS (SELECT DISTINCT day FROM cat), cats AS (SELECT DISTINCT category FROM cat)
+SELECT d.day, c.category, (SELECT count(DISTINCT lead_id) FROM cat x WHERE x.day = d.day AND x.category = c.category) AS leads
+FROM days d CROSS JOIN cats c"""
+
+DASHBOARD_HEADER_COUNTS = f"""WITH {LEADS_LATEST_CTE}, {APPOINTMENTS_FLAT_CTE}, {SALES_FLAT_CTE}
+SELECT 'leads' AS report, count(*) AS rows, count(DISTINCT store) AS stores, count(DISTINCT CAST(entered_at AS DATE)) AS days,
+       count(*) / nullif(count(DISTINCT CAST(entered_at AS DATE)), 0) AS rows_per_day FROM leads_latest
+UNION ALL
+SELECT 'appointments', count(*), count(DISTINCT store), count(DISTINCT CAST(starts_at AS DATE)),
+       count(*) / nullif(count(DISTINCT CAST(starts_at AS DATE)), 0) FROM appts_flat
+UNION ALL
+SELECT 'sales', count(*), count(DISTINCT store), count(DISTINCT CAST(signed_at AS DATE)),
+       count(*) / nullif(count(DISTINCT CAST(signed_at AS DATE)), 0) FROM sales_flat"""
+
+SALES_NET_BY_DAY = f"""WITH {SALES_FLAT_CTE}
+SELECT CAST(signed_at AS DATE) AS day, CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value FROM valid_sales GROUP BY 1"""
+
+SALES_NET_BY_DAY_STORE = f"""WITH {SALES_FLAT_CTE},
+v AS (SELECT CAST(signed_at AS DATE) AS day, store, net_value FROM valid_sales WHERE signed_at IS NOT NULL),
+days AS (SELECT DISTINCT day FROM v), stores AS (SELECT DISTINCT store FROM v)
+SELECT d.day, s.store, CAST(coalesce((SELECT sum(net_value) FROM v WHERE v.day = d.day AND v.store IS NOT DISTINCT FROM s.store), 0) AS DECIMAL(18, 2)) AS net_value
+FROM days d CROSS JOIN stores s"""
+
+SALES_BY_STORE_RANKED = f"""WITH {SALES_FLAT_CTE}
+SELECT store, CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value, count(*) AS sales,
+       CAST(row_number() OVER (ORDER BY sum(net_value) DESC, store ASC NULLS LAST) AS INTEGER) AS rank
+FROM valid_sales GROUP BY store"""
+
+SALES_KPIS = f"""WITH {SALES_FLAT_CTE}
+SELECT CAST(coalesce(sum(net_value), 0) AS DECIMAL(18, 2)) AS total, count(*) AS sales,
+       CAST(sum(net_value) AS DOUBLE) / nullif(count(*), 0) AS mean_ticket FROM valid_sales"""
+
+CONSULTANT_SALES_STATS = f"""WITH {SALES_FLAT_CTE}
+SELECT consultant, CAST(sum(net_value) AS DECIMAL(18, 2)) AS total, count(DISTINCT quote_id) AS quotes,
+       CAST(round_even(CAST(sum(net_value) AS DECIMAL(38, 10)) / count(*), 2) AS DECIMAL(18, 2)) AS mean_value
+FROM valid_sales GROUP BY consultant"""
+
+TOP_OCCUPATIONS = f"""WITH {SALES_FLAT_CTE}
+SELECT CAST(row_number() OVER (ORDER BY sum(net_value) DESC, occupation) AS INTEGER) AS rank, occupation,
+       CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value
+FROM valid_sales WHERE occupation IS NOT NULL GROUP BY occupation ORDER BY rank LIMIT 10"""
+
+TOP_CONSULTANTS = f"""WITH {SALES_FLAT_CTE}
+SELECT CAST(row_number() OVER (ORDER BY sum(net_value) DESC, consultant) AS INTEGER) AS rank, consultant,
+       CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value
+FROM valid_sales WHERE consultant IS NOT NULL GROUP BY consultant ORDER BY rank LIMIT 10"""
+
+TOP_PROCEDURES = f"""WITH {SALES_FLAT_CTE}
+SELECT CAST(row_number() OVER (ORDER BY sum(net_value) DESC, first_item) AS INTEGER) AS rank, first_item AS procedure,
+       CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value
+FROM valid_sales WHERE first_item IS NOT NULL GROUP BY first_item ORDER BY rank LIMIT 10"""
+
+CUSTOMER_SALES_TOTALS = f"""WITH {SALES_FLAT_CTE}
+SELECT quote_id, taxvat, net_value,
+       CASE WHEN taxvat IS NOT NULL THEN CAST(sum(net_value) OVER (PARTITION BY taxvat) AS DECIMAL(18, 2)) END AS customer_total,
+       CASE WHEN taxvat IS NOT NULL THEN count(quote_id) OVER (PARTITION BY taxvat) END AS customer_quotes
+FROM valid_sales"""
+
+EVALUATIONS_BY_DAY_STORE = f"""WITH {APPOINTMENTS_FLAT_CTE}
+SELECT 'booked' AS cohort, CAST(starts_at AS DATE) AS day, store, count(DISTINCT appointment_id) AS appointments
+FROM appts_flat WHERE status IN ('Atendido', 'Falta') AND procedure IN ({_quoted(rules.EVAL_2)}) GROUP BY 2, 3
+UNION ALL
+SELECT 'attended', CAST(starts_at AS DATE), store, count(DISTINCT appointment_id)
+FROM appts_flat WHERE status = 'Atendido' AND procedure IN ({_quoted(rules.EVAL_2)}) GROUP BY 2, 3"""
+
+BOOKINGS_BY_FIRST_AGENT = f"""WITH {APPOINTMENTS_FLAT_CTE}
+SELECT {_normalize('first_agent')} AS agent, CAST(first_booked_at AS DATE) AS booked_on,
+       count(DISTINCT appointment_id) AS bookings
+FROM appts_flat
+WHERE status IN ('Agendado', 'Atendido', 'Confirmado', 'Aguardando', 'Falta') AND procedure IN ({_quoted(rules.EVAL_2)})
+GROUP BY 1, 2"""
+
+OPEN_OR_MISSED_APPOINTMENTS = f"""WITH {APPOINTMENTS_FLAT_CTE}
+SELECT appointment_id, status, procedure, store FROM appts_flat
+WHERE procedure IN ({_quoted(rules.EVAL_5)})
+  AND (regexp_matches(lower(status), '(^|^e|[^e]|[^r]e)agendado') OR contains(lower(status), 'falta')
+       OR contains(lower(status), 'cancelado'))"""
+
+LEAD_EXACT_PHONE_MATCH = f"""WITH {_FUNNEL_CTES},
+eval5 AS (
+    SELECT *, list_filter(list_transform(phones, lambda p: {_clean_phone('p')}), lambda p: p <> '') AS clean_phones
+    FROM appts_flat WHERE procedure IN ({_quoted(rules.EVAL_5)})
+),
+m AS (
+    SELECT l.lead_id, a.seq, a.appointment_id, a.status FROM lead_keys l JOIN eval5 a
+      ON (l.ek = a.email) OR (l.cp <> '' AND list_contains(a.clean_phones, l.cp))
+),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY seq) AS rn FROM m) WHERE rn = 1)
+SELECT l.lead_id, b.appointment_id, b.status AS appointment_status,
+       CASE WHEN b.lead_id IS NOT NULL THEN coalesce(contains(lower(b.status), 'atendido'), false) END AS is_attended,
+       CASE WHEN b.lead_id IS NOT NULL THEN coalesce(contains(lower(b.status), 'agendado'), false) END AS is_scheduled,
+       CASE WHEN b.lead_id IS NOT NULL THEN coalesce(contains(lower(b.status), 'falta') OR contains(lower(b.status), 'cancelado'), false) END AS is_missed
+FROM leads_latest l LEFT JOIN best b USING (lead_id)"""
+
+LEAD_OTHER_STATUS_MATCH = f"""WITH {_FUNNEL_CTES},
+best_other AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY seq) AS rn
+                   FROM appt_match WHERE tier = 1) WHERE rn = 1
+)
+SELECT l.lead_id, b.appointment_id, b.starts_at AS appointment_date, b.procedure AS appointment_procedure,
+       b.status AS appointment_status, b.store AS appointment_store
+FROM leads_latest l LEFT JOIN best_other b USING (lead_id)
+WHERE l.lead_id NOT IN (SELECT lead_id FROM best_attended)"""
+
+FUNNEL_HISTORY_SUMMARY = f"""WITH {_FUNNEL_CTES}
+SELECT count(*) AS leads, count(*) FILTER (WHERE match_tier = 0) AS attended,
+       count(*) FILTER (WHERE appointment_status IN ({_quoted(rules.HISTORY_OTHER_STATUSES)})) AS other_status,
+       count(*) FILTER (WHERE appointment_status = '{rules.NOT_IN_AGENDA}') AS not_found,
+       count(*) FILTER (WHERE purchased) AS buyers,
+       CAST(coalesce(sum(customer_total) FILTER (WHERE purchased), 0) AS DECIMAL(18, 2)) AS revenue,
+       round(100.0 * count(*) FILTER (WHERE purchased) / nullif(count(*), 0), 2) AS conversion_pct
+FROM funnel"""
+
+FUNNEL_FILTER_OPTIONS = f"""WITH {_FUNNEL_CTES}
+SELECT DISTINCT 'source' AS field, source AS value FROM funnel WHERE source <> ''
+UNION SELECT DISTINCT 'store', store FROM funnel WHERE store <> ''
+UNION SELECT DISTINCT 'category', category FROM funnel WHERE category <> ''"""
+
+FUNNEL_TOP_VALUES = f"""WITH {_FUNNEL_CTES}
+SELECT * FROM (SELECT 'source' AS dimension, source AS value, count(*) AS occurrences FROM funnel
+               WHERE source IS NOT NULL GROUP BY source ORDER BY count(*) DESC, source LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'category', category, count(*) FROM funnel
+               WHERE category IS NOT NULL GROUP BY category ORDER BY count(*) DESC, category LIMIT 1)"""
+
+FUNNEL_CROSSTAB = f"""WITH {_FUNNEL_CTES},
+f AS (SELECT coalesce(category, '') AS category, coalesce(source, '') AS source, coalesce(store, '') AS store,
+             coalesce(appointment_status, '') AS appointment_status FROM funnel),
+pairs AS (
+    SELECT 'category' AS rows_by, category AS row_value, 'store' AS cols_by, store AS col_value FROM f
+    UNION ALL SELECT 'category', category, 'appointment_status', appointment_status FROM f
+    UNION ALL SELECT 'source', source, 'store', store FROM f
+    UNION ALL SELECT 'source', source, 'appointment_status', appointment_status FROM f
+),
+r AS (SELECT DISTINCT rows_by, cols_by, row_value FROM pairs),
+c AS (SELECT DISTINCT rows_by, cols_by, col_value FROM pairs),
+n AS (SELECT rows_by, row_value, cols_by, col_value, count(*) AS leads FROM pairs GROUP BY ALL)
+SELECT r.rows_by, r.row_value, r.cols_by, c.col_value, coalesce(n.leads, 0) AS leads
+FROM r JOIN c USING (rows_by, cols_by)
+LEFT JOIN n ON n.rows_by = r.rows_by AND n.cols_by = r.cols_by AND n.row_value = r.row_value AND n.col_value = c.col_value"""
