@@ -39,6 +39,25 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("
     return df.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*")
 
 
+def latest_flat(
+    raw: DataFrame,
+    key: str,
+    exprs: dict[str, Column],
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = ("loaded_at", "seq"),
+) -> DataFrame:
+    """Flatten to the requested columns only, then keep the latest row per key.
+
+    Catalyst cannot prune fields out of the struct a ``max_by`` carries, so the
+    projection happens first: the Parquet scan then reads only the nested
+    fields the caller asked for.
+    """
+    wanted = [c for c in exprs if columns is None or c in columns or c == key]
+    extra = [o for o in order if o not in wanted]
+    flat = raw.select(*[exprs[c].alias(c) for c in wanted], *extra)
+    return latest_per_key(flat, [key], order).select(*wanted)
+
+
 # ---------------------------------------------------------------- leads
 
 
@@ -74,18 +93,28 @@ LEADS_LATEST_COLUMNS = (
 )
 
 
-def leads_latest(raw: DataFrame) -> DataFrame:
-    """One row per lead_id: its latest fetched state, typed."""
-    typed = type_leads(raw).drop("created_at")
-    latest = latest_per_key(typed, ["lead_id"])
-    return latest.select(
-        *LEADS_LATEST_COLUMNS[:15],
-        F.dayofmonth("entered_at").alias("entry_day"),
-        F.month("entered_at").alias("entry_month"),
-        full_weekday("entered_at").alias("entry_weekday"),
-        "loaded_at",
-        "seq",
-    )
+DERIVED_ENTRY_COLUMNS = ("entry_day", "entry_month", "entry_weekday")
+
+
+def leads_latest(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per lead_id: its latest fetched state, typed.
+
+    ``columns`` limits the output (and what is read) to those columns.
+    """
+    wanted = list(LEADS_LATEST_COLUMNS) if columns is None else [c for c in LEADS_LATEST_COLUMNS if c in columns or c == "lead_id"]
+    needs_entered = "entered_at" in wanted or any(c in wanted for c in DERIVED_ENTRY_COLUMNS)
+    base = [c for c in wanted if c not in DERIVED_ENTRY_COLUMNS]
+    if needs_entered and "entered_at" not in base:
+        base.append("entered_at")
+    typed = type_leads(raw)
+    order = [o for o in ("loaded_at", "seq") if o not in base]
+    latest = latest_per_key(typed.select(*base, *order), ["lead_id"])
+    derived = {
+        "entry_day": F.dayofmonth("entered_at"),
+        "entry_month": F.month("entered_at"),
+        "entry_weekday": full_weekday("entered_at"),
+    }
+    return latest.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in wanted])
 
 
 def unparsed_lead_records(raw: DataFrame) -> DataFrame:
@@ -100,7 +129,7 @@ def unparsed_lead_records(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- appointments
 
 
-def _chosen_booker(raw: DataFrame) -> tuple[Column, Column]:
+def _chosen_booker(raw: DataFrame | None) -> tuple[Column, Column]:
     parent = F.col("oldest_parent.created_by")
     own = F.col("created_by")
     use_parent = F.coalesce(parent["name"] != F.lit(""), F.lit(False))
@@ -111,73 +140,82 @@ def _chosen_booker(raw: DataFrame) -> tuple[Column, Column]:
     return name, group
 
 
-def appointments_flat(raw: DataFrame) -> DataFrame:
-    """One typed row per appointment_id with its original booker."""
-    latest = latest_per_key(raw, ["appointment_id"])
+def appointment_exprs() -> dict[str, Column]:
     phones = F.filter(F.transform("customer.telephones", lambda t: t["number"]), lambda n: n.isNotNull())
-    first_agent, first_agent_group = _chosen_booker(latest)
+    first_agent, first_agent_group = _chosen_booker(None)
     parent_created = F.col("oldest_parent.created_at")
     first_booked = F.when(
         F.coalesce(parent_created != F.lit(""), F.lit(False)), parse_wall_clock(parent_created)
     ).otherwise(parse_wall_clock("updated_at"))
-    return latest.select(
-        "appointment_id",
-        F.col("customer.id").alias("customer_id"),
-        F.col("customer.name").alias("customer_name"),
-        F.col("customer.email").alias("email"),
-        F.coalesce(phones, F.array().cast("array<string>")).alias("phones"),
-        F.coalesce(F.array_join(phones, ", "), F.lit("")).alias("phones_text"),
-        F.col("store.name").alias("store"),
-        F.col("procedure.name").alias("procedure"),
-        F.col("procedure.group_label").alias("procedure_group"),
-        F.col("status.label").alias("status"),
-        F.col("status.code").alias("status_code"),
-        parse_wall_clock("start_date").alias("starts_at"),
-        first_agent.alias("first_agent"),
-        first_agent_group.alias("first_agent_group"),
-        first_booked.alias("first_booked_at"),
-        F.coalesce(join_field(F.col("comments"), "comment", "; "), F.lit("")).alias("comments_text"),
-        F.coalesce(F.col("before_photo_url") != F.lit(""), F.lit(False)).alias("has_before_photo"),
-        F.coalesce(F.col("after_photo_url") != F.lit(""), F.lit(False)).alias("has_after_photo"),
-        "seq",
-    )
+    return {
+        "appointment_id": F.col("appointment_id"),
+        "customer_id": F.col("customer.id"),
+        "customer_name": F.col("customer.name"),
+        "email": F.col("customer.email"),
+        "phones": F.coalesce(phones, F.array().cast("array<string>")),
+        "phones_text": F.coalesce(F.array_join(phones, ", "), F.lit("")),
+        "store": F.col("store.name"),
+        "procedure": F.col("procedure.name"),
+        "procedure_group": F.col("procedure.group_label"),
+        "status": F.col("status.label"),
+        "status_code": F.col("status.code"),
+        "starts_at": parse_wall_clock("start_date"),
+        "first_agent": first_agent,
+        "first_agent_group": first_agent_group,
+        "first_booked_at": first_booked,
+        "comments_text": F.coalesce(join_field(F.col("comments"), "comment", "; "), F.lit("")),
+        "has_before_photo": F.coalesce(F.col("before_photo_url") != F.lit(""), F.lit(False)),
+        "has_after_photo": F.coalesce(F.col("after_photo_url") != F.lit(""), F.lit(False)),
+        "seq": F.col("seq"),
+    }
+
+
+def appointments_flat(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per appointment_id with its original booker."""
+    return latest_flat(raw, "appointment_id", appointment_exprs(), columns)
 
 
 # ----------------------------------------------------------------- sales
 
 
-def sales_flat(raw: DataFrame) -> DataFrame:
-    """One typed row per sold quote: net value, item text, customer contacts."""
-    latest = latest_per_key(raw, ["quote_id"])
+def sale_exprs() -> dict[str, Column]:
     items = F.col("bill.items")
     items_text = format_bill_items(items)
     evaluators = F.filter(F.transform("evaluations", lambda e: e["employee"]["name"]), lambda n: n.isNotNull())
-    return latest.select(
-        "quote_id",
-        "status",
-        "status_label",
-        F.col("store.name").alias("store"),
-        F.col("created_by.name").alias("consultant"),
-        F.when(F.size(evaluators) > 0, F.array_join(evaluators, ", ")).alias("evaluators"),
-        parse_wall_clock("customer_signed_at").alias("signed_at"),
-        parse_wall_clock("created_at").alias("created_ts"),
-        cents_to_amount("bill.chargable_total").alias("net_value"),
-        items_text.alias("items_text"),
-        first_item_name(items_text).alias("first_item"),
-        F.coalesce(
+    return {
+        "quote_id": F.col("quote_id"),
+        "status": F.col("status"),
+        "status_label": F.col("status_label"),
+        "store": F.col("store.name"),
+        "consultant": F.col("created_by.name"),
+        "evaluators": F.when(F.size(evaluators) > 0, F.array_join(evaluators, ", ")),
+        "signed_at": parse_wall_clock("customer_signed_at"),
+        "created_ts": parse_wall_clock("created_at"),
+        "net_value": cents_to_amount("bill.chargable_total"),
+        "items_text": items_text,
+        "first_item": first_item_name(items_text),
+        "procedure_groups": F.coalesce(
             F.filter(F.transform(items, lambda i: i["procedure"]["group_label"]), lambda g: g.isNotNull()),
             F.array().cast("array<string>"),
-        ).alias("procedure_groups"),
-        F.col("customer.name").alias("customer_name"),
-        F.col("customer.email").alias("email"),
-        F.col("customer.taxvat").alias("taxvat"),
-        F.col("customer.occupation.title").alias("occupation"),
-        F.coalesce(
+        ),
+        "customer_name": F.col("customer.name"),
+        "email": F.col("customer.email"),
+        "taxvat": F.col("customer.taxvat"),
+        "occupation": F.col("customer.occupation.title"),
+        "phones": F.coalesce(
             F.filter(F.transform("customer.telephones", lambda t: t["number"]), lambda n: n.isNotNull()),
             F.array().cast("array<string>"),
-        ).alias("phones"),
-        "seq",
-    )
+        ),
+        "seq": F.col("seq"),
+    }
+
+
+SALES_VALIDITY_COLUMNS = ("status", "consultant", "store")
+
+
+def sales_flat(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per sold quote: net value, item text, customer contacts."""
+    return latest_flat(raw, "quote_id", sale_exprs(), columns)
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:

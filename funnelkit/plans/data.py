@@ -19,17 +19,20 @@ class CrmData:
         self.tables_dir = tables_dir
         self.raw = CrmTables(spark, tables_dir)
 
-    def leads_latest(self) -> DataFrame:
-        return landing.leads_latest(self.raw.leads)
+    def leads_latest(self, columns=None) -> DataFrame:
+        """Latest lead states; ``columns`` limits what is read and carried."""
+        return landing.leads_latest(self.raw.leads, columns)
 
-    def appointments_flat(self) -> DataFrame:
-        return landing.appointments_flat(self.raw.appointments)
+    def appointments_flat(self, columns=None) -> DataFrame:
+        return landing.appointments_flat(self.raw.appointments, columns)
 
-    def sales_flat(self) -> DataFrame:
-        return landing.sales_flat(self.raw.gross_sales)
+    def sales_flat(self, columns=None) -> DataFrame:
+        return landing.sales_flat(self.raw.gross_sales, columns)
 
-    def valid_sales(self) -> DataFrame:
-        return landing.valid_sales(self.sales_flat())
+    def valid_sales(self, columns=None) -> DataFrame:
+        wanted = None if columns is None else [*columns, *landing.SALES_VALIDITY_COLUMNS]
+        valid = landing.valid_sales(self.sales_flat(wanted))
+        return valid if columns is None else valid.select(*dict.fromkeys(["quote_id", *columns]))
 
     def pending_quotes_flat(self) -> DataFrame:
         return landing.pending_quotes_flat(self.raw.pending_quotes)

@@ -81,8 +81,17 @@ def build_funnel(leads: DataFrame, appts: DataFrame, valid_sales: DataFrame) ->
     )
 
 
+FUNNEL_LEAD_COLUMNS = ("lead_id", "email", "phone", "store", "source", "entered_at", "entry_month", "utm_content", "message")
+MATCH_APPOINTMENT_COLUMNS = ("appointment_id", "seq", "starts_at", "procedure", "status", "store", "phones", "email")
+MATCH_SALE_COLUMNS = ("quote_id", "seq", "store", "signed_at", "net_value", "taxvat", "phones")
+
+
 def funnel_from(data: CrmData) -> DataFrame:
-    return build_funnel(data.leads_latest(), data.appointments_flat(), data.valid_sales())
+    return build_funnel(
+        data.leads_latest(FUNNEL_LEAD_COLUMNS),
+        data.appointments_flat(MATCH_APPOINTMENT_COLUMNS),
+        data.valid_sales(MATCH_SALE_COLUMNS),
+    )
 
 
 def marketing_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
