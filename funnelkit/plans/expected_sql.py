@@ -486,3 +486,263 @@ n AS (SELECT rows_by, row_value, cols_by, col_value, count(*) AS leads FROM pair
 SELECT r.rows_by, r.row_value, r.cols_by, c.col_value, coalesce(n.leads, 0) AS leads
 FROM r JOIN c USING (rows_by, cols_by)
 LEFT JOIN n ON n.rows_by = r.rows_by AND n.cols_by = r.cols_by AND n.row_value = r.row_value AND n.col_value = c.col_value"""
+
+
+# ------------------------------------------------------- staff and sheets
+
+ROSTER_CLEAN_CTE = f"""
+roster_clean AS (
+    SELECT sheet, {_normalize('person')} AS person, trim(store) AS store,
+           CASE WHEN lower(trim(shift)) = 'manhã' THEN 'Manhã' ELSE 'Tarde' END AS shift, size
+    FROM roster WHERE lower(trim(shift)) IN ('manhã', 'tarde')
+)"""
+
+AGENT_LEADS_FLAT_CTE = f"""
+al_typed AS (
+    SELECT {_normalize('name')} AS agent, shift_number, report_start, report_end,
+           coalesce(messages_count, 0) AS messages_count, coalesce(unique_messages_count, 0) AS unique_messages_count,
+           success_rate, messages_count_by_status AS entries, loaded_at
+    FROM agent_leads
+),
+al_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY agent, shift_number, report_start, report_end ORDER BY loaded_at DESC) AS rn
+    FROM al_typed
+),
+al_coded AS (
+    SELECT *, list_transform(entries, lambda e, i: {{'code': e['code'], 'pos': i,
+               'n': CASE WHEN regexp_full_match(coalesce(e['label'], ''), '[0-9]+') THEN CAST(e['label'] AS BIGINT) ELSE 0 END}}) AS coded
+    FROM al_ranked WHERE rn = 1
+),
+agent_leads_flat AS (
+    SELECT agent, shift_number, report_start, report_end, messages_count, unique_messages_count, success_rate,
+           coalesce((SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'agd' ORDER BY pos DESC LIMIT 1), 0)
+         + coalesce((SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'jag' ORDER BY pos DESC LIMIT 1), 0)
+           AS bookings_by_lead
+    FROM al_coded
+)"""
+
+ROSTER_CLEAN = f"WITH {ROSTER_CLEAN_CTE} SELECT * FROM roster_clean"
+
+STORES_CLEAN = "SELECT trim(store) AS store, size FROM stores"
+
+ROSTER_APPEND = """SELECT * FROM roster
+UNION ALL
+SELECT * FROM roster WHERE shift IN ('Manhã', 'Tarde') AND size IN ('P', 'M', 'G')"""
+
+CONSULTANT_STORE_MAPPING = f"""WITH {ROSTER_CLEAN_CTE}
+SELECT person AS consultant, store, shift, 'P' AS size FROM (
+    SELECT *, row_number() OVER (PARTITION BY person ORDER BY CASE WHEN shift = 'Tarde' THEN 0 ELSE 1 END, store) AS rn
+    FROM roster_clean WHERE sheet = '{rules.CONSULTANT_SHEET}'
+) WHERE rn = 1"""
+
+AGENT_BOOKINGS_FLAT = f"""WITH typed AS (
+    SELECT {_normalize('name')} AS agent, shift_number, report_start, report_end,
+           coalesce(appointments_count, 0) AS appointments_count, count_by_procedure_group AS entries, loaded_at
+    FROM agent_bookings
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY agent, shift_number, report_start, report_end ORDER BY loaded_at DESC) AS rn
+    FROM typed
+), coded AS (
+    SELECT *, list_transform(entries, lambda e, i: {{'code': e['code'], 'pos': i,
+               'n': CASE WHEN regexp_full_match(coalesce(e['label'], ''), '[0-9]+') THEN CAST(e['label'] AS BIGINT) ELSE 0 END}}) AS coded
+    FROM ranked WHERE rn = 1
+)
+SELECT agent, shift_number, report_start, report_end, appointments_count,
+       (SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'aesthetic' ORDER BY pos DESC LIMIT 1) AS aesthetic,
+       (SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'hair_removal' ORDER BY pos DESC LIMIT 1) AS hair_removal,
+       (SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'invasive' ORDER BY pos DESC LIMIT 1) AS invasive,
+       (SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'surgery' ORDER BY pos DESC LIMIT 1) AS surgery,
+       (SELECT n FROM (SELECT unnest(coded, recursive := true)) WHERE code = 'tattoo' ORDER BY pos DESC LIMIT 1) AS tattoo
+FROM coded"""
+
+FOLLOWUP_FLAT_CTE = f"""
+fu_typed AS (
+    SELECT report, {_normalize('name')} AS consultant, report_start, report_end, coalesce(count, 0) AS count,
+           coalesce(customer_ids, CAST([] AS BIGINT[])) AS customer_ids, loaded_at
+    FROM followup_activity
+),
+followup_flat AS (
+    SELECT report, consultant, report_start, report_end, count, customer_ids, len(customer_ids) AS n_customers FROM (
+        SELECT *, row_number() OVER (PARTITION BY report, consultant, report_start, report_end ORDER BY loaded_at DESC) AS rn
+        FROM fu_typed) WHERE rn = 1
+)"""
+
+FOLLOWUP_FLAT = f"WITH {FOLLOWUP_FLAT_CTE} SELECT * FROM followup_flat"
+
+PAYMENTS_FLAT = f"""SELECT bill['quote']['id'] AS quote_id,
+       CAST(round_even(CAST(amount AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) AS amount,
+       CAST(round_even(CAST(paid_amount AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) AS paid_amount,
+       is_paid, {_parse('due_at')} AS due_at, payment_method['name'] AS method,
+       bill['quote']['status_label'] AS quote_status, bill['quote']['store']['name'] AS store,
+       bill['quote']['created_by']['name'] AS consultant, bill['quote']['cancelled_by']['name'] AS cancelled_by,
+       CASE WHEN len(bill['items']) > 0 THEN array_to_string(list_transform(bill['items'], lambda i: i['description']), '; ') END AS item_names,
+       nullif(array_to_string(list_filter(list_transform(bill['items'], lambda i: i['procedure']['group_label']), lambda g: g IS NOT NULL), '; '), '') AS item_groups,
+       bill['customer']['name'] AS customer_name,
+       coalesce(nullif(array_to_string(list_filter([bill['customer']['address']['street'], bill['customer']['address']['number'],
+           bill['customer']['address']['additional'], bill['customer']['address']['neighborhood'], bill['customer']['address']['city'],
+           bill['customer']['address']['state']['name'], bill['customer']['address']['postcode']], lambda p: p <> ''), ', '), ''),
+           nullif(bill['customer']['address_line'], '')) AS address
+FROM payments"""
+
+_DAY = "DATE '2024-07-01'"
+_PERIOD = "DATE '2024-07-01' AND DATE '2024-07-31'"
+
+AGENT_SCORECARD = f"""WITH {AGENT_LEADS_FLAT_CTE}, {ROSTER_CLEAN_CTE}, {APPOINTMENTS_FLAT_CTE},
+booked AS (
+    SELECT {_normalize('first_agent')} AS agent, count(DISTINCT appointment_id) AS n FROM appts_flat
+    WHERE status IN ('Agendado', 'Atendido', 'Confirmado', 'Aguardando', 'Falta') AND procedure IN ({_quoted(rules.EVAL_2)})
+      AND CAST(first_booked_at AS DATE) = {_DAY}
+    GROUP BY 1
+),
+day_rows AS (
+    SELECT r.shift AS section, a.agent, a.shift_number, r.store, r.size, a.messages_count AS leads_pulled,
+           a.unique_messages_count AS unique_leads, a.bookings_by_lead, a.success_rate AS conversion,
+           coalesce(b.n, 0) AS bookings_in_agenda
+    FROM agent_leads_flat a
+    JOIN roster_clean r ON r.sheet = '{rules.AGENT_SHEET}' AND r.person = a.agent
+    LEFT JOIN booked b ON b.agent = a.agent
+    WHERE a.report_start = {_DAY} AND a.report_end = {_DAY}
+),
+both_sections AS (
+    SELECT * FROM day_rows
+    UNION ALL SELECT 'Geral', agent, shift_number, store, size, leads_pulled, unique_leads, bookings_by_lead, conversion,
+                     bookings_in_agenda FROM day_rows
+)
+SELECT * FROM both_sections
+UNION ALL
+SELECT s.section, 'Total', coalesce(sum(b.shift_number), 0), '', '', coalesce(sum(b.leads_pulled), 0),
+       coalesce(sum(b.unique_leads), 0), coalesce(sum(b.bookings_by_lead), 0), '', coalesce(sum(b.bookings_in_agenda), 0)
+FROM (VALUES ('Manhã'), ('Tarde'), ('Geral')) s(section) LEFT JOIN both_sections b ON b.section = s.section
+GROUP BY s.section"""
+
+STORE_SCORECARD = f"""WITH {AGENT_LEADS_FLAT_CTE}, {ROSTER_CLEAN_CTE}, {APPOINTMENTS_FLAT_CTE},
+booked AS (
+    SELECT {_normalize('first_agent')} AS agent, count(DISTINCT appointment_id) AS n FROM appts_flat
+    WHERE status IN ('Agendado', 'Atendido', 'Confirmado', 'Aguardando', 'Falta') AND procedure IN ({_quoted(rules.EVAL_2)})
+      AND CAST(first_booked_at AS DATE) = {_DAY}
+    GROUP BY 1
+),
+day_rows AS (
+    SELECT r.store, r.size, a.agent, a.messages_count AS leads_pulled, a.bookings_by_lead, coalesce(b.n, 0) AS bookings_in_agenda
+    FROM agent_leads_flat a
+    JOIN roster_clean r ON r.sheet = '{rules.AGENT_SHEET}' AND r.person = a.agent
+    LEFT JOIN booked b ON b.agent = a.agent
+    WHERE a.report_start = {_DAY} AND a.report_end = {_DAY}
+),
+month_rows AS (
+    SELECT r.store, sum(a.messages_count) AS month_leads, sum(a.bookings_by_lead) AS month_bookings
+    FROM agent_leads_flat a JOIN roster_clean r ON r.sheet = '{rules.AGENT_SHEET}' AND r.person = a.agent
+    WHERE a.report_start = a.report_end AND a.report_start BETWEEN date_trunc('month', {_DAY}) AND {_DAY}
+    GROUP BY r.store
+),
+per_store AS (
+    SELECT store, count(*) AS agents, sum(leads_pulled) AS leads_pulled,
+           sum(bookings_by_lead) AS bookings_by_lead, sum(bookings_in_agenda) AS bookings_in_agenda
+    FROM day_rows GROUP BY store
+),
+busiest AS (
+    SELECT store, size FROM (
+        SELECT store, size, row_number() OVER (PARTITION BY store ORDER BY leads_pulled DESC, agent) AS rn FROM day_rows
+    ) WHERE rn = 1
+)
+SELECT p.store, b.size, p.agents, p.leads_pulled, p.bookings_by_lead, p.bookings_in_agenda,
+       CAST(trunc(coalesce(m.month_leads, 0) / 1) AS BIGINT) AS month_leads_avg,
+       CAST(trunc(coalesce(m.month_bookings, 0) / 1) AS BIGINT) AS month_bookings_avg
+FROM per_store p JOIN busiest b USING (store) LEFT JOIN month_rows m USING (store)"""
+
+FOLLOWUP_SCORECARD = f"""WITH {FOLLOWUP_FLAT_CTE}, {ROSTER_CLEAN_CTE}, {SALES_FLAT_CTE},
+per_consultant AS (
+    SELECT consultant, coalesce(sum(count) FILTER (WHERE report = 'entries'), 0) AS new_followups,
+           coalesce(sum(count) FILTER (WHERE report = 'comments'), 0) AS comments
+    FROM followup_flat WHERE report_start >= DATE '2024-07-01' AND report_end <= DATE '2024-07-31'
+    GROUP BY consultant HAVING count(*) FILTER (WHERE report = 'entries') > 0
+),
+revenue AS (
+    SELECT {_normalize('consultant')} AS consultant, sum(net_value) AS net_value, count(DISTINCT quote_id) AS orders
+    FROM sales_flat WHERE status_label = 'Finalizado' AND CAST(signed_at AS DATE) BETWEEN {_PERIOD}
+    GROUP BY 1
+),
+day_rows AS (
+    SELECT r.shift AS section, p.consultant, r.store, p.new_followups, p.comments,
+           CAST(coalesce(v.net_value, 0) AS DECIMAL(18, 2)) AS net_value, coalesce(v.orders, 0) AS orders
+    FROM per_consultant p
+    JOIN roster_clean r ON r.sheet = '{rules.CONSULTANT_SHEET}' AND r.person = p.consultant
+    LEFT JOIN revenue v ON v.consultant = p.consultant
+),
+both_sections AS (
+    SELECT * FROM day_rows
+    UNION ALL SELECT 'Geral', consultant, store, new_followups, comments, net_value, orders FROM day_rows
+)
+SELECT * FROM both_sections
+UNION ALL
+SELECT s.section, 'Total', '', coalesce(sum(b.new_followups), 0), coalesce(sum(b.comments), 0),
+       CAST(coalesce(sum(b.net_value), 0) AS DECIMAL(18, 2)), coalesce(sum(b.orders), 0)
+FROM (VALUES ('Manhã'), ('Tarde'), ('Geral')) s(section) LEFT JOIN both_sections b ON b.section = s.section
+GROUP BY s.section"""
+
+CONSULTANT_REVENUE = f"""WITH {SALES_FLAT_CTE}
+SELECT consultant, CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value, count(DISTINCT quote_id) AS orders
+FROM sales_flat WHERE status_label = 'Finalizado' AND CAST(signed_at AS DATE) BETWEEN {_PERIOD}
+GROUP BY consultant"""
+
+ATTENDANCE_YESTERDAY_TODAY = f"""WITH {APPOINTMENTS_FLAT_CTE}
+SELECT store, count(DISTINCT appointment_id) FILTER (WHERE CAST(starts_at AS DATE) = {_DAY} - 1) AS yesterday,
+       count(DISTINCT appointment_id) FILTER (WHERE CAST(starts_at AS DATE) = {_DAY}) AS today
+FROM appts_flat
+WHERE status = 'Atendido' AND procedure IN ({_quoted(rules.EVAL_2)})
+  AND CAST(starts_at AS DATE) BETWEEN {_DAY} - 1 AND {_DAY}
+GROUP BY store"""
+
+AGENDA_NEXT_DAYS = f"""WITH {APPOINTMENTS_FLAT_CTE},
+up AS (
+    SELECT * FROM appts_flat WHERE status IN ('Agendado', 'Confirmado') AND procedure IN ({_quoted(rules.EVAL_2)})
+      AND CAST(starts_at AS DATE) BETWEEN {_DAY} AND {_DAY} + 3
+),
+stores AS (SELECT DISTINCT store FROM up),
+days AS (SELECT CAST({_DAY} + CAST(i AS INTEGER) AS DATE) AS day FROM range(4) t(i)),
+statuses AS (SELECT * FROM (VALUES ('Agendado'), ('Confirmado')) v(status))
+SELECT s.store, d.day, t.status,
+       (SELECT count(DISTINCT appointment_id) FROM up WHERE up.store IS NOT DISTINCT FROM s.store
+          AND CAST(up.starts_at AS DATE) = d.day AND up.status = t.status) AS appointments
+FROM stores s, days d, statuses t"""
+
+RECENT_LEADS = f"""WITH {LEADS_LATEST_CTE}
+SELECT lead_id, store, source, status, entered_at FROM leads_latest
+WHERE entered_at >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY"""
+
+LEAD_COUNTS_BY_SOURCE_STATUS = f"""WITH {LEADS_LATEST_CTE}
+SELECT 'all' AS dimension, CAST(NULL AS VARCHAR) AS value, count(*) AS leads FROM leads_latest
+UNION ALL SELECT 'source', source, count(*) FROM leads_latest GROUP BY source
+UNION ALL SELECT 'status', status, count(*) FROM leads_latest GROUP BY status"""
+
+FUNNEL_HISTORY_PAGE = f"""WITH {_FUNNEL_CTES}
+SELECT lead_id, store, source, category, appointment_status, purchased, customer_total,
+       (SELECT count(*) FROM funnel) AS total_rows, CAST(ceil((SELECT count(*) FROM funnel) / 100) AS BIGINT) AS pages
+FROM funnel ORDER BY lead_id DESC LIMIT 100"""
+
+LEADS_CSV_EXPORT = f"""WITH {LEADS_LATEST_CTE}
+SELECT lead_id, name, email, phone, store, source, status, entered_at,
+       {_category('utm_content', 'message', 'source')} AS category FROM leads_latest"""
+
+FUNNEL_SNAPSHOT_EXPORT = f"""WITH {_FUNNEL_CTES}
+SELECT lead_id, category, appointment_status, purchased, customer_total, DATE '2024-12-31' AS snapshot_date FROM funnel"""
+
+LEADS_INCREMENTAL_INGEST = f"""WITH {LEADS_LATEST_CTE}
+SELECT lead_id, status, store, source, entered_at, loaded_at, seq FROM leads_latest"""
+
+LEADS_PER_DAY_STREAM = f"""WITH {LEADS_LATEST_CTE}
+SELECT CAST(entered_at AS DATE) AS day, source, count(*) AS leads FROM leads_latest
+WHERE entered_at IS NOT NULL GROUP BY 1, 2"""
+
+FUNNEL_INCREMENTAL_REFRESH = f"""WITH {_FUNNEL_CTES}
+SELECT lead_id, category, match_tier, appointment_id, appointment_status, quote_id, purchased, customer_total,
+       days_to_purchase FROM funnel"""
+
+LEAD_RECORD_VALIDATION = f"""SELECT seq, any_value(lead_id) AS lead_id, count(*) AS copies,
+       list_sort(list_filter([
+           CASE WHEN coalesce(regexp_full_match(any_value(name), '\\s*'), true) THEN 'missing_name' END,
+           CASE WHEN any_value(email) IS NOT NULL AND NOT regexp_full_match(any_value(email), '[^@\\s]+@[^@\\s.][^@\\s]*\\.[^@\\s]*[^@\\s.]') THEN 'bad_email' END,
+           CASE WHEN length(any_value(telephone)) > 20 THEN 'phone_too_long' END,
+           CASE WHEN {_parse('any_value(created_at)')} IS NULL THEN 'bad_created_at' END
+       ], lambda r: r IS NOT NULL)) AS reasons
+FROM leads GROUP BY seq"""
