@@ -28,13 +28,22 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    from funnelkit.sources import fs
+
     path = table_path(tables_dir, name)
-    if os.path.isfile(path):
+    if fs.exists(spark, path) and not _is_dir(spark, path):
         # A single landed file: watch it through a glob on its folder.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
     return reader.parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    from funnelkit.sources.fs import _fs
+
+    fsys, p = _fs(spark, path)
+    return bool(fsys.getFileStatus(p).isDirectory())
+
+
 class CrmTables:
     """The landed tables of one data folder, read lazily with their schemas."""
 

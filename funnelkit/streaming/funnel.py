@@ -1,4 +1,20 @@
-"""Keep the marketing funnel current as leads, appointments and sales arrive."""
+"""Keep the marketing funnel current as leads, appointments and sales arrive.
+
+Each refresh lands what has arrived on the three streams into restartable
+change logs (``batch=<id>`` folders), then recomputes only the funnel rows a
+change can touch:
+
+* leads with a new record;
+* leads whose contact keys meet a key of a new appointment or sale (a new
+  visit or sale can become an earlier lead's better match);
+* leads whose matched customer (taxvat) has a new sale (its totals change).
+
+Those rows are recomputed against the complete latest appointments and sales
+and upserted by lead_id into the stored funnel, written as a new version
+together with the last batch consumed from each log.  A stopped refresh leaves
+its half-written version unmarked, so the next run starts again from the last
+complete version.
+"""
 
 from __future__ import annotations
 
@@ -8,56 +24,130 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit import schemas
-from funnelkit.operators import landing
-from funnelkit.plans.funnel import build_funnel
+from funnelkit.functions.phones import clean_phone_list, contained_keys, email_key
+from funnelkit.operators import landing, matching
+from funnelkit.plans.funnel import FUNNEL_LEAD_COLUMNS, MATCH_APPOINTMENT_COLUMNS, MATCH_SALE_COLUMNS, build_funnel
 from funnelkit.session import state_folder
-from funnelkit.sources import sinks
-from funnelkit.streaming.landing import land_stream, read_log
+from funnelkit.sources import fs
+from funnelkit.streaming.landing import land_stream
 
+TABLES = ("leads", "appointments", "gross_sales")
 REFRESH_COLUMNS = (
     "lead_id", "category", "match_tier", "appointment_id", "appointment_status", "quote_id", "purchased",
     "customer_total", "days_to_purchase",
 )
+STATE_COLUMNS = (*REFRESH_COLUMNS, "sale_taxvat")
+DONE = "_COMPLETE"
 
 
 def land_all(spark: SparkSession, tables_dir: str, state_dir: str) -> None:
     """Land whatever has arrived on the three streams into their change logs."""
     queries = [
-        land_stream(spark, tables_dir, table, os.path.join(state_dir, "log", table), os.path.join(state_dir, "checkpoint", table))
-        for table in ("leads", "appointments", "gross_sales")
+        land_stream(spark, tables_dir, t, os.path.join(state_dir, "log", t), os.path.join(state_dir, "checkpoint", t))
+        for t in TABLES
     ]
     for q in queries:
         q.awaitTermination()
 
 
-def current_funnel(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The funnel over everything landed so far.
-
-    A later appointment or sale can change an earlier lead's row (a smaller
-    seq or a better tier wins), so rows are recomputed from the resolved
-    latest records, never only appended.
-    """
-    log = os.path.join(state_dir, "log")
-    leads = read_log(spark, os.path.join(log, "leads"), "records", schemas.LEADS)
-    appts = read_log(spark, os.path.join(log, "appointments"), "records", schemas.APPOINTMENTS)
-    sales = read_log(spark, os.path.join(log, "gross_sales"), "records", schemas.GROSS_SALES)
-    funnel = build_funnel(landing.leads_latest(leads), landing.appointments_flat(appts),
-                          landing.valid_sales(landing.sales_flat(sales)))
-    return funnel.select(*REFRESH_COLUMNS)
-
-
-def refresh_funnel(spark: SparkSession, tables_dir: str, state_dir: str, version: str | None = None) -> DataFrame:
-    """Land new records, then store the refreshed funnel as a new version by lead_id."""
+def _log(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    """Landed records of a table with the micro-batch that landed them."""
+    path = os.path.join(state_dir, "log", table, "records")
+    schema = f"{schemas.TABLES[table]}, batch bigint"
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _versions(spark: SparkSession, state_dir: str) -> list[int]:
+    root = os.path.join(state_dir, "funnel")
+    done = []
+    for name in fs.list_names(spark, root):
+        if name.startswith("version=") and fs.exists(spark, os.path.join(root, name, DONE)):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def _version_path(state_dir: str, version: int) -> str:
+    return os.path.join(state_dir, "funnel", f"version={version}")
+
+
+def _affected_leads(leads_latest: DataFrame, new_leads: DataFrame, new_appts: DataFrame, new_sales: DataFrame,
+                    stored: DataFrame | None) -> DataFrame:
+    """lead_ids whose funnel row a new batch can change."""
+    lead_keys = matching.lead_contact_keys(leads_latest.select("lead_id", "phone", "email"))
+    appt_phone_keys = F.array_distinct(F.flatten(F.transform(clean_phone_list("phones"), contained_keys)))
+    appt_keys = new_appts.select(
+        F.explode(F.concat(
+            F.transform(appt_phone_keys, lambda k: F.struct(F.lit(matching.PHONE).alias("kind"), k.alias("key"))),
+            F.array_compact(F.array(F.when(email_key("email").isNotNull(),
+                                           F.struct(F.lit(matching.EMAIL).alias("kind"), email_key("email").alias("key"))))),
+        )).alias("k")
+    ).select("k.kind", "k.key")
+    sale_keys = new_sales.select(F.lit(matching.PHONE).alias("kind"), F.explode(clean_phone_list("phones")).alias("key"))
+    touched = appt_keys.unionByName(sale_keys).distinct()
+    by_keys = lead_keys.join(touched, ["kind", "key"], "left_semi").select("lead_id")
+    affected = new_leads.select("lead_id").unionByName(by_keys)
+    if stored is not None:
+        new_taxvats = new_sales.where(F.col("taxvat").isNotNull()).select(F.col("taxvat").alias("sale_taxvat")).distinct()
+        affected = affected.unionByName(stored.join(new_taxvats, "sale_taxvat", "left_semi").select("lead_id"))
+    return affected.distinct()
+
+
+def refresh_funnel(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """Land new records and bring the stored funnel up to date; returns it."""
     land_all(spark, tables_dir, state_dir)
-    funnel = current_funnel(spark, state_dir)
-    if version:
-        sinks.write_table(funnel, os.path.join(state_dir, "funnel", f"version={version}"))
-    return funnel
+    logs = {t: _log(spark, state_dir, t) for t in TABLES}
+    versions = _versions(spark, state_dir)
+    previous = versions[-1] if versions else None
+    stored = spark.read.parquet(os.path.join(_version_path(state_dir, previous), "rows")) if previous is not None else None
+    consumed = (
+        {r["table"]: r["batch"] for r in spark.read.parquet(os.path.join(_version_path(state_dir, previous), "consumed")).collect()}
+        if previous is not None else {}
+    )
+    last = {t: logs[t].agg(F.max("batch")).first()[0] for t in TABLES}
+    if previous is not None and all(last[t] == consumed.get(t) for t in TABLES):
+        return stored.select(*REFRESH_COLUMNS)
+
+    def new(t: str) -> DataFrame:
+        seen = consumed.get(t)
+        return logs[t] if seen is None else logs[t].where(F.col("batch") > F.lit(seen))
+
+    leads_latest = landing.leads_latest(logs["leads"].drop("batch"), FUNNEL_LEAD_COLUMNS)
+    appts = landing.appointments_flat(logs["appointments"].drop("batch"), MATCH_APPOINTMENT_COLUMNS)
+    sales_all = landing.sales_flat(logs["gross_sales"].drop("batch"), [*MATCH_SALE_COLUMNS, *landing.SALES_VALIDITY_COLUMNS])
+    valid = landing.valid_sales(sales_all).select(*MATCH_SALE_COLUMNS)
+
+    if stored is None:
+        leads_now = leads_latest
+    else:
+        new_sales = landing.sales_flat(new("gross_sales").drop("batch"), ["quote_id", "phones", "taxvat"])
+        new_appts = landing.appointments_flat(new("appointments").drop("batch"), ["appointment_id", "phones", "email"])
+        affected = _affected_leads(leads_latest, new("leads"), new_appts, new_sales, stored)
+        leads_now = leads_latest.join(affected, "lead_id", "left_semi")
+
+    fresh = build_funnel(leads_now, appts, valid)
+    taxvats = valid.select(F.col("quote_id"), F.col("taxvat").alias("sale_taxvat"))
+    fresh = fresh.join(taxvats, "quote_id", "left").select(*STATE_COLUMNS)
+    rows = fresh if stored is None else stored.join(fresh.select("lead_id"), "lead_id", "left_anti").unionByName(fresh)
+
+    version = 0 if previous is None else previous + 1
+    path = _version_path(state_dir, version)
+    rows.write.mode("overwrite").parquet(os.path.join(path, "rows"))
+    marks = spark.createDataFrame([(t, last[t]) for t in TABLES], "table string, batch bigint")
+    marks.write.mode("overwrite").parquet(os.path.join(path, "consumed"))
+    fs.touch(spark, os.path.join(path, DONE))
+    return spark.read.parquet(os.path.join(path, "rows")).select(*REFRESH_COLUMNS)
+
+
+def current_funnel(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The last complete stored funnel version."""
+    versions = _versions(spark, state_dir)
+    if not versions:
+        raise ValueError(f"no funnel version under {state_dir}")
+    return spark.read.parquet(os.path.join(_version_path(state_dir, versions[-1]), "rows")).select(*REFRESH_COLUMNS)
 
 
 def funnel_incremental_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     state_dir = state_folder(spark, "funnel-refresh", state_dir)
     return refresh_funnel(spark, tables_dir, state_dir)
-
-
-__all__ = ["current_funnel", "funnel_incremental_refresh", "land_all", "refresh_funnel", "F"]

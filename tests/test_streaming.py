@@ -38,6 +38,27 @@ def test_per_day_counts_follow_latest_source(spark, sf_mid, scratch):
 
 
 def test_funnel_refresh_equals_batch_funnel(spark, sf_small, scratch):
-    got = refresh_funnel(spark, sf_small, os.path.join(scratch, "f"), version="1")
+    got = refresh_funnel(spark, sf_small, os.path.join(scratch, "f"))
     want = marketing_funnel(spark, sf_small).select(*got.columns)
     assert _rows(got, got.columns) == _rows(want, got.columns)
+
+
+def test_funnel_refresh_updates_earlier_leads(spark, sf_mid, scratch):
+    """Records arrive in two rounds; appointments and sales of the second round
+    change rows of leads that arrived in the first."""
+    src = os.path.join(scratch, "src")
+    state = os.path.join(scratch, "state")
+    for table in ("leads", "appointments", "gross_sales"):
+        raw = read_table(spark, sf_mid, table)
+        raw.where(F.col("seq") % 3 != 0).write.parquet(os.path.join(src, f"{table}.parquet"))
+    first = refresh_funnel(spark, src, state)
+    for table in ("leads", "appointments", "gross_sales"):
+        raw = read_table(spark, sf_mid, table)
+        raw.where(F.col("seq") % 3 == 0).write.mode("append").parquet(os.path.join(src, f"{table}.parquet"))
+    second = refresh_funnel(spark, src, state)
+    want = marketing_funnel(spark, sf_mid).select(*second.columns)
+    assert _rows(second, second.columns) == _rows(want, second.columns)
+    assert _rows(first, first.columns) != _rows(second, second.columns)
+    # Nothing new: the same version is returned.
+    again = refresh_funnel(spark, src, state)
+    assert _rows(again, again.columns) == _rows(second, second.columns)
