@@ -41,7 +41,8 @@ def complete_grid(
     if group_keys:
         grid = rows.join(cols, group_keys)
     else:
-        grid = rows.withColumn("_grid", F.lit(1)).join(cols.withColumn("_grid", F.lit(1)), "_grid")
+        # One value set for the whole grid: a scalar subquery, no join.
+        grid = rows.withColumn("_cols", cols.select("_cols").scalar())
     grid = grid.select(*group_keys, *row_keys, F.explode("_cols").alias("_c")).select(
         *group_keys, *row_keys, F.col(f"_c.{col_key}").alias(col_key)
     )

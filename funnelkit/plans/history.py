@@ -90,15 +90,11 @@ def history_page(
     page = f.orderBy(F.desc("lead_id")).offset(offset).limit(limit).select(
         "lead_id", "store", "source", "category", "appointment_status", "purchased", "customer_total"
     )
-    total = f.agg(F.count(F.lit(1)).alias("total_rows")).withColumn(
+    # The total is a scalar subquery: computed once, attached without a join.
+    total = f.agg(F.count(F.lit(1))).scalar()
+    return page.withColumn("total_rows", total).withColumn(
         "pages", F.ceil(F.col("total_rows") / F.lit(limit)).cast("bigint")
     )
-    return _attach(page, total)
-
-
-def _attach(page: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the one-row total to each page row through a constant equi-key."""
-    return page.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
 def preview_sample(funnel: DataFrame, n: int = rules.PREVIEW_ROWS, seed: int = rules.PREVIEW_SEED) -> DataFrame:

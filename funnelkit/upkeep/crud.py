@@ -23,10 +23,9 @@ def insert_rows(
     """Append batch rows with ids max(stored id) + 1, + 2, ... in ``order``,
     ``created_at`` = now and column defaults."""
     defaults = {"appointment_count": F.lit(0).cast("int")} if defaults is None else defaults
-    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
-    numbered = number_rows(batch, [order], start=1, name="_pos")
-    new = numbered.withColumn("_k", F.lit(1)).join(top.withColumn("_k", F.lit(1)), "_k")
-    new = new.withColumn(id_col, (F.col("_max") + F.col("_pos")).cast("bigint")).withColumn(
+    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    new = number_rows(batch, [order], start=top + F.lit(1), name=id_col)
+    new = new.withColumn(
         "created_at", F.lit(now).cast("timestamp_ntz")
     )
     for col, value in defaults.items():
