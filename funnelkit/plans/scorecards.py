@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit import rules
@@ -78,7 +78,7 @@ def agent_scorecard(activity: DataFrame, appts: DataFrame, roster: DataFrame, da
 
 
 def store_scorecard(
-    activity: DataFrame, appts: DataFrame, roster: DataFrame, day: dt.date, active_days: int
+    activity: DataFrame, appts: DataFrame, roster: DataFrame, day: dt.date, active_days: int | Column
 ) -> DataFrame:
     """Per store: the day's agent totals beside month-to-date daily averages."""
     rows = agent_day_rows(activity, appts, roster, day)
@@ -98,10 +98,13 @@ def store_scorecard(
         F.sum("messages_count").alias("month_leads"), F.sum("bookings_by_lead").alias("month_bookings")
     )
 
+    days = active_days if isinstance(active_days, Column) else F.lit(active_days)
+
     def average(total: str):
-        if not active_days:
-            return F.lit(None).cast("bigint")
-        return (F.coalesce(F.col(total), F.lit(0)) / F.lit(active_days)).cast("bigint")
+        # Truncated daily average; null when no day has elapsed.
+        return F.when(
+            F.coalesce(days, F.lit(0)) != 0, (F.coalesce(F.col(total), F.lit(0)) / days).cast("bigint")
+        ).cast("bigint")
 
     return day_totals.join(month_rows, "store", "left").select(
         "store",
@@ -195,7 +198,11 @@ def agent_scorecard_job(spark: SparkSession, tables_dir: str, day: dt.date = DEF
 def store_scorecard_job(
     spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY, active_days: int | None = None
 ) -> DataFrame:
-    """Store scorecard; ``active_days`` defaults to the days elapsed in the month."""
+    """Store scorecard; ``active_days`` defaults to the days elapsed in the month.
+
+    With a dashboard sheet, pass ``active_days=scan_active_days(spark, path)
+    .scalar()`` to read the count inside the same plan.
+    """
     data = CrmData(spark, tables_dir)
     days = day.day if active_days is None else active_days
     return store_scorecard(data.agent_leads_flat(), data.appointments_flat(), data.roster_clean(), day, days)

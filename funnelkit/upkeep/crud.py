@@ -108,3 +108,15 @@ def append_dimension(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, Da
     accepted = batch.where(ok).select(*target.columns)
     rejected = batch.where(~ok)
     return target.unionByName(accepted), rejected
+
+
+def write_dimension_append(target: DataFrame, batch: DataFrame, base: str, version: str) -> str:
+    """Write target plus accepted batch rows as ``<base>/version=<version>/rows``
+    and the rejected batch rows beside them; the version read is never touched."""
+    import os
+
+    appended, rejected = append_dimension(target, batch)
+    folder = os.path.join(base, f"version={version}")
+    appended.write.mode("overwrite").parquet(os.path.join(folder, "rows"))
+    rejected.write.mode("overwrite").parquet(os.path.join(folder, "rejected"))
+    return folder
