@@ -239,10 +239,30 @@ def _normalize(col: str) -> str:
     )
 
 
-APPOINTMENTS_FLAT = f"""WITH {APPOINTMENTS_FLAT_CTE}
-SELECT appointment_id, customer_id, email, phones, store, procedure, status, starts_at, first_agent,
-       first_booked_at, seq
-FROM appts_flat"""
+APPOINTMENTS_FLAT = f"""WITH appts_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY loaded_at DESC, seq DESC) AS rn
+    FROM appointments
+), chosen AS (
+    SELECT *,
+           CASE WHEN coalesce(oldest_parent['created_by']['name'], '') <> '' THEN oldest_parent['created_by']
+                WHEN coalesce(created_by['name'], '') <> '' THEN created_by END AS booker,
+           list_filter(list_transform(customer['telephones'], lambda t: t['number']), lambda n: n IS NOT NULL) AS phone_list
+    FROM appts_ranked WHERE rn = 1
+)
+SELECT appointment_id, customer['id'] AS customer_id, customer['name'] AS customer_name, customer['email'] AS email,
+       coalesce(phone_list, CAST([] AS VARCHAR[])) AS phones,
+       coalesce(array_to_string(phone_list, ', '), '') AS phones_text,
+       store['name'] AS store, procedure['name'] AS procedure, procedure['group_label'] AS procedure_group,
+       status['label'] AS status, status['code'] AS status_code, {_parse('start_date')} AS starts_at,
+       coalesce(booker['name'], '{rules.NO_AGENT}') AS first_agent,
+       coalesce(nullif(booker['group']['name'], ''), '{rules.NO_AGENT}') AS first_agent_group,
+       CASE WHEN coalesce(oldest_parent['created_at'], '') <> '' THEN {_parse("oldest_parent['created_at']")}
+            ELSE {_parse('updated_at')} END AS first_booked_at,
+       coalesce(array_to_string(list_filter(list_transform(comments, lambda c: c['comment']), lambda c: c IS NOT NULL), '; '), '') AS comments_text,
+       coalesce(before_photo_url <> '', false) AS has_before_photo,
+       coalesce(after_photo_url <> '', false) AS has_after_photo,
+       seq
+FROM chosen"""
 
 APPOINTMENT_COHORTS = f"""WITH {APPOINTMENTS_FLAT_CTE}
 SELECT appointment_id,
@@ -267,19 +287,29 @@ FROM appts_flat"""
 
 SALES_FLAT = f"""WITH sales_ranked AS (
     SELECT *, row_number() OVER (PARTITION BY quote_id ORDER BY loaded_at DESC, seq DESC) AS rn FROM gross_sales
+), texts AS (
+    SELECT *,
+           CASE WHEN len(bill['items']) > 0 THEN array_to_string(list_transform(bill['items'], lambda i:
+               coalesce(i['description'], 'None') || ' (Q:' || coalesce(CAST(i['quantity'] AS VARCHAR), 'None') ||
+               ', V:' || coalesce(CAST(i['amount'] AS VARCHAR), 'None') ||
+               ', D:' || coalesce(CAST(i['discount_amount'] AS VARCHAR), 'None') ||
+               ' - ' || coalesce(CAST(i['discount_percentage'] AS VARCHAR), 'None') || '%)'), '; ') END AS items_text
+    FROM sales_ranked WHERE rn = 1
 )
-SELECT quote_id, status, store['name'] AS store, created_by['name'] AS consultant,
+SELECT quote_id, status, status_label, store['name'] AS store, created_by['name'] AS consultant,
        CASE WHEN len(list_filter(list_transform(evaluations, lambda e: e['employee']['name']), lambda n: n IS NOT NULL)) > 0
             THEN array_to_string(list_transform(evaluations, lambda e: e['employee']['name']), ', ') END AS evaluators,
-       {_parse('customer_signed_at')} AS signed_at,
+       {_parse('customer_signed_at')} AS signed_at, {_parse('created_at')} AS created_ts,
        CAST(CAST(coalesce(bill['chargable_total'], 0) AS DECIMAL(20, 0)) * 0.01 AS DECIMAL(18, 2)) AS net_value,
-       CASE WHEN len(bill['items']) > 0 THEN array_to_string(list_transform(bill['items'], lambda i:
-           coalesce(i['description'], 'None') || ' (Q:' || coalesce(CAST(i['quantity'] AS VARCHAR), 'None') ||
-           ', V:' || coalesce(CAST(i['amount'] AS VARCHAR), 'None') ||
-           ', D:' || coalesce(CAST(i['discount_amount'] AS VARCHAR), 'None') ||
-           ' - ' || coalesce(CAST(i['discount_percentage'] AS VARCHAR), 'None') || '%)'), '; ') END AS items_text,
-       customer['taxvat'] AS taxvat, seq
-FROM sales_ranked WHERE rn = 1"""
+       items_text, split_part(items_text, '(', 1) AS first_item,
+       coalesce(list_filter(list_transform(bill['items'], lambda i: i['procedure']['group_label']), lambda g: g IS NOT NULL),
+                CAST([] AS VARCHAR[])) AS procedure_groups,
+       customer['name'] AS customer_name, customer['email'] AS email, customer['taxvat'] AS taxvat,
+       customer['occupation']['title'] AS occupation,
+       coalesce(list_filter(list_transform(customer['telephones'], lambda t: t['number']), lambda n: n IS NOT NULL),
+                CAST([] AS VARCHAR[])) AS phones,
+       seq
+FROM texts"""
 
 AGENT_LEADS_FLAT = f"""WITH typed AS (
     SELECT {_normalize('name')} AS agent, shift_number, report_start, report_end,
@@ -378,10 +408,17 @@ SALES_KPIS = f"""WITH {SALES_FLAT_CTE}
 SELECT CAST(coalesce(sum(net_value), 0) AS DECIMAL(18, 2)) AS total, count(*) AS sales,
        CAST(sum(net_value) AS DOUBLE) / nullif(count(*), 0) AS mean_ticket FROM valid_sales"""
 
-CONSULTANT_SALES_STATS = f"""WITH {SALES_FLAT_CTE}
-SELECT consultant, CAST(sum(net_value) AS DECIMAL(18, 2)) AS total, count(DISTINCT quote_id) AS quotes,
-       CAST(round_even(CAST(sum(net_value) AS DECIMAL(38, 10)) / count(*), 2) AS DECIMAL(18, 2)) AS mean_value
-FROM valid_sales GROUP BY consultant"""
+CONSULTANT_SALES_STATS = f"""WITH {SALES_FLAT_CTE},
+per AS (
+    SELECT consultant, sum(net_value) AS total, count(DISTINCT quote_id) AS quotes,
+           CAST(sum(net_value) * 100 AS HUGEINT) AS cents, count(*) AS n
+    FROM valid_sales GROUP BY consultant
+),
+split AS (SELECT *, cents // n AS q, cents % n AS r FROM per)
+SELECT consultant, CAST(total AS DECIMAL(18, 2)) AS total, quotes,
+       CAST(CAST(CASE WHEN 2 * r > n THEN q + 1 WHEN 2 * r = n THEN q + (q % 2) ELSE q END AS DECIMAL(20, 0)) * 0.01
+            AS DECIMAL(18, 2)) AS mean_value
+FROM split"""
 
 TOP_OCCUPATIONS = f"""WITH {SALES_FLAT_CTE}
 SELECT CAST(row_number() OVER (ORDER BY sum(net_value) DESC, occupation) AS INTEGER) AS rank, occupation,
