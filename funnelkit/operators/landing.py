@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelkit import rules
 from funnelkit.functions.dates import full_weekday, parse_wall_clock
-from funnelkit.functions.money import MONEY, cents_to_amount, round_money
+from funnelkit.functions.money import cents_to_amount, round_money
 from funnelkit.functions.nested import (
     compose_address,
     entries_to_count_map,
@@ -392,22 +392,3 @@ def stores_clean(raw: DataFrame) -> DataFrame:
     """Store sheet rows with trimmed store names (repeats kept)."""
     _require(raw, ("store", "size"), "stores")
     return raw.select(trim_spaces(F.col("store")).alias("store"), "size")
-
-
-__all__ = [
-    "MONEY",
-    "agent_bookings_flat",
-    "agent_leads_flat",
-    "appointments_flat",
-    "followup_flat",
-    "latest_per_key",
-    "leads_latest",
-    "payments_flat",
-    "pending_quotes_flat",
-    "roster_clean",
-    "sales_flat",
-    "stores_clean",
-    "type_leads",
-    "unparsed_lead_records",
-    "valid_sales",
-]

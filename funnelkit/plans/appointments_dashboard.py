@@ -30,7 +30,7 @@ def evaluations_by_day_store(appts: DataFrame) -> DataFrame:
 
 
 def attendance_yesterday_today(appts: DataFrame, as_of: dt.date) -> DataFrame:
-    """Attended evaluations per store on the day before and on the reference date."""
+    """Attended evaluations per store on the day before and on the as-of date."""
     day = F.to_date("starts_at")
     yesterday = F.date_sub(F.lit(as_of), 1)
     return (

@@ -181,5 +181,3 @@ def lead_counts_by_source_status_job(spark: SparkSession, tables_dir: str, **cri
 def funnel_history(spark: SparkSession, tables_dir: str, criteria: FunnelFilter = FunnelFilter()) -> DataFrame:
     return history_view(marketing_funnel(spark, tables_dir), criteria)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]

@@ -7,7 +7,6 @@ distinct lead count is a plain row count there: no extra distinct shuffle.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,5 +214,3 @@ def leads_day_store_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def leads_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leads_dashboard_tables(CrmData(spark, tables_dir).leads_latest())
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "os"}]

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit import schemas
 from funnelkit.operators import landing
 from funnelkit.session import state_folder
 from funnelkit.streaming.landing import land_stream, read_log
@@ -78,4 +77,3 @@ def leads_per_day_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     return daily_counts(latest_state(spark, state_dir))
 
 
-__all__ = ["daily_counts", "ingest_leads", "latest_state", "leads_incremental_ingest", "leads_per_day_stream", "quarantined", "schemas"]
