@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.session import materialize
+
 
 def complete_grid(
     counts: DataFrame,
@@ -32,6 +34,9 @@ def complete_grid(
     (with ``group_keys`` and ``col_key``) instead of those observed in counts.
     """
     group_keys = list(group_keys)
+    # The counts are read three times (row values, column values, cells):
+    # checkpoint the small aggregate once so its input is computed once.
+    counts = materialize(counts)
     rows = counts.select(*group_keys, *row_keys).distinct()
     source = col_values if col_values is not None else counts
     # Structs keep a null column value as a value of its own.
