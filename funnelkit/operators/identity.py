@@ -33,16 +33,16 @@ def contact_components(leads: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
         )
         pulled = edges.join(via_keys, "node").groupBy("lead_id").agg(F.min("label").alias("pulled"))
         stepped = labels.join(pulled, "lead_id", "left").select(
-            "lead_id", F.least("label", F.coalesce("pulled", "label")).alias("label")
+            "lead_id", F.col("label").alias("old"), F.least("label", F.coalesce("pulled", "label")).alias("label")
         )
         # Pointer jump: adopt the label of my label.
         parent = stepped.select(F.col("lead_id").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "lead_id", F.least("label", F.coalesce("grand", "label")).alias("label")
+            "lead_id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
         jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "lead_id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("lead_id", "label")
         if changed == 0:
             break
     else:
