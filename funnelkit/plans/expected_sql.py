@@ -562,10 +562,6 @@ ROSTER_CLEAN = f"WITH {ROSTER_CLEAN_CTE} SELECT * FROM roster_clean"
 
 STORES_CLEAN = "SELECT trim(store) AS store, size FROM stores"
 
-ROSTER_APPEND = """SELECT * FROM roster
-UNION ALL
-SELECT * FROM roster WHERE shift IN ('Manhã', 'Tarde') AND size IN ('P', 'M', 'G')"""
-
 CONSULTANT_STORE_MAPPING = f"""WITH {ROSTER_CLEAN_CTE}
 SELECT person AS consultant, store, shift, 'P' AS size FROM (
     SELECT *, row_number() OVER (PARTITION BY person ORDER BY CASE WHEN shift = 'Tarde' THEN 0 ELSE 1 END, store) AS rn
