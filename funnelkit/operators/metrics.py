@@ -19,6 +19,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def rank_report(df: DataFrame, measure: str, name: str) -> DataFrame:
+    """Staff rows by a measure, highest first, nulls last, ties by name."""
+    return df.orderBy(F.desc_nulls_last(measure), F.asc(name))
+
+
 def rank_small(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number the rows of an already aggregated, dimension-sized table 1..n.
 

@@ -4,6 +4,7 @@ and purchase, and the summaries built on it."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from funnelkit.functions.phones import clean_phone, email_key, has_area_code
 from funnelkit.functions.text import categorize_lead
 from funnelkit.operators import matching
 from funnelkit.operators.pivots import complete_grid
+from funnelkit.operators.tables import exclude_stores
 from funnelkit.plans.data import CrmData
 
 FUNNEL_COLUMNS = (
@@ -86,17 +88,22 @@ MATCH_APPOINTMENT_COLUMNS = ("appointment_id", "seq", "starts_at", "procedure",
 MATCH_SALE_COLUMNS = ("quote_id", "seq", "store", "signed_at", "net_value", "taxvat", "phones")
 
 
-def funnel_from(data: CrmData) -> DataFrame:
+def funnel_from(data: CrmData, excluded_stores: Sequence[str] = ()) -> DataFrame:
+    leads = exclude_stores(data.leads_latest(FUNNEL_LEAD_COLUMNS), excluded_stores)
     return build_funnel(
-        data.leads_latest(FUNNEL_LEAD_COLUMNS),
+        leads,
         data.appointments_flat(MATCH_APPOINTMENT_COLUMNS),
         data.valid_sales(MATCH_SALE_COLUMNS),
     )
 
 
-def marketing_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The marketing funnel over a folder of landed tables."""
-    return funnel_from(CrmData(spark, tables_dir))
+def marketing_funnel(spark: SparkSession, tables_dir: str, excluded_stores: Sequence[str] = ()) -> DataFrame:
+    """The marketing funnel over a folder of landed tables.
+
+    ``excluded_stores`` (for example ``rules.EXCLUDED_LEAD_STORES``) drops the
+    leads of those stores first; leads without a store are kept.
+    """
+    return funnel_from(CrmData(spark, tables_dir), excluded_stores)
 
 
 def write_funnel_snapshot(funnel: DataFrame, path: str, snapshot_date: dt.date) -> None:

@@ -61,3 +61,21 @@ def test_write_dimension_append(spark, scratch):
     folder = write_dimension_append(roster, batch, os.path.join(scratch, "roster"), "2")
     assert spark.read.parquet(os.path.join(folder, "rows")).count() == 1
     assert spark.read.parquet(os.path.join(folder, "rejected")).count() == 1
+
+
+def test_funnel_store_exclusion_keeps_null_store(spark, sf_small):
+    from funnelkit import rules
+    from funnelkit.plans.funnel import marketing_funnel
+
+    full = marketing_funnel(spark, sf_small)
+    cut = marketing_funnel(spark, sf_small, rules.EXCLUDED_LEAD_STORES)
+    assert cut.where(F.col("store").isin(*rules.EXCLUDED_LEAD_STORES)).count() == 0
+    assert cut.where(F.col("store").isNull()).count() == full.where(F.col("store").isNull()).count()
+    assert cut.count() < full.count()
+
+
+def test_rank_report(spark):
+    from funnelkit.operators.metrics import rank_report
+
+    df = spark.createDataFrame([("b", 3), ("a", None), ("c", 3), ("d", 5)], "agent string, leads int")
+    assert [r["agent"] for r in rank_report(df, "leads", "agent").collect()] == ["d", "b", "c", "a"]
