@@ -129,7 +129,9 @@ def unparsed_lead_records(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- appointments
 
 
-def _chosen_booker(raw: DataFrame | None) -> tuple[Column, Column]:
+def _chosen_booker() -> tuple[Column, Column]:
+    """The original booker (the oldest parent's creator when named, else this
+    booking's creator) and its group; '_não disponível' when neither is named."""
     parent = F.col("oldest_parent.created_by")
     own = F.col("created_by")
     use_parent = F.coalesce(parent["name"] != F.lit(""), F.lit(False))
@@ -142,7 +144,7 @@ def _chosen_booker(raw: DataFrame | None) -> tuple[Column, Column]:
 
 def appointment_exprs() -> dict[str, Column]:
     phones = F.filter(F.transform("customer.telephones", lambda t: t["number"]), lambda n: n.isNotNull())
-    first_agent, first_agent_group = _chosen_booker(None)
+    first_agent, first_agent_group = _chosen_booker()
     parent_created = F.col("oldest_parent.created_at")
     first_booked = F.when(
         F.coalesce(parent_created != F.lit(""), F.lit(False)), parse_wall_clock(parent_created)

@@ -49,7 +49,9 @@ def lead_contact_keys(leads: DataFrame) -> DataFrame:
     )
 
 
-def _appointment_keys(appts: DataFrame, substring_phones: bool) -> Column:
+def appointment_keys(substring_phones: bool = True) -> Column:
+    """Tagged contact keys of an appointment row: its phone keys (every 8+ digit
+    substring, or the exact phones) and its non-empty e-mail."""
     phones = clean_phone_list("phones")
     if substring_phones:
         phone_keys = F.array_distinct(F.flatten(F.transform(phones, contained_keys)))
@@ -83,7 +85,7 @@ def appointment_candidates(appts: DataFrame) -> DataFrame:
     exploded = appts.where(attended | other).select(
         F.when(attended, payload).alias("att"),
         F.when(other, payload).alias("oth"),
-        F.explode(_appointment_keys(appts, substring_phones=True)).alias("k"),
+        F.explode(appointment_keys(substring_phones=True)).alias("k"),
     )
     return exploded.groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key")).agg(
         F.min("att").alias("att"), F.min("oth").alias("oth")
@@ -252,7 +254,7 @@ def match_exact_phone(leads: DataFrame, appts: DataFrame) -> DataFrame:
     )
     candidates = (
         appts.where(F.col("procedure").isin(*rules.EVAL_5))
-        .select(payload.alias("m"), F.explode(_appointment_keys(appts, substring_phones=False)).alias("k"))
+        .select(payload.alias("m"), F.explode(appointment_keys(substring_phones=False)).alias("k"))
         .groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
         .agg(F.min("m").alias("m"))
     )

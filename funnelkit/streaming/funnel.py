@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit import schemas
-from funnelkit.functions.phones import clean_phone_list, contained_keys, email_key
+from funnelkit.functions.phones import clean_phone_list
 from funnelkit.operators import landing, matching
 from funnelkit.plans.funnel import FUNNEL_LEAD_COLUMNS, MATCH_APPOINTMENT_COLUMNS, MATCH_SALE_COLUMNS, build_funnel
 from funnelkit.session import state_folder
@@ -76,14 +76,7 @@ def _affected_leads(leads_latest: DataFrame, new_leads: DataFrame, new_appts: Da
                     stored: DataFrame | None) -> DataFrame:
     """lead_ids whose funnel row a new batch can change."""
     lead_keys = matching.lead_contact_keys(leads_latest.select("lead_id", "phone", "email"))
-    appt_phone_keys = F.array_distinct(F.flatten(F.transform(clean_phone_list("phones"), contained_keys)))
-    appt_keys = new_appts.select(
-        F.explode(F.concat(
-            F.transform(appt_phone_keys, lambda k: F.struct(F.lit(matching.PHONE).alias("kind"), k.alias("key"))),
-            F.array_compact(F.array(F.when(email_key("email").isNotNull(),
-                                           F.struct(F.lit(matching.EMAIL).alias("kind"), email_key("email").alias("key"))))),
-        )).alias("k")
-    ).select("k.kind", "k.key")
+    appt_keys = new_appts.select(F.explode(matching.appointment_keys()).alias("k")).select("k.kind", "k.key")
     sale_keys = new_sales.select(F.lit(matching.PHONE).alias("kind"), F.explode(clean_phone_list("phones")).alias("key"))
     touched = appt_keys.unionByName(sale_keys).distinct()
     by_keys = lead_keys.join(touched, ["kind", "key"], "left_semi").select("lead_id")
