@@ -97,13 +97,27 @@ def funnel_from(data: CrmData, excluded_stores: Sequence[str] = ()) -> DataFrame
     )
 
 
-def marketing_funnel(spark: SparkSession, tables_dir: str, excluded_stores: Sequence[str] = ()) -> DataFrame:
+def marketing_funnel(
+    spark: SparkSession,
+    tables_dir: str,
+    excluded_stores: Sequence[str] = (),
+    path: str | None = None,
+    snapshot_date: dt.date | None = None,
+) -> DataFrame:
     """The marketing funnel over a folder of landed tables.
 
     ``excluded_stores`` (for example ``rules.EXCLUDED_LEAD_STORES``) drops the
-    leads of those stores first; leads without a store are kept.
+    leads of those stores first; leads without a store are kept.  With
+    ``path`` and ``snapshot_date`` the rows are also written under
+    ``snapshot_date=<date>``; a rerun for the same date replaces only that
+    partition.
     """
-    return funnel_from(CrmData(spark, tables_dir), excluded_stores)
+    result = funnel_from(CrmData(spark, tables_dir), excluded_stores)
+    if path is not None:
+        if snapshot_date is None:
+            raise ValueError("a snapshot_date is needed to write the funnel")
+        write_funnel_snapshot(result, path, snapshot_date)
+    return result
 
 
 def write_funnel_snapshot(funnel: DataFrame, path: str, snapshot_date: dt.date) -> None:

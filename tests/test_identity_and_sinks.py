@@ -98,3 +98,36 @@ def test_snapshot_rerun_replaces_only_its_partition(spark, sf_small, scratch):
     n = funnel.marketing_funnel(spark, sf_small).count()
     counts = {r["snapshot_date"]: r["count"] for r in back.groupBy("snapshot_date").count().collect()}
     assert counts == {dt.date(2025, 1, 1): n, dt.date(2025, 1, 2): n}
+
+
+def test_funnel_snapshot_write_is_restartable(spark, sf_small, scratch):
+    path = os.path.join(scratch, "funnel")
+    day = dt.date(2024, 12, 31)
+    n = funnel.marketing_funnel(spark, sf_small, path=path, snapshot_date=day).count()
+    funnel.marketing_funnel(spark, sf_small, path=path, snapshot_date=dt.date(2025, 1, 1))
+    funnel.marketing_funnel(spark, sf_small, path=path, snapshot_date=day)
+    back = spark.read.parquet(path)
+    assert back.where(F.col("snapshot_date") == F.lit(day)).count() == n
+    assert back.count() == 2 * n
+
+
+def test_sheets_require_their_columns(spark):
+    import pytest
+
+    from funnelkit.operators.landing import roster_clean, stores_clean
+
+    roster = spark.createDataFrame([("a", "p", "s", "Manhã")], "sheet string, person string, store string, shift string")
+    with pytest.raises(ValueError, match="size"):
+        roster_clean(roster)
+    with pytest.raises(ValueError, match="size"):
+        stores_clean(spark.createDataFrame([("s",)], "store string"))
+
+
+def test_write_version_never_overwrites(spark, scratch):
+    from funnelkit.sources.sinks import write_version
+
+    base = os.path.join(scratch, "versions")
+    a = write_version(spark.range(3), base)
+    b = write_version(spark.range(5), base)
+    assert a != b
+    assert spark.read.parquet(a).count() == 3 and spark.read.parquet(b).count() == 5
