@@ -76,9 +76,12 @@ def state_folder(spark: SparkSession, name: str, given: str | None = None) -> st
         return given
     base = checkpoint_dir(spark)
     if not base:
-        raise ValueError(
-            f"{name}: pass a folder or set spark.checkpoint.dir to a shared location"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{name}: pass a folder or set spark.checkpoint.dir to a shared location")
+        # A local session runs on one machine, so its temporary folder is shared.
+        import tempfile
+
+        return tempfile.mkdtemp(prefix=f"funnelkit-{name}-")
     import uuid
 
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
