@@ -501,12 +501,19 @@ SELECT DISTINCT 'source' AS field, source AS value FROM funnel WHERE source <> '
 UNION SELECT DISTINCT 'store', store FROM funnel WHERE store <> ''
 UNION SELECT DISTINCT 'category', category FROM funnel WHERE category <> ''"""
 
-FUNNEL_TOP_VALUES = f"""WITH {_FUNNEL_CTES}
-SELECT * FROM (SELECT 'source' AS dimension, source AS value, count(*) AS occurrences FROM funnel
-               WHERE source IS NOT NULL GROUP BY source ORDER BY count(*) DESC, source LIMIT 1)
-UNION ALL
-SELECT * FROM (SELECT 'category', category, count(*) FROM funnel
-               WHERE category IS NOT NULL GROUP BY category ORDER BY count(*) DESC, category LIMIT 1)"""
+FUNNEL_TOP_VALUES = f"""WITH {_FUNNEL_CTES},
+ranked AS (
+    SELECT 'source' AS dimension, source AS value, count(*) AS occurrences FROM funnel
+    WHERE source IS NOT NULL GROUP BY source
+    UNION ALL
+    SELECT 'category', category, count(*) FROM funnel WHERE category IS NOT NULL GROUP BY category
+),
+best AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY occurrences DESC, value) AS rn
+                   FROM ranked) WHERE rn = 1
+)
+SELECT d.dimension, b.value, b.occurrences
+FROM (VALUES ('source'), ('category')) d(dimension) LEFT JOIN best b USING (dimension)"""
 
 FUNNEL_CROSSTAB = f"""WITH {_FUNNEL_CTES},
 f AS (SELECT coalesce(category, '') AS category, coalesce(source, '') AS source, coalesce(store, '') AS store,

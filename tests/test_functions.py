@@ -110,3 +110,24 @@ def test_entries_to_count_map(spark):
     row = df.select(counts.alias("m"), sum_map_keys(counts, ["agd", "jag"]).alias("s")).first()
     assert row["m"] == {"agd": 3, "jag": 0, "des": 0}
     assert row["s"] == 3
+
+
+def test_contained_keys_equal_brute_force_containment(spark):
+    import random
+
+    rng = random.Random(7)
+    pairs = []
+    for _ in range(3000):
+        a = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 14)))
+        if a and rng.random() < 0.5:
+            i = rng.randint(0, len(a) - 1)
+            p = a[i:i + rng.randint(1, len(a) - i)]
+        else:
+            p = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 12)))
+        pairs.append((p, a))
+    df = spark.createDataFrame(pairs, "p string, a string")
+    got = df.select("p", "a", F.array_contains(contained_keys(F.col("a")), F.col("p")).alias("m")).collect()
+    for row in got:
+        p, a = row["p"], row["a"]
+        want = (len(p) >= 8 and p in a) or (1 <= len(p) <= 7 and p == a)
+        assert bool(row["m"]) == want, (p, a)
