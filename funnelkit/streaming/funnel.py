@@ -2,7 +2,8 @@
 
 Each refresh lands what has arrived on the three streams into restartable
 change logs (``batch=<id>`` folders), then recomputes only the funnel rows a
-change can touch:
+change can touch (found through a stored lead -> contact-key index, so only
+the records of those leads are de-duplicated):
 
 * leads with a new record;
 * leads whose contact keys meet a key of a new appointment or sale (a new
@@ -72,61 +73,78 @@ def _version_path(state_dir: str, version: int) -> str:
     return os.path.join(state_dir, "funnel", f"version={version}")
 
 
-def _affected_leads(leads_latest: DataFrame, new_leads: DataFrame, new_appts: DataFrame, new_sales: DataFrame,
-                    stored: DataFrame | None) -> DataFrame:
+def _affected_leads(key_index: DataFrame, new_lead_ids: DataFrame, new_appts: DataFrame, new_sales: DataFrame,
+                    stored: DataFrame) -> DataFrame:
     """lead_ids whose funnel row a new batch can change."""
-    lead_keys = matching.lead_contact_keys(leads_latest.select("lead_id", "phone", "email"))
     appt_keys = new_appts.select(F.explode(matching.appointment_keys()).alias("k")).select("k.kind", "k.key")
     sale_keys = new_sales.select(F.lit(matching.PHONE).alias("kind"), F.explode(clean_phone_list("phones")).alias("key"))
     touched = appt_keys.unionByName(sale_keys).distinct()
-    by_keys = lead_keys.join(touched, ["kind", "key"], "left_semi").select("lead_id")
-    affected = new_leads.select("lead_id").unionByName(by_keys)
-    if stored is not None:
-        new_taxvats = new_sales.where(F.col("taxvat").isNotNull()).select(F.col("taxvat").alias("sale_taxvat")).distinct()
-        affected = affected.unionByName(stored.join(new_taxvats, "sale_taxvat", "left_semi").select("lead_id"))
-    return affected.distinct()
+    by_keys = key_index.join(touched, ["kind", "key"], "left_semi").select("lead_id")
+    new_taxvats = new_sales.where(F.col("taxvat").isNotNull()).select(F.col("taxvat").alias("sale_taxvat")).distinct()
+    by_customer = stored.join(new_taxvats, "sale_taxvat", "left_semi").select("lead_id")
+    return new_lead_ids.unionByName(by_keys).unionByName(by_customer).distinct()
 
 
 def refresh_funnel(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
-    """Land new records and bring the stored funnel up to date; returns it."""
+    """Land new records and bring the stored funnel up to date; returns it.
+
+    Besides the funnel rows, each version keeps the contact-key index of the
+    latest leads (lead_id, kind, key), so a refresh only de-duplicates the
+    records of new or affected leads.
+    """
     land_all(spark, tables_dir, state_dir)
     logs = {t: _log(spark, state_dir, t) for t in TABLES}
     versions = _versions(spark, state_dir)
     previous = versions[-1] if versions else None
-    stored = spark.read.parquet(os.path.join(_version_path(state_dir, previous), "rows")) if previous is not None else None
+    prev_path = _version_path(state_dir, previous) if previous is not None else None
     consumed = (
-        {r["table"]: r["batch"] for r in spark.read.parquet(os.path.join(_version_path(state_dir, previous), "consumed")).collect()}
-        if previous is not None else {}
+        {r["table"]: r["batch"] for r in spark.read.parquet(os.path.join(prev_path, "consumed")).collect()}
+        if prev_path else {}
     )
     last = {t: logs[t].agg(F.max("batch")).first()[0] for t in TABLES}
-    if previous is not None and all(last[t] == consumed.get(t) for t in TABLES):
-        return stored.select(*REFRESH_COLUMNS)
+    if prev_path and all(last[t] == consumed.get(t) for t in TABLES):
+        return spark.read.parquet(os.path.join(prev_path, "rows")).select(*REFRESH_COLUMNS)
 
     def new(t: str) -> DataFrame:
         seen = consumed.get(t)
         return logs[t] if seen is None else logs[t].where(F.col("batch") > F.lit(seen))
 
-    leads_latest = landing.leads_latest(logs["leads"].drop("batch"), FUNNEL_LEAD_COLUMNS)
+    def latest_leads(ids: DataFrame | None) -> DataFrame:
+        records = logs["leads"].drop("batch")
+        if ids is not None:
+            # Only the records of these leads are de-duplicated.
+            records = records.join(ids, "lead_id", "left_semi")
+        return landing.leads_latest(records, FUNNEL_LEAD_COLUMNS)
+
     appts = landing.appointments_flat(logs["appointments"].drop("batch"), MATCH_APPOINTMENT_COLUMNS)
     sales_all = landing.sales_flat(logs["gross_sales"].drop("batch"), [*MATCH_SALE_COLUMNS, *landing.SALES_VALIDITY_COLUMNS])
     valid = landing.valid_sales(sales_all).select(*MATCH_SALE_COLUMNS)
 
-    if stored is None:
-        leads_now = leads_latest
+    if prev_path is None:
+        leads_now = latest_leads(None)
+        key_index = matching.lead_contact_keys(leads_now)
+        rows_base = None
     else:
+        stored = spark.read.parquet(os.path.join(prev_path, "rows"))
+        old_index = spark.read.parquet(os.path.join(prev_path, "keys"))
+        new_ids = new("leads").select("lead_id").distinct()
+        renewed = latest_leads(new_ids)
+        key_index = old_index.join(new_ids, "lead_id", "left_anti").unionByName(matching.lead_contact_keys(renewed))
         new_sales = landing.sales_flat(new("gross_sales").drop("batch"), ["quote_id", "phones", "taxvat"])
         new_appts = landing.appointments_flat(new("appointments").drop("batch"), ["appointment_id", "phones", "email"])
-        affected = _affected_leads(leads_latest, new("leads"), new_appts, new_sales, stored)
-        leads_now = leads_latest.join(affected, "lead_id", "left_semi")
+        affected = _affected_leads(key_index, new_ids, new_appts, new_sales, stored)
+        leads_now = latest_leads(affected)
+        rows_base = stored.join(affected, "lead_id", "left_anti")
 
     fresh = build_funnel(leads_now, appts, valid)
     taxvats = valid.select(F.col("quote_id"), F.col("taxvat").alias("sale_taxvat"))
     fresh = fresh.join(taxvats, "quote_id", "left").select(*STATE_COLUMNS)
-    rows = fresh if stored is None else stored.join(fresh.select("lead_id"), "lead_id", "left_anti").unionByName(fresh)
+    rows = fresh if rows_base is None else rows_base.unionByName(fresh)
 
     version = 0 if previous is None else previous + 1
     path = _version_path(state_dir, version)
     rows.write.mode("overwrite").parquet(os.path.join(path, "rows"))
+    key_index.write.mode("overwrite").parquet(os.path.join(path, "keys"))
     marks = spark.createDataFrame([(t, last[t]) for t in TABLES], "table string, batch bigint")
     marks.write.mode("overwrite").parquet(os.path.join(path, "consumed"))
     fs.touch(spark, os.path.join(path, DONE))
