@@ -43,6 +43,7 @@ def lead_phone_keys(leads: DataFrame) -> DataFrame:
 
 
 def with_category(leads: DataFrame) -> DataFrame:
+    """Leads with their treatment category added."""
     return leads.withColumn("category", categorize_lead(F.col("utm_content"), F.col("message"), F.col("source")))
 
 
@@ -89,6 +90,7 @@ MATCH_SALE_COLUMNS = ("quote_id", "seq", "store", "signed_at", "net_value", "tax
 
 
 def funnel_from(data: CrmData, excluded_stores: Sequence[str] = ()) -> DataFrame:
+    """The funnel from typed tables, reading only the columns it needs."""
     leads = exclude_stores(data.leads_latest(FUNNEL_LEAD_COLUMNS), excluded_stores)
     return build_funnel(
         leads,
@@ -239,54 +241,66 @@ def funnel_buyer_split(funnel: DataFrame) -> DataFrame:
 
 
 def lead_phone_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each latest lead's phone key and exact e-mail key."""
     return lead_phone_keys(CrmData(spark, tables_dir).leads_latest())
 
 
 def lead_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each latest lead's treatment category."""
     return lead_categories(CrmData(spark, tables_dir).leads_latest())
 
 
 def lead_attended_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's first attended funnel evaluation reached by phone or e-mail."""
     data = CrmData(spark, tables_dir)
     return matching.match_attended(data.leads_latest(), data.appointments_flat())
 
 
 def lead_other_status_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For leads without an attended visit, the first other-status funnel evaluation."""
     data = CrmData(spark, tables_dir)
     return matching.match_other_status(data.leads_latest(), data.appointments_flat())
 
 
 def lead_agenda_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's agenda outcome: attended, other status, or not in the agenda."""
     data = CrmData(spark, tables_dir)
     return matching.match_agenda(data.leads_latest(), data.appointments_flat())
 
 
 def lead_exact_phone_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's first five-type evaluation with an equal phone or e-mail, and its flags."""
     data = CrmData(spark, tables_dir)
     return matching.match_exact_phone(data.leads_latest(), data.appointments_flat())
 
 
 def lead_purchase_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's first valid sale by phone, with the customer's totals."""
     data = CrmData(spark, tables_dir)
     return matching.match_purchases(data.leads_latest(), data.valid_sales())
 
 
 def unmatched_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads found in neither appointment pass, for call-centre follow-up."""
     data = CrmData(spark, tables_dir)
     return matching.unmatched_leads(data.leads_latest(), data.appointments_flat())
 
 
 def funnel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline funnel counts, shares and first-quote revenue."""
     return summarize_funnel(marketing_funnel(spark, tables_dir))
 
 
 def funnel_crosstab_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel leads by category or source against store or agenda status, full grids."""
     return funnel_crosstab(marketing_funnel(spark, tables_dir))
 
 
 def funnel_buyers_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers and first-quote revenue by category and by source."""
     return funnel_buyers_by(marketing_funnel(spark, tables_dir))
 
 
 def funnel_buyer_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and customer totals of buyers and non-buyers per category or source."""
     return funnel_buyer_split(marketing_funnel(spark, tables_dir))

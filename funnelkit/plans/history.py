@@ -153,31 +153,38 @@ def history_view(funnel: DataFrame, criteria: FunnelFilter = FunnelFilter(), off
 
 
 def funnel_history_summary(spark: SparkSession, tables_dir: str, criteria: FunnelFilter = FunnelFilter()) -> DataFrame:
+    """Stage counts, buyers, revenue and conversion of the filtered funnel."""
     return history_summary(marketing_funnel(spark, tables_dir), criteria)
 
 
 def funnel_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent lead source and category of the funnel."""
     return top_values(marketing_funnel(spark, tables_dir))
 
 
 def funnel_filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-empty sources, stores and categories of the funnel."""
     return filter_options(marketing_funnel(spark, tables_dir))
 
 
 def funnel_history_page(
     spark: SparkSession, tables_dir: str, criteria: FunnelFilter = FunnelFilter(), offset: int = 0, limit: int = rules.PAGE_SIZE
 ) -> DataFrame:
+    """One page of filtered funnel rows, newest lead ids first, with the page count."""
     return history_page(marketing_funnel(spark, tables_dir), criteria, offset, limit)
 
 
 def funnel_preview_sample(spark: SparkSession, tables_dir: str, seed: int = rules.PREVIEW_SEED) -> DataFrame:
+    """A repeatable five-row preview of the funnel."""
     return preview_sample(marketing_funnel(spark, tables_dir), seed=seed)
 
 
 def lead_counts_by_source_status_job(spark: SparkSession, tables_dir: str, **criteria) -> DataFrame:
+    """Filtered lead count, then counts by source and by status."""
     return lead_counts_by_source_status(CrmData(spark, tables_dir).leads_latest(), **criteria)
 
 
 def funnel_history(spark: SparkSession, tables_dir: str, criteria: FunnelFilter = FunnelFilter()) -> DataFrame:
+    """The history page, summaries and cross-tabs of the funnel, stacked."""
     return history_view(marketing_funnel(spark, tables_dir), criteria)
 

@@ -28,4 +28,5 @@ def approx_distinct_leads(raw: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
 
 
 def approx_daily_distinct_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct leads per entry day and store over raw records."""
     return approx_distinct_leads(CrmData(spark, tables_dir).raw.leads)

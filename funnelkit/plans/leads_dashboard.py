@@ -120,6 +120,7 @@ def recent_leads(leads: DataFrame, as_of: dt.datetime, days: int | None) -> Data
 
 
 def leads_export_rows(leads_with_category: DataFrame) -> DataFrame:
+    """The columns of the categorised lead export."""
     return leads_with_category.select(
         "lead_id", "name", "email", "phone", "store", "source", "status", "entered_at", "category"
     )
@@ -170,32 +171,39 @@ DEFAULT_RECENT_DAYS = 30
 
 
 def leads_by_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct leads by entry day, store, source and status."""
     return leads_by_dimension(CrmData(spark, tables_dir).leads_latest())
 
 
 def lead_conversion_job(spark: SparkSession, tables_dir: str, group: str = "paid") -> DataFrame:
+    """Leads and percent converted per store and source of a source group."""
     return lead_conversion_by_store_source(CrmData(spark, tables_dir).leads_latest(), group)
 
 
 def ads_leads_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly Google search and Facebook lead-ad counts."""
     return ads_leads_by_month(CrmData(spark, tables_dir).leads_latest())
 
 
 def paid_sources_by_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store x paid-source distinct leads, empty cells null."""
     return paid_sources_by_store(CrmData(spark, tables_dir).leads_latest())
 
 
 def daily_category_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads for every observed day x category, zeros included."""
     return daily_category_grid(with_category(CrmData(spark, tables_dir).leads_latest()))
 
 
 def dashboard_header_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header figures of the lead, appointment and sales dashboards."""
     return dashboard_header_counts(CrmData(spark, tables_dir))
 
 
 def recent_leads_job(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int | None = DEFAULT_RECENT_DAYS
 ) -> DataFrame:
+    """Leads that entered within ``days`` days before ``as_of``."""
     return recent_leads(CrmData(spark, tables_dir).leads_latest(), as_of, days)
 
 
@@ -208,9 +216,11 @@ def leads_csv_export(spark: SparkSession, tables_dir: str, path: str | None = No
 
 
 def leads_day_store_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry day x store distinct leads, one column per store."""
     return leads_day_store_pivot(CrmData(spark, tables_dir).leads_latest())
 
 
 def leads_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lead dashboard tables over one shared input, stacked."""
     return leads_dashboard_tables(CrmData(spark, tables_dir).leads_latest())
 

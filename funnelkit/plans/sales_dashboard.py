@@ -66,10 +66,12 @@ def _top(valid: DataFrame, col: str, label: str, k: int, ascending: bool) -> Dat
 
 
 def top_occupations(valid: DataFrame, k: int = 10) -> DataFrame:
+    """The k customer occupations with the highest valid sales value."""
     return _top(valid, "occupation", "occupation", k, False)
 
 
 def top_consultants(valid: DataFrame, k: int = 10, ascending: bool = False) -> DataFrame:
+    """The k consultants with the highest (or lowest) valid sales value."""
     return _top(valid, "consultant", "consultant", k, ascending)
 
 
@@ -131,40 +133,50 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_net_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net value of valid sales by signature day."""
     return sales_net_by_day(_valid(spark, tables_dir))
 
 
 def sales_net_by_day_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signature day x store net value of valid sales, zeros included."""
     return sales_net_by_day_store(_valid(spark, tables_dir))
 
 
 def sales_by_store_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sales value per store, ranked."""
     return sales_by_store_ranked(_valid(spark, tables_dir))
 
 
 def sales_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, count and mean ticket of valid sales."""
     return sales_kpis(_valid(spark, tables_dir))
 
 
 def consultant_sales_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consultant: total, distinct quotes and mean value per sale."""
     return consultant_sales_stats(_valid(spark, tables_dir))
 
 
 def top_occupations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten occupations with the highest valid sales value."""
     return top_occupations(_valid(spark, tables_dir))
 
 
 def top_consultants_job(spark: SparkSession, tables_dir: str, ascending: bool = False) -> DataFrame:
+    """The ten consultants with the highest (or lowest) valid sales value."""
     return top_consultants(_valid(spark, tables_dir), ascending=ascending)
 
 
 def top_procedures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten first-item procedures with the highest valid sales value."""
     return top_procedures(_valid(spark, tables_dir))
 
 
 def customer_sales_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid sale with its customer's total value and quote count."""
     return customer_sales_totals(_valid(spark, tables_dir))
 
 
 def sales_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both sales dashboard pages, stacked."""
     return sales_dashboard_tables(CrmData(spark, tables_dir))

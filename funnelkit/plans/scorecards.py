@@ -27,6 +27,7 @@ SECTIONS = (rules.SHIFT_MORNING, rules.SHIFT_AFTERNOON, rules.ALL_SHIFTS_SECTION
 
 
 def roster_sheet(roster: DataFrame, sheet: str) -> DataFrame:
+    """One sheet of the cleaned roster as (name, store, shift, size)."""
     return roster.where(F.col("sheet") == F.lit(sheet)).select(
         F.col("person").alias("name"), "store", "shift", "size"
     )
@@ -191,6 +192,7 @@ def consultant_revenue(sales: DataFrame, start: dt.date, end: dt.date) -> DataFr
 
 
 def agent_scorecard_job(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """The daily agent scorecard for ``day``."""
     data = CrmData(spark, tables_dir)
     return agent_scorecard(data.agent_leads_flat(), data.appointments_flat(), data.roster_clean(), day)
 
@@ -211,15 +213,18 @@ def store_scorecard_job(
 def followup_scorecard_job(
     spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_PERIOD[0], end: dt.date = DEFAULT_PERIOD[1]
 ) -> DataFrame:
+    """The follow-up scorecard for the period ``start``..``end``."""
     data = CrmData(spark, tables_dir)
     return followup_scorecard(data.followup_flat(), data.sales_flat(), data.roster_clean(), start, end)
 
 
 def consultant_store_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One store and shift per rostered consultant."""
     return consultant_store_mapping(CrmData(spark, tables_dir).roster_clean())
 
 
 def consultant_revenue_job(
     spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_PERIOD[0], end: dt.date = DEFAULT_PERIOD[1]
 ) -> DataFrame:
+    """Finalised sales per consultant in the period."""
     return consultant_revenue(CrmData(spark, tables_dir).sales_flat(), start, end)
