@@ -101,22 +101,24 @@ def appointments_dashboard_tables(data: CrmData, as_of: dt.date) -> DataFrame:
 
 def evaluations_by_day_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct booked and attended evaluations by day and store."""
-    return evaluations_by_day_store(CrmData(spark, tables_dir).appointments_flat())
+    return evaluations_by_day_store(CrmData(spark, tables_dir).appointments_flat(["appointment_id", "starts_at", "store", "status", "procedure"]))
 
 
 def attendance_yesterday_today_job(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Attended evaluations per store on the day before and on the as-of date."""
-    return attendance_yesterday_today(CrmData(spark, tables_dir).appointments_flat(), as_of)
+    return attendance_yesterday_today(CrmData(spark, tables_dir).appointments_flat(["appointment_id", "starts_at", "store", "status", "procedure"]), as_of)
 
 
 def agenda_next_days_job(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Upcoming evaluations per store, day and status for four days, zeros included."""
-    return agenda_next_days(CrmData(spark, tables_dir).appointments_flat(), as_of)
+    return agenda_next_days(CrmData(spark, tables_dir).appointments_flat(["appointment_id", "starts_at", "store", "status", "procedure"]), as_of)
 
 
 def bookings_by_first_agent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agent-credited bookings per original booker and booking day."""
-    return bookings_by_first_agent(CrmData(spark, tables_dir).appointments_flat())
+    return bookings_by_first_agent(
+        CrmData(spark, tables_dir).appointments_flat(["appointment_id", "status", "procedure", "first_agent", "first_booked_at"])
+    )
 
 
 def appointments_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -242,48 +242,54 @@ def funnel_buyer_split(funnel: DataFrame) -> DataFrame:
 
 def lead_phone_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each latest lead's phone key and exact e-mail key."""
-    return lead_phone_keys(CrmData(spark, tables_dir).leads_latest())
+    return lead_phone_keys(CrmData(spark, tables_dir).leads_latest(["lead_id", "phone", "email"]))
 
 
 def lead_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each latest lead's treatment category."""
-    return lead_categories(CrmData(spark, tables_dir).leads_latest())
+    return lead_categories(CrmData(spark, tables_dir).leads_latest(["lead_id", "utm_content", "message", "source"]))
 
 
 def lead_attended_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead's first attended funnel evaluation reached by phone or e-mail."""
     data = CrmData(spark, tables_dir)
-    return matching.match_attended(data.leads_latest(), data.appointments_flat())
+    return matching.match_attended(data.leads_latest(["lead_id", "phone", "email"]), data.appointments_flat(MATCH_APPOINTMENT_COLUMNS))
 
 
 def lead_other_status_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For leads without an attended visit, the first other-status funnel evaluation."""
     data = CrmData(spark, tables_dir)
-    return matching.match_other_status(data.leads_latest(), data.appointments_flat())
+    return matching.match_other_status(data.leads_latest(["lead_id", "phone", "email"]), data.appointments_flat(MATCH_APPOINTMENT_COLUMNS))
 
 
 def lead_agenda_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead's agenda outcome: attended, other status, or not in the agenda."""
     data = CrmData(spark, tables_dir)
-    return matching.match_agenda(data.leads_latest(), data.appointments_flat())
+    return matching.match_agenda(data.leads_latest(["lead_id", "phone", "email"]), data.appointments_flat(MATCH_APPOINTMENT_COLUMNS))
 
 
 def lead_exact_phone_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead's first five-type evaluation with an equal phone or e-mail, and its flags."""
     data = CrmData(spark, tables_dir)
-    return matching.match_exact_phone(data.leads_latest(), data.appointments_flat())
+    return matching.match_exact_phone(
+        data.leads_latest(["lead_id", "phone", "email"]),
+        data.appointments_flat(["appointment_id", "seq", "status", "procedure", "phones", "email"]),
+    )
 
 
 def lead_purchase_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead's first valid sale by phone, with the customer's totals."""
     data = CrmData(spark, tables_dir)
-    return matching.match_purchases(data.leads_latest(), data.valid_sales())
+    return matching.match_purchases(data.leads_latest(["lead_id", "phone", "email"]), data.valid_sales(MATCH_SALE_COLUMNS))
 
 
 def unmatched_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads found in neither appointment pass, for call-centre follow-up."""
     data = CrmData(spark, tables_dir)
-    return matching.unmatched_leads(data.leads_latest(), data.appointments_flat())
+    return matching.unmatched_leads(
+        data.leads_latest(["lead_id", "name", "email", "phone", "store", "source", "entered_at"]),
+        data.appointments_flat(MATCH_APPOINTMENT_COLUMNS),
+    )
 
 
 def funnel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -181,7 +181,8 @@ def funnel_preview_sample(spark: SparkSession, tables_dir: str, seed: int = rule
 
 def lead_counts_by_source_status_job(spark: SparkSession, tables_dir: str, **criteria) -> DataFrame:
     """Filtered lead count, then counts by source and by status."""
-    return lead_counts_by_source_status(CrmData(spark, tables_dir).leads_latest(), **criteria)
+    leads = CrmData(spark, tables_dir).leads_latest(["lead_id", "store", "source", "status", "entered_at"])
+    return lead_counts_by_source_status(leads, **criteria)
 
 
 def funnel_history(spark: SparkSession, tables_dir: str, criteria: FunnelFilter = FunnelFilter()) -> DataFrame:

@@ -14,7 +14,7 @@ APPROX_RSD = 0.01
 
 def contact_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads linked by an equal phone key or e-mail, transitively, as clusters."""
-    return contact_components(CrmData(spark, tables_dir).leads_latest())
+    return contact_components(CrmData(spark, tables_dir).leads_latest(["lead_id", "phone", "email"]))
 
 
 def approx_distinct_leads(raw: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:

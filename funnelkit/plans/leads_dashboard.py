@@ -105,9 +105,11 @@ def header_counts(df: DataFrame, report: str, store: str, day) -> DataFrame:
 def dashboard_header_counts(data: CrmData) -> DataFrame:
     """Header figures for the lead, appointment and sales dashboards."""
     return (
-        header_counts(data.leads_latest(), "leads", "store", F.to_date("entered_at"))
-        .unionByName(header_counts(data.appointments_flat(), "appointments", "store", F.to_date("starts_at")))
-        .unionByName(header_counts(data.sales_flat(), "sales", "store", F.to_date("signed_at")))
+        header_counts(data.leads_latest(["lead_id", "store", "entered_at"]), "leads", "store", F.to_date("entered_at"))
+        .unionByName(header_counts(data.appointments_flat(["appointment_id", "store", "starts_at"]), "appointments",
+                                   "store", F.to_date("starts_at")))
+        .unionByName(header_counts(data.sales_flat(["quote_id", "store", "signed_at"]), "sales", "store",
+                                   F.to_date("signed_at")))
     )
 
 
@@ -172,27 +174,30 @@ DEFAULT_RECENT_DAYS = 30
 
 def leads_by_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct leads by entry day, store, source and status."""
-    return leads_by_dimension(CrmData(spark, tables_dir).leads_latest())
+    return leads_by_dimension(CrmData(spark, tables_dir).leads_latest(["lead_id", "entered_at", "store", "source", "status"]))
 
 
 def lead_conversion_job(spark: SparkSession, tables_dir: str, group: str = "paid") -> DataFrame:
     """Leads and percent converted per store and source of a source group."""
-    return lead_conversion_by_store_source(CrmData(spark, tables_dir).leads_latest(), group)
+    return lead_conversion_by_store_source(
+        CrmData(spark, tables_dir).leads_latest(["lead_id", "store", "source", "status"]), group
+    )
 
 
 def ads_leads_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly Google search and Facebook lead-ad counts."""
-    return ads_leads_by_month(CrmData(spark, tables_dir).leads_latest())
+    return ads_leads_by_month(CrmData(spark, tables_dir).leads_latest(["lead_id", "entered_at", "source"]))
 
 
 def paid_sources_by_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store x paid-source distinct leads, empty cells null."""
-    return paid_sources_by_store(CrmData(spark, tables_dir).leads_latest())
+    return paid_sources_by_store(CrmData(spark, tables_dir).leads_latest(["lead_id", "store", "source"]))
 
 
 def daily_category_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads for every observed day x category, zeros included."""
-    return daily_category_grid(with_category(CrmData(spark, tables_dir).leads_latest()))
+    leads = CrmData(spark, tables_dir).leads_latest(["lead_id", "entered_at", "utm_content", "message", "source"])
+    return daily_category_grid(with_category(leads))
 
 
 def dashboard_header_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +209,9 @@ def recent_leads_job(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int | None = DEFAULT_RECENT_DAYS
 ) -> DataFrame:
     """Leads that entered within ``days`` days before ``as_of``."""
-    return recent_leads(CrmData(spark, tables_dir).leads_latest(), as_of, days)
+    return recent_leads(
+        CrmData(spark, tables_dir).leads_latest(["lead_id", "store", "source", "status", "entered_at"]), as_of, days
+    )
 
 
 def leads_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -217,7 +224,7 @@ def leads_csv_export(spark: SparkSession, tables_dir: str, path: str | None = No
 
 def leads_day_store_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entry day x store distinct leads, one column per store."""
-    return leads_day_store_pivot(CrmData(spark, tables_dir).leads_latest())
+    return leads_day_store_pivot(CrmData(spark, tables_dir).leads_latest(["lead_id", "entered_at", "store"]))
 
 
 def leads_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,53 +128,53 @@ def sales_dashboard_tables(data: CrmData) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CrmData(spark, tables_dir).valid_sales()
+def _valid(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
+    return CrmData(spark, tables_dir).valid_sales(columns)
 
 
 def sales_net_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net value of valid sales by signature day."""
-    return sales_net_by_day(_valid(spark, tables_dir))
+    return sales_net_by_day(_valid(spark, tables_dir, ["signed_at", "net_value"]))
 
 
 def sales_net_by_day_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signature day x store net value of valid sales, zeros included."""
-    return sales_net_by_day_store(_valid(spark, tables_dir))
+    return sales_net_by_day_store(_valid(spark, tables_dir, ["signed_at", "store", "net_value"]))
 
 
 def sales_by_store_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sales value per store, ranked."""
-    return sales_by_store_ranked(_valid(spark, tables_dir))
+    return sales_by_store_ranked(_valid(spark, tables_dir, ["store", "net_value"]))
 
 
 def sales_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total, count and mean ticket of valid sales."""
-    return sales_kpis(_valid(spark, tables_dir))
+    return sales_kpis(_valid(spark, tables_dir, ["net_value"]))
 
 
 def consultant_sales_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consultant: total, distinct quotes and mean value per sale."""
-    return consultant_sales_stats(_valid(spark, tables_dir))
+    return consultant_sales_stats(_valid(spark, tables_dir, ["consultant", "net_value"]))
 
 
 def top_occupations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten occupations with the highest valid sales value."""
-    return top_occupations(_valid(spark, tables_dir))
+    return top_occupations(_valid(spark, tables_dir, ["occupation", "net_value"]))
 
 
 def top_consultants_job(spark: SparkSession, tables_dir: str, ascending: bool = False) -> DataFrame:
     """The ten consultants with the highest (or lowest) valid sales value."""
-    return top_consultants(_valid(spark, tables_dir), ascending=ascending)
+    return top_consultants(_valid(spark, tables_dir, ["consultant", "net_value"]), ascending=ascending)
 
 
 def top_procedures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten first-item procedures with the highest valid sales value."""
-    return top_procedures(_valid(spark, tables_dir))
+    return top_procedures(_valid(spark, tables_dir, ["first_item", "net_value"]))
 
 
 def customer_sales_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid sale with its customer's total value and quote count."""
-    return customer_sales_totals(_valid(spark, tables_dir))
+    return customer_sales_totals(_valid(spark, tables_dir, ["taxvat", "net_value"]))
 
 
 def sales_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:

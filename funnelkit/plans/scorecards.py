@@ -194,7 +194,7 @@ def consultant_revenue(sales: DataFrame, start: dt.date, end: dt.date) -> DataFr
 def agent_scorecard_job(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """The daily agent scorecard for ``day``."""
     data = CrmData(spark, tables_dir)
-    return agent_scorecard(data.agent_leads_flat(), data.appointments_flat(), data.roster_clean(), day)
+    return agent_scorecard(data.agent_leads_flat(), data.appointments_flat(["appointment_id", "status", "procedure", "first_agent", "first_booked_at"]), data.roster_clean(), day)
 
 
 def store_scorecard_job(
@@ -207,7 +207,9 @@ def store_scorecard_job(
     """
     data = CrmData(spark, tables_dir)
     days = day.day if active_days is None else active_days
-    return store_scorecard(data.agent_leads_flat(), data.appointments_flat(), data.roster_clean(), day, days)
+    return store_scorecard(
+        data.agent_leads_flat(), data.appointments_flat(["appointment_id", "status", "procedure", "first_agent", "first_booked_at"]), data.roster_clean(), day, days
+    )
 
 
 def followup_scorecard_job(
@@ -215,7 +217,7 @@ def followup_scorecard_job(
 ) -> DataFrame:
     """The follow-up scorecard for the period ``start``..``end``."""
     data = CrmData(spark, tables_dir)
-    return followup_scorecard(data.followup_flat(), data.sales_flat(), data.roster_clean(), start, end)
+    return followup_scorecard(data.followup_flat(), data.sales_flat(["quote_id", "status_label", "signed_at", "consultant", "net_value"]), data.roster_clean(), start, end)
 
 
 def consultant_store_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,4 +229,4 @@ def consultant_revenue_job(
     spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_PERIOD[0], end: dt.date = DEFAULT_PERIOD[1]
 ) -> DataFrame:
     """Finalised sales per consultant in the period."""
-    return consultant_revenue(CrmData(spark, tables_dir).sales_flat(), start, end)
+    return consultant_revenue(CrmData(spark, tables_dir).sales_flat(["quote_id", "status_label", "signed_at", "consultant", "net_value"]), start, end)
