@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import SortedArrays, write_arrays
-from funnelkit.llm.words import Words, mix, ngrams, same_text, slices, words_of
+from funnelkit.llm.words import Words, counted, mix, ngrams, same_text, slices, words_of
 
 ROUNDS = 5
 SLICE = 1 << 21
@@ -87,11 +87,6 @@ def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, ngrams(words.hashes, size)[starts].view(np.int64) if len(starts) else np.empty(0, np.int64)
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "n"])
-
-
 def _possible(words: Words, size: int, repeated: SortedArrays) -> tuple[np.ndarray, np.ndarray]:
     """The windows all of whose determined symbols are repeated."""
     name, low, high = _symbols(words, size)
@@ -109,10 +104,9 @@ def repeated_windows(docs: DataFrame, size: int) -> SortedArrays:
     """First place (document, word) of every window that starts more than once."""
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1)
-            for a, b in slices(texts, SLICE):
-                yield _counted(_symbols(words_of(texts.slice(a, b - a)), size)[0])
+        columns = (batch.column(1) for batch in batches)
+        parts = (texts.slice(a, b - a) for texts in columns for a, b in slices(texts, SLICE))
+        yield from counted(_symbols(words_of(part), size)[0] for part in parts)
 
     counts = docs.mapInArrow(symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     repeated, _ = write_arrays(counts.where("n > 1").select("key"), {}, "repeated-symbols")

@@ -54,6 +54,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The value that ``mix`` turned into ``x``."""
+    x = x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
+    x = x * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
+    x = x * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+
+
 def ngrams(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
     """Hash of the ``n`` words starting at each position (``len - n + 1`` values)."""
     size = max(len(hashes) - n + 1, 0)
@@ -134,3 +143,29 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool =
     np.cumsum(_VALUES[fold_case][data] * powers[0, : len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers[1, starts])
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, sums)
+
+
+def counted(parts: Iterator[np.ndarray], most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """``key`` and ``n``: how often each key occurs, gathered over about ``most`` keys at a time.
+
+    Counting before the shuffle keeps frequent keys from reaching one task in
+    great numbers.  A key may come up in several batches.
+    """
+    keys, counts, waiting, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        new, n = np.unique(np.concatenate([np.empty(0, np.int64), *waiting]), return_counts=True)
+        both, place = np.unique(np.append(keys, new), return_inverse=True)
+        return both, np.bincount(place, np.append(counts, n), minlength=len(both)).astype(np.int64)
+
+    for part in parts:
+        waiting.append(part)
+        size += len(part)
+        if size >= most // 2:
+            keys, counts = merge()
+            waiting, size = [], 0
+            if len(keys) >= most:
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+                keys, counts = keys[:0], counts[:0]
+    keys, counts = merge()
+    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
