@@ -168,6 +168,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(score, "doc_id bigint, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more; rows are filtered in place."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).fill_null("")
+            yield batch.filter(pa.array(shared.value.score(texts) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score, with the mark of those kept out of training."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
