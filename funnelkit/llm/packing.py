@@ -14,6 +14,7 @@ where they are made, and the rank decides the sequence a piece goes to.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -38,7 +39,7 @@ class WordTokenizer:
     kept between calls, up to ``most`` of them.
     """
 
-    def __init__(self, path: str, most: int = 1 << 19):
+    def __init__(self, path: str, most: int = 1 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
@@ -87,6 +88,12 @@ class WordTokenizer:
         return ids, ends[words.offsets]
 
 
+@functools.cache
+def tokenizer_of(path: str) -> WordTokenizer:
+    """One for each worker process, so that a task finds the words its forerunners learned."""
+    return WordTokenizer(path)
+
+
 def _knapsack(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of ``sizes`` (ascending) within ``capacity``, as counts."""
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -160,7 +167,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int, s
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "bin", "rank"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = tokenizer_of(tokenizer_path)
         part, ranks = TaskContext.get().partitionId(), np.zeros(length // step + 2, dtype=np.int64)
         for batch in batches:
             for a, b in slices(batch.column(1), 1 << 21):
