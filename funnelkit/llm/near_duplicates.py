@@ -12,9 +12,10 @@ shingles are done after their first, and two signatures agree in a register
 with the probability of the weighted similarity.
 
 Equal bands of registers put documents into common buckets.  The members of a
-bucket are checked against one of them, on the texts themselves, and what
-remains apart afterwards is checked against the rest of the bucket.  Texts that
-are word for word the same take part once.
+bucket are checked against one of them, on the texts themselves; those it does
+not draw in are checked against a next one, until a round links nothing more.
+So the work grows with the members of a bucket, not with their pairs.  Texts
+that are word for word the same take part once.
 """
 
 from __future__ import annotations
@@ -191,18 +192,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     copies = stored(copies, "copies")
     labels = components(links)
 
-    # Members that their bucket's head did not draw in may still be like others there.
-    placed = stored(
-        shared.join(labels, "id", "left").select("band", "bucket", "head", "id", F.coalesce("label", "id").alias("label")), "placed"
-    )
-    of_head = placed.where("id = head").select("band", "bucket", F.col("label").alias("main"))
-    apart = stored(placed.join(of_head, ["band", "bucket"]).where("label <> main and id <> head").select("band", "bucket", "id", "label"), "apart")
-    others = placed.where("id <> head").select("band", "bucket", F.col("id").alias("b"), F.col("label").alias("other"))
-    rest = apart.join(others, ["band", "bucket"]).where("label <> other")
-    rest = rest.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-    rest = stored(rest, "remaining-pairs")
-    if rest.limit(1).count():
-        labels = components(links.union(similar_pairs(rest, known, similarity)))
+    # Members that a bucket's heads did not draw in may still be like each other.  One of
+    # them becomes the next head, as long as that links anything anywhere.
+    tried = heads
+    while True:
+        placed = stored(
+            shared.join(labels, "id", "left").select("band", "bucket", "head", "id", F.coalesce("label", "id").alias("label")), "placed"
+        )
+        main = placed.where("id = head").select("band", "bucket", F.col("label").alias("main"))
+        apart = placed.join(main, ["band", "bucket"]).where("label <> main")
+        apart = apart.join(tried.select("band", "bucket", F.col("head").alias("id")), ["band", "bucket", "id"], "left_anti")
+        following = apart.groupBy("band", "bucket").agg(F.min(F.struct(F.xxhash64("id", "band"), "id", "label")).alias("next"))
+        following = stored(following.select("band", "bucket", F.col("next.id").alias("next"), F.col("next.label").alias("of")), "next-heads")
+        pairs = placed.join(following, ["band", "bucket"]).where("label <> of")
+        found = stored(similar_pairs(pairs.select(F.col("id").alias("a"), F.col("next").alias("b")).distinct(), known, similarity), "more-links")
+        if not found.limit(1).count():
+            break
+        links = links.union(found)
+        labels = components(links)
+        tried = tried.union(following.select("band", "bucket", "next"))
     classes = copies.join(labels, "id", "left").select("doc_id", F.coalesce("label", "id").alias("class_id"))
     classes = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     found = texts.select("doc_id").join(classes, "doc_id", "left")
