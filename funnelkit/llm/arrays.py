@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -20,8 +21,12 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.llm.storage import stored
+from funnelkit.llm.words import mix
 from funnelkit.session import state_folder
 
+PART_ROWS = 1_000_000
+
 _maps: dict[tuple[str, str], np.ndarray] = {}
 
 
@@ -96,12 +101,24 @@ class SortedArrays:
         return at[place], {name: column[place] for name, column in values.items()}
 
 
-def merged_runs(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sorted keys once each, with the sums of their columns."""
+def merged_runs(keys: np.ndarray, columns: list[np.ndarray], first: bool) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sorted keys once each, with the sums of their columns or with the first row's values."""
     if not len(keys):
         return keys, columns
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], [np.add.reduceat(column, starts) for column in columns]
+    return keys[starts], [column[starts] if first else np.add.reduceat(column, starts) for column in columns]
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Keys and columns of about ``PART_ROWS`` rows at a time."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            waiting.append(batch)
+        if waiting and (batch is None or sum(b.num_rows for b in waiting) >= PART_ROWS):
+            table = pa.Table.from_batches(waiting)
+            yield table["key"].to_numpy(), [table[c].to_numpy() for c in columns]
+            waiting = []
 
 
 def write_arrays(
@@ -110,16 +127,16 @@ def write_arrays(
     name: str,
     summary: Callable[[np.ndarray, dict[str, np.ndarray]], pa.RecordBatch] | None = None,
     summary_schema: str = "",
+    first: bool = False,
 ) -> tuple[SortedArrays, DataFrame]:
-    """Store ``rows`` (``key`` long and ``columns``) sorted by key; sums of equal keys are stored.
+    """Store ``rows`` (``key`` long and ``columns``) sorted by key.  Rows with equal keys are added up,
+    or, with ``first``, the smallest of them (by its columns, in their order) is stored.
 
     ``summary`` may return further rows about each part that is written; they
     come back as a DataFrame (with the columns ``shard``, ``rows`` and ``path``
     null), stored beside the arrays.  A task that is repeated writes new files,
     and only the files of the task that counted are used.
     """
-    from funnelkit.llm.storage import stored
-
     spark = rows.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = state_folder(spark, name)
@@ -141,15 +158,11 @@ def write_arrays(
                 blank = [pa.nulls(found.num_rows, field.type) for field in listing]
                 yield pa.RecordBatch.from_arrays([*blank, *found.columns], [*listing.names, *found.schema.names])
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = batch.column("key").to_numpy()
+        for keys, values in _gathered(batches, list(columns)):
             shard = int(shard_of(keys[:1], shards)[0])
-            keys, values = merged_runs(keys, [batch.column(c).to_numpy() for c in columns])
             if waiting:
-                keys = np.append(waiting[0], keys)
-                keys, values = merged_runs(keys, [np.append(a, b) for a, b in zip(waiting[1], values, strict=True)])
+                keys, values = np.append(waiting[0], keys), [np.append(a, b) for a, b in zip(waiting[1], values, strict=True)]
+            keys, values = merged_runs(keys, values, first)
             yield from put(keys[:-1], [v[:-1] for v in values])
             waiting = keys[-1:], [v[-1:] for v in values]
         if waiting:
@@ -164,6 +177,29 @@ def write_arrays(
 
     placed = rows.select("key", *columns).repartitionById(shards, shard_column(F.col("key"), shards))
     schema = "shard int, rows long, path string" + (f", {summary_schema}" if summary else "")
-    result = stored(placed.sortWithinPartitions("key").mapInArrow(write, schema), f"{name}-files")
+    result = stored(placed.sortWithinPartitions("key", *(columns if first else [])).mapInArrow(write, schema), f"{name}-files")
     files = [tuple(r) for r in result.where("path is not null").select("shard", "rows", "path").collect()]
     return SortedArrays(files, columns, shards), result.where("path is null")
+
+
+class IdSet:
+    """Ids that tasks can look up without a join."""
+
+    def __init__(self, ids: DataFrame):
+        """``ids``: a DataFrame with one column of longs; nulls are left out."""
+
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array(self._keys(batch.column(0).to_numpy()))], ["key"])
+
+        rows = ids.toDF("id").where("id is not null").mapInArrow(keys, "key long")
+        self.arrays, _ = write_arrays(rows, {}, "ids")
+
+    @staticmethod
+    def _keys(ids: np.ndarray) -> np.ndarray:
+        return mix(ids.astype(np.int64).view(np.uint64)).view(np.int64)
+
+    def holds(self, ids: pa.Array) -> np.ndarray:
+        """Which of ``ids`` are in the set; a null never is."""
+        found = self.arrays.find(self._keys(ids.fill_null(0).to_numpy()))[0] >= 0
+        return found & ids.is_valid().to_numpy(zero_copy_only=False)

@@ -16,6 +16,7 @@ window is stored; one more pass over the texts removes what came later.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from funnelkit.llm.arrays import SortedArrays, write_arrays
 from funnelkit.llm.words import Words, counted, mix, ngrams, same_text, slices, words_of
 
-ROUNDS = 5
+ROUNDS = 3
 SLICE = 1 << 21
+WINDOWS = 1 << 20
 
 
 def recompress(words: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,7 +103,7 @@ def _possible(words: Words, size: int, repeated: SortedArrays) -> tuple[np.ndarr
 
 
 def repeated_windows(docs: DataFrame, size: int) -> SortedArrays:
-    """First place (document, word) of every window that starts more than once."""
+    """First place (document, word) of every window that starts more than once, and of a few others."""
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.column(1) for batch in batches)
@@ -111,19 +113,31 @@ def repeated_windows(docs: DataFrame, size: int) -> SortedArrays:
     counts = docs.mapInArrow(symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     repeated, _ = write_arrays(counts.where("n > 1").select("key"), {}, "repeated-symbols")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             texts, ids = batch.column(1), batch.column(0).to_numpy()
             for a, b in slices(texts, SLICE):
                 words = words_of(texts.slice(a, b - a))
                 starts, keys = _possible(words, size, repeated)
                 text = np.searchsorted(words.offsets, starts, side="right") - 1
-                columns = [keys, ids[a + text], starts - words.offsets[text]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "word"])
+                yield np.array([keys, ids[a + text], starts - words.offsets[text]])
 
-    found = docs.mapInArrow(windows, "key long, doc long, word long").groupBy("key")
-    first = found.agg(F.min(F.struct("doc", "word")).alias("at"), F.count("*").alias("n")).where("n > 1")
-    return write_arrays(first.select("key", "at.doc", "at.word"), {"doc": "i8", "word": "i8"}, "repeated-windows")[0]
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first place of a window among many, so that a frequent one makes few rows.
+        waiting, rows = [], 0
+        for part in chain(places(batches), [None]):
+            if part is not None:
+                waiting.append(part)
+                rows += part.shape[1]
+            if waiting and (part is None or rows >= WINDOWS):
+                found = np.concatenate(waiting, axis=1)
+                found = found[:, np.lexsort(found[::-1])]
+                found = found[:, np.append(True, found[0, 1:] != found[0, :-1])] if found.size else found
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["key", "doc", "word"])
+                waiting, rows = [], 0
+
+    found = docs.mapInArrow(windows, "key long, doc long, word long")
+    return write_arrays(found, {"doc": "i8", "word": "i4"}, "repeated-windows", first=True)[0]
 
 
 def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
