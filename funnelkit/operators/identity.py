@@ -18,23 +18,21 @@ from pyspark.sql import functions as F
 from funnelkit.operators.matching import lead_contact_keys
 from funnelkit.session import materialize
 
-MAX_ROUNDS = 200
 
-
-def contact_components(leads: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def contact_components(leads: DataFrame) -> DataFrame:
     """lead_id, cluster_id (smallest lead_id of its component), cluster_size."""
     edges = materialize(lead_contact_keys(leads).select("lead_id", F.concat_ws(":", "kind", "key").alias("node")))
     labels = materialize(leads.select("lead_id", F.col("lead_id").alias("label")))
-    for _ in range(max_rounds):
-        via_keys = (
-            edges.join(labels, "lead_id")
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
+    # Labels only ever fall, so this ends, however long a chain of contacts is.
+    while True:
+        # Stored before it is joined: Spark splits the rows of a hot key only if
+        # neither side of the join is still an aggregate.
+        via_keys = materialize(edges.join(labels, "lead_id").groupBy("node").agg(F.min("label").alias("label")))
         pulled = edges.join(via_keys, "node").groupBy("lead_id").agg(F.min("label").alias("pulled"))
         stepped = labels.join(pulled, "lead_id", "left").select(
             "lead_id", F.col("label").alias("old"), F.least("label", F.coalesce("pulled", "label")).alias("label")
         )
+        stepped = materialize(stepped)
         # Pointer jump: adopt the label of my label.
         parent = stepped.select(F.col("lead_id").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
@@ -45,7 +43,5 @@ def contact_components(leads: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
         labels = jumped.select("lead_id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"contact components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy(F.col("label").alias("cluster_id")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, labels["label"] == sizes["cluster_id"]).select("lead_id", "cluster_id", "cluster_size")

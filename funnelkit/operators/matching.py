@@ -97,10 +97,14 @@ def customer_totals(sales: DataFrame) -> DataFrame:
     return (
         sales.where(F.col("taxvat").isNotNull())
         .groupBy("taxvat")
-        .agg(F.sum("net_value").alias("customer_total"), F.countDistinct("quote_id").alias("number_of_quotes"))
+        .agg(F.sum("net_value").cast("decimal(18,2)").alias("customer_total"), F.countDistinct("quote_id").alias("number_of_quotes"))
     )
 
 
+# A contact key from this many rows on can be frequent; such keys are dealt over SPREAD parts.
+FREQUENT_ROWS = 1000
+SPREAD = 32
+
 SALE_COLUMNS = ("quote_id", "seq", "store", "signed_at", "net_value", "taxvat", "phones")
 
 
@@ -152,6 +156,29 @@ def lead_keys_with_attributes(leads: DataFrame) -> DataFrame:
     return exploded.select(*leads.columns, F.col("_k.kind").alias("kind"), F.col("_k.key").alias("key"))
 
 
+def frequent_keys(keyed: DataFrame, least: int = FREQUENT_ROWS) -> DataFrame:
+    """Contact keys that more than one in a thousand key rows (and ``least`` rows) share.
+
+    There can be a thousand of them at most, however large the table is, so
+    they may be broadcast.
+    """
+    counts = keyed.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"))
+    total = keyed.agg(F.count(F.lit(1))).scalar()
+    return counts.where((F.col("n") >= least) & (F.col("n") * 1000 > total)).select("kind", "key", F.lit(True).alias("_often"))
+
+
+def spread_rows(keyed: DataFrame, often: DataFrame) -> DataFrame:
+    """Deal the rows of a frequent key over ``SPREAD`` parts by ``lead_id``."""
+    part = F.when(F.col("_often"), F.pmod(F.xxhash64("lead_id"), F.lit(SPREAD)).cast("int")).otherwise(F.lit(0))
+    return keyed.join(F.broadcast(often), ["kind", "key"], "left").withColumn("_part", part).drop("_often")
+
+
+def repeat_candidates(candidates: DataFrame, often: DataFrame) -> DataFrame:
+    """Give every part of a frequent key its own copy of the key's candidate row."""
+    parts = F.when(F.col("_often"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return candidates.join(F.broadcast(often), ["kind", "key"], "left").withColumn("_part", F.explode(parts)).drop("_often")
+
+
 def with_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Leads (one row per lead_id) with their att, oth (and sale) match structs.
 
@@ -160,10 +187,12 @@ def with_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = N
     joined back to themselves.  Pass only the columns needed downstream.
     """
     keyed = lead_keys_with_attributes(leads)
-    joined = keyed.join(appointment_candidates(appts), ["kind", "key"], "left")
+    often = frequent_keys(keyed)
+    on = ["kind", "key", "_part"]
+    joined = spread_rows(keyed, often).join(repeat_candidates(appointment_candidates(appts), often), on, "left")
     aggs = [F.min("att").alias("att"), F.min("oth").alias("oth")]
     if valid is not None:
-        joined = joined.join(sale_candidates(valid), ["kind", "key"], "left")
+        joined = joined.join(repeat_candidates(sale_candidates(valid), often), on, "left")
         aggs.append(F.min("sale").alias("sale"))
     attrs = [c for c in leads.columns if c != "lead_id"]
     if attrs:
@@ -230,7 +259,9 @@ def match_agenda(leads: DataFrame, appts: DataFrame) -> DataFrame:
 def match_purchases(leads: DataFrame, valid: DataFrame) -> DataFrame:
     """Each lead's first valid sale by exact phone, with the customer's totals."""
     keys = lead_contact_keys(leads).where(F.col("kind") == F.lit(PHONE))
-    best = keys.join(sale_candidates(valid), ["kind", "key"]).groupBy("lead_id").agg(F.min("sale").alias("sale"))
+    often = frequent_keys(keys)
+    candidates = repeat_candidates(sale_candidates(valid), often)
+    best = spread_rows(keys, often).join(candidates, ["kind", "key", "_part"]).groupBy("lead_id").agg(F.min("sale").alias("sale"))
     return leads.select("lead_id").join(best, "lead_id", "left").select("lead_id", *sale_columns(F.col("sale")))
 
 
@@ -258,7 +289,9 @@ def match_exact_phone(leads: DataFrame, appts: DataFrame) -> DataFrame:
         .groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
         .agg(F.min("m").alias("m"))
     )
-    best = lead_contact_keys(leads).join(candidates, ["kind", "key"]).groupBy("lead_id").agg(F.min("m").alias("m"))
+    keys = lead_contact_keys(leads)
+    often = frequent_keys(keys)
+    best = spread_rows(keys, often).join(repeat_candidates(candidates, often), ["kind", "key", "_part"]).groupBy("lead_id").agg(F.min("m").alias("m"))
     m = F.col("m")
     return leads.select("lead_id").join(best, "lead_id", "left").select(
         "lead_id",
