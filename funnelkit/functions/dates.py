@@ -12,8 +12,18 @@ from pyspark.sql import functions as F
 _DAY_FIRST = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?\s*$"
 
 
+_ISO = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}.*)?\s*$"
+_REPORT_DAY_FIRST = r"^\s*\d{2}/\d{2}/\d{4} \d{2}:\d{2}\s*$"
+
+
 def parse_wall_clock(col: Column | str) -> Column:
-    """ISO text (offset ignored) or dd/MM/yyyy[ HH:mm] to timestamp_ntz; else null."""
+    """Report times: ISO text (offset ignored) or exactly dd/MM/yyyy HH:mm to timestamp_ntz; else null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(_ISO) | c.rlike(_REPORT_DAY_FIRST), parse_typed_date(c))
+
+
+def parse_typed_date(col: Column | str) -> Column:
+    """Dates as people type them in sheets: also d/M/yyyy and without a time."""
     c = F.col(col) if isinstance(col, str) else col
     iso = c.try_cast("timestamp_ntz")
     day_first = F.try_make_timestamp_ntz(

@@ -24,7 +24,10 @@ def list_or_null(text: Column) -> Column:
 
 def shortest_double(col: Column) -> Column:
     """A double printed the way Python prints it: 150.0, 15.5, 0.1."""
-    return F.when(col.isNull(), F.lit("None")).otherwise(col.cast("string"))
+    short = col.cast("string")
+    # Spark writes large and small values with an exponent; these are spelled out.
+    plain = F.regexp_replace(col.cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(col.isNull(), F.lit("None")).when(short.contains("E"), F.coalesce(plain, short)).otherwise(short)
 
 
 def format_bill_items(items: Column) -> Column:

@@ -129,14 +129,22 @@ def leads_export_rows(leads_with_category: DataFrame) -> DataFrame:
 
 
 def leads_day_store_pivot(leads: DataFrame) -> DataFrame:
-    """Entry day x store distinct leads, one column per observed store."""
-    return (
-        leads.where(F.col("entered_at").isNotNull() & F.col("store").isNotNull())
-        .groupBy(F.to_date("entered_at").alias("day"))
-        .pivot("store")
-        .agg(F.count(F.lit(1)))
-        .orderBy("day")
-    )
+    """Entry day x store distinct leads, one column per observed store.
+
+    Store names that differ only in case stay apart: Spark would take their
+    columns for one, so the later ones get a number.
+    """
+    dated = leads.where(F.col("entered_at").isNotNull() & F.col("store").isNotNull())
+    stores = [r["store"] for r in dated.select("store").distinct().orderBy("store").collect()]
+    names, taken = [], {"day"}
+    for store in stores:
+        name, number = store, 2
+        while name.lower() in taken:
+            name, number = f"{store} ({number})", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    counts = dated.groupBy(F.to_date("entered_at").alias("day")).pivot("store", stores).agg(F.count(F.lit(1)))
+    return counts.toDF("day", *names).orderBy("day")
 
 
 def _stack(section: str, df: DataFrame, key_cols, metrics) -> DataFrame:

@@ -34,23 +34,31 @@ META = "struct<currentPage:bigint,lastPage:bigint,total:bigint>"
 def envelope_schema(table: str) -> str:
     record = StructType.fromDDL(schemas.TABLES[table]).simpleString()
     return (
-        f"page bigint, data struct<records:array<{record}>,meta:{META}>, "
+        f"fetch string, page bigint, data struct<records:array<{record}>,meta:{META}>, "
         "errors array<struct<message:string>>"
     )
 
 
 def scan_report_pages(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """(records in page order with page and position, error pages with their messages)."""
+    """(records in page order with page and position, error pages with their messages).
+
+    Several fetches may lie in one folder, told apart by ``fetch`` (a field or a
+    partition folder) if the landing job writes it.  A page landed twice with the
+    same content is read once; pages that share only their number are all kept.
+    A failed page is reported unless its fetch also has a good copy of it.
+    """
     pages = spark.read.schema(envelope_schema(table)).json(path)
-    # A page landed twice is read once: one row per page number, a successful
-    # copy (a re-fetch) winning over a failed one.
-    ok = F.coalesce(F.size("errors"), F.lit(0)) <= 0
-    once = pages.groupBy("page").agg(F.max_by(F.struct("data", "errors"), ok).alias("p")).select("page", "p.*")
-    failed = once.where(F.size(F.coalesce("errors", F.array())) > 0).select(
-        "page", F.array_join(F.transform("errors", lambda e: e["message"]), "; ").alias("message")
+    good = F.coalesce(F.size("errors"), F.lit(0)) <= 0
+    once = pages.where(good).groupBy("fetch", "page", F.xxhash64("data")).agg(F.any_value("data").alias("data"))
+    messages = F.array_join(F.transform("errors", lambda e: e["message"]), "; ")
+    failed = (
+        pages.groupBy("fetch", "page")
+        .agg(F.bool_or(good).alias("good"), F.max(messages).alias("message"))
+        .where("not good")
+        .select("page", "message")
     )
     records = (
-        once.where(F.coalesce(F.size("errors"), F.lit(0)) == 0)
+        once
         .select("page", F.posexplode("data.records").alias("position", "r"))
         .where(F.col("r").isNotNull())
         .select("page", "position", "r.*")
@@ -154,6 +162,7 @@ def read_report(
     """A report, optionally for a date range, read page-parallel from the CRM service."""
     register_report_source(spark, fetch_page)
     reader = spark.read.format("crm_report").option("report", report).option("by", by)
-    if start and end:
-        reader = reader.option("start", start.isoformat()).option("end", end.isoformat())
+    for bound, day in (("start", start), ("end", end)):
+        if day:
+            reader = reader.option(bound, day.isoformat())
     return reader.load()
