@@ -61,6 +61,14 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
     return pairs >> TABLE_BITS, pairs & ((1 << TABLE_BITS) - 1)
 
 
+def _text_counts(texts: pa.Array) -> np.ndarray:
+    """In how many texts each feature occurs."""
+    total = np.zeros(1 << TABLE_BITS, dtype=np.int64)
+    for low, high in slices(texts):
+        total += np.bincount(text_features(texts.slice(low, high - low))[1], minlength=len(total))
+    return total
+
+
 def train(
     toxic: pa.Array,
     unlabelled: pa.Array,
@@ -83,21 +91,19 @@ def train(
     base = float(np.log(prior / (1 - prior)))
     if not len(toxic) or not len(unlabelled):
         return ToxicityModel(weights, base)
-    groups = []
-    for texts in (toxic, unlabelled):
-        text, word = zip(*((t + low, w) for low, high in slices(texts) for t, w in [text_features(texts.slice(low, high - low))]))
-        groups.append((np.concatenate(text), np.concatenate(word), len(texts)))
-    often, usual = (np.bincount(word, minlength=len(weights)) for _, word, _ in groups)
+    often, usual = (_text_counts(texts) for texts in (toxic, unlabelled))
     usual = (usual + 1) / (len(unlabelled) + 2)
     error = np.sqrt(usual * (1 - usual) / len(toxic))
     slots = np.flatnonzero(often / len(toxic) - usual > min_z * error)
     place = np.full(len(weights), -1)
     place[slots] = np.arange(len(slots))
     rows = []
-    for text, word, count in groups:
-        keep = place[word] >= 0
-        text, word = text[keep], place[word[keep]]
-        rows.append((word, np.searchsorted(text, np.arange(count + 1)), count))
+    for texts in (toxic, unlabelled):
+        # Only the chosen features are kept for all texts at once.
+        parts = [(low, text_features(texts.slice(low, high - low), place >= 0)) for low, high in slices(texts)]
+        text = np.concatenate([low + found[0] for low, found in parts])
+        word = place[np.concatenate([found[1] for _, found in parts])]
+        rows.append((word, np.searchsorted(text, np.arange(len(texts) + 1)), len(texts)))
 
     rng = np.random.default_rng(seed)
     w, m, v = (np.zeros(len(slots) + 1) for _ in range(3))
