@@ -80,7 +80,7 @@ def train(
     decay: float = 1e-4,
     seed: int = 7,
 ) -> ToxicityModel:
-    """Fit the classifier by Adam steps on the non-negative risk.
+    """Fit the classifier by Adam steps on the non-negative risk; the mean of the later half counts.
 
     Only features that toxic examples hold clearly more often than the
     unlabelled ones are used: by ``min_z`` standard errors.  The rest says little
@@ -106,7 +106,7 @@ def train(
         rows.append((word, np.searchsorted(text, np.arange(len(texts) + 1)), len(texts)))
 
     rng = np.random.default_rng(seed)
-    w, m, v = (np.zeros(len(slots) + 1) for _ in range(3))
+    w, m, v, mean = (np.zeros(len(slots) + 1) for _ in range(4))
     w[-1] = base
 
     def take(group: int, size: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -131,8 +131,10 @@ def train(
         g[:-1] += decay * w[:-1]
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    weights[slots] = w[:-1]
-    return ToxicityModel(weights, float(w[-1]))
+        if 2 * step > steps:
+            mean += w / (steps - steps // 2)
+    weights[slots] = mean[:-1]
+    return ToxicityModel(weights, float(mean[-1]))
 
 
 def held_out() -> Column:
