@@ -12,10 +12,11 @@ shingles are done after their first, and two signatures agree in a register
 with the probability of the weighted similarity.
 
 Equal bands of registers put documents into common buckets.  The members of a
-bucket are checked against one of them, on the texts themselves; those it does
-not draw in are checked against a next one, until a round links nothing more.
-So the work grows with the members of a bucket, not with their pairs.  Texts
-that are word for word the same take part once.
+bucket are compared with one of them, its head, so the work grows with the
+members and not with their pairs.  Members that their heads did not draw in are
+compared with further heads, and with those of finer buckets, of two bands at a time.
+A short sample of the signatures rules out unlike pairs; what it leaves is checked
+on the texts themselves.  Texts that are word for word the same take part once.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from funnelkit.llm.storage import stored
 from funnelkit.llm.words import PUNCTUATION, Words, mix, ngrams, same_text, slices, words_of
 
 BANDS, ROWS = 20, 4
+REGISTERS = BANDS * ROWS
 SHINGLE = 5
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,7 +56,7 @@ def _counted(text: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return text[first], grams[first], np.diff(np.append(first, len(text)))
 
 
-def signatures(text: np.ndarray, grams: np.ndarray, weight: np.ndarray, texts: int, size: int = BANDS * ROWS) -> np.ndarray:
+def signatures(text: np.ndarray, grams: np.ndarray, weight: np.ndarray, texts: int, size: int = REGISTERS) -> np.ndarray:
     """The arrival times in each text's registers (infinite for a text without shingles)."""
     times = np.full(texts * size, np.inf)
     level = np.zeros(len(text), dtype=np.int64)
@@ -86,7 +88,7 @@ def signatures(text: np.ndarray, grams: np.ndarray, weight: np.ndarray, texts: i
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, a 128-bit hash of its words and the hashes of its bands; none without words."""
+    """Per row: doc_id, a 128-bit hash of its words, the hashes of its bands and a byte of each register; none without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,10 +107,12 @@ def _sketch(docs: DataFrame) -> DataFrame:
                     for salt in (1, 2)
                 ]
                 listed = pa.ListArray.from_arrays(np.arange(len(filled) + 1, dtype=np.int32) * BANDS, pa.array(bands.view(np.int64).ravel()))
-                columns = [batch.column(0).take(pa.array(a + filled)), *(pa.array(k.view(np.int64)) for k in keys), listed]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "text_check", "bands"])
+                sample = (mix(times.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+                sample = pa.array([row.tobytes() for row in sample], pa.binary())
+                columns = [batch.column(0).take(pa.array(a + filled)), *(pa.array(k.view(np.int64)) for k in keys), listed, sample]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "text_check", "bands", "sample"])
 
-    return docs.mapInArrow(sketch, "doc_id long, text_key long, text_check long, bands array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, text_key long, text_check long, bands array<long>, sample binary")
 
 
 def overlap(first: pa.Array, second: pa.Array) -> np.ndarray:
@@ -165,6 +169,47 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def with_heads(members: DataFrame, samples: DataFrame) -> DataFrame:
+    """``members`` (id, bucket) of the buckets with several, each with the bucket's head and that one's sample."""
+    # A head differs from bucket to bucket, so that a large group is linked in several ways.
+    order = F.struct(F.xxhash64("id", "bucket"), "id")
+    heads = members.groupBy("bucket").agg(F.min(order)["id"].alias("head"), F.count("*").alias("n")).where("n > 1")
+    heads = heads.join(samples.toDF("head", "head_sample"), "head").select("bucket", "head", "head_sample")
+    return stored(members.join(stored(heads, "heads"), "bucket"), "shared-buckets")
+
+
+def likely_pairs(shared: DataFrame, samples: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of members and heads, without those whose signatures differ too much.
+
+    A pair goes if fewer registers agree than ``similarity`` lets expect, by four standard errors.
+    """
+    least = REGISTERS * similarity - 4 * np.sqrt(REGISTERS * similarity * (1 - similarity))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, REGISTERS) for i in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= least))
+
+    pairs = shared.where("id <> head").select("id", "head", "head_sample").distinct().join(samples, "id")
+    return pairs.select(F.col("id").alias("a"), F.col("head").alias("b"), "sample", "head_sample").mapInArrow(compare, "a long, b long")
+
+
+def further_buckets(shared: DataFrame, labels: DataFrame, heads: int = 8) -> DataFrame:
+    """New buckets for members that are not linked to their bucket's head.
+
+    Each such bucket comes again ``heads`` times, with another head each time,
+    and there is a finer one for every two of them that a member is in.
+    """
+    label = F.coalesce("label", "id").alias("label")
+    placed = stored(shared.join(labels, "id", "left").select("bucket", "head", "id", label), "placed")
+    main = stored(placed.where("id = head").select("bucket", F.col("label").alias("main")), "head-labels")
+    apart = placed.join(main, "bucket").where("label <> main")
+    own = apart.groupBy("id").agg(F.array_sort(F.collect_list("bucket")).alias("own"))
+    again = F.transform("own", lambda x: F.transform(F.sequence(F.lit(1), F.lit(heads)), lambda n: F.xxhash64(x, n)))
+    two = F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda y: F.xxhash64(x, y)))
+    return stored(own.select("id", F.explode(F.flatten(F.concat(again, two))).alias("bucket")), "further-buckets")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id and class_id, the smallest ``doc_id`` among its near duplicates, for every row.
 
@@ -176,42 +221,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = texts.where("doc_id is not null")
     rows = stored(_sketch(known), "sketches")
-    same = rows.groupBy("text_key", "text_check").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands"))
-    same = stored(same, "different-texts")
-    members = stored(same.select("id", F.posexplode("bands").alias("band", "bucket")), "buckets")
-    # A bucket's head differs from band to band, so that a large group is linked in several ways.
-    order = F.struct(F.xxhash64("id", "band"), "id")
-    heads = members.groupBy("band", "bucket").agg(F.min(order)["id"].alias("head"), F.count("*").alias("n")).where("n > 1")
-    heads = stored(heads.drop("n"), "heads")
-    shared = stored(members.join(heads, ["band", "bucket"]), "shared-buckets")
-    links = stored(
-        similar_pairs(shared.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), known, similarity),
-        "links-to-heads",
-    )
-    copies = rows.join(same.select("text_key", "text_check", "id"), ["text_key", "text_check"]).select("doc_id", "id")
-    copies = stored(copies, "copies")
+    same = rows.groupBy("text_key", "text_check").agg(F.min(F.struct("doc_id", "bands", "sample")).alias("first"))
+    same = stored(same.select("text_key", "text_check", F.col("first.doc_id").alias("id"), "first.bands", "first.sample"), "different-texts")
+    # Rows of one document can have different texts.
+    samples = same.groupBy("id").agg(F.min("sample").alias("sample"))
+    shared = with_heads(stored(same.select("id", F.explode("bands").alias("bucket")), "buckets"), samples)
+    links = similar_pairs(stored(likely_pairs(shared, samples, similarity), "likely-pairs"), known, similarity)
+    links = stored(links, "links-to-heads")
+
+    labels = components(links)
+    shared = with_heads(further_buckets(shared, labels), samples)
+    further = stored(likely_pairs(shared, samples, similarity), "likely-pairs")
+    links = links.union(stored(similar_pairs(further, known, similarity), "more-links"))
     labels = components(links)
 
-    # Members that a bucket's heads did not draw in may still be like each other.  One of
-    # them becomes the next head, as long as that links anything anywhere.
-    tried = heads
-    while True:
-        placed = stored(
-            shared.join(labels, "id", "left").select("band", "bucket", "head", "id", F.coalesce("label", "id").alias("label")), "placed"
-        )
-        main = placed.where("id = head").select("band", "bucket", F.col("label").alias("main"))
-        apart = placed.join(main, ["band", "bucket"]).where("label <> main")
-        apart = apart.join(tried.select("band", "bucket", F.col("head").alias("id")), ["band", "bucket", "id"], "left_anti")
-        following = apart.groupBy("band", "bucket").agg(F.min(F.struct(F.xxhash64("id", "band"), "id", "label")).alias("next"))
-        following = stored(following.select("band", "bucket", F.col("next.id").alias("next"), F.col("next.label").alias("of")), "next-heads")
-        pairs = placed.join(following, ["band", "bucket"]).where("label <> of")
-        found = stored(similar_pairs(pairs.select(F.col("id").alias("a"), F.col("next").alias("b")).distinct(), known, similarity), "more-links")
-        if not found.limit(1).count():
-            break
-        links = links.union(found)
-        labels = components(links)
-        tried = tried.union(following.select("band", "bucket", "next"))
-    classes = copies.join(labels, "id", "left").select("doc_id", F.coalesce("label", "id").alias("class_id"))
+    copies = rows.join(same.select("text_key", "text_check", "id"), ["text_key", "text_check"]).select("doc_id", "id")
+    classes = stored(copies, "copies").join(labels, "id", "left").select("doc_id", F.coalesce("label", "id").alias("class_id"))
     classes = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     found = texts.select("doc_id").join(classes, "doc_id", "left")
     return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
