@@ -8,7 +8,10 @@ the records of those leads are de-duplicated):
 * leads with a new record;
 * leads whose contact keys meet a key of a new appointment or sale (a new
   visit or sale can become an earlier lead's better match);
-* leads whose matched customer (taxvat) has a new sale (its totals change).
+* leads whose matched appointment or sale has a new record (it may no longer
+  match, for instance with another phone);
+* leads whose matched customer (taxvat) has a new sale or lost one to another
+  customer (its totals change).
 
 Those rows are recomputed against the complete latest appointments and sales
 and upserted by lead_id into the stored funnel, written as a new version
@@ -74,15 +77,17 @@ def _version_path(state_dir: str, version: int) -> str:
 
 
 def _affected_leads(key_index: DataFrame, new_lead_ids: DataFrame, new_appts: DataFrame, new_sales: DataFrame,
-                    stored: DataFrame) -> DataFrame:
-    """lead_ids whose funnel row a new batch can change."""
+                    former_sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """lead_ids whose funnel row a new batch can change; ``former_sales`` is the state before it of the new sales."""
     appt_keys = new_appts.select(F.explode(matching.appointment_keys()).alias("k")).select("k.kind", "k.key")
     sale_keys = new_sales.select(F.lit(matching.PHONE).alias("kind"), F.explode(clean_phone_list("phones")).alias("key"))
     touched = appt_keys.unionByName(sale_keys).distinct()
     by_keys = key_index.join(touched, ["kind", "key"], "left_semi").select("lead_id")
-    new_taxvats = new_sales.where(F.col("taxvat").isNotNull()).select(F.col("taxvat").alias("sale_taxvat")).distinct()
-    by_customer = stored.join(new_taxvats, "sale_taxvat", "left_semi").select("lead_id")
-    return new_lead_ids.unionByName(by_keys).unionByName(by_customer).distinct()
+    taxvats = new_sales.select("taxvat").union(former_sales.select("taxvat")).toDF("sale_taxvat")
+    found = new_lead_ids.unionByName(by_keys)
+    for changed, key in ((taxvats, "sale_taxvat"), (new_appts, "appointment_id"), (new_sales, "quote_id")):
+        found = found.unionByName(stored.join(changed, key, "left_semi").select("lead_id"))
+    return found.distinct()
 
 
 def refresh_funnel(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
@@ -132,7 +137,10 @@ def refresh_funnel(spark: SparkSession, tables_dir: str, state_dir: str) -> Data
         key_index = old_index.join(new_ids, "lead_id", "left_anti").unionByName(matching.lead_contact_keys(renewed))
         new_sales = landing.sales_flat(new("gross_sales").drop("batch"), ["quote_id", "phones", "taxvat"])
         new_appts = landing.appointments_flat(new("appointments").drop("batch"), ["appointment_id", "phones", "email"])
-        affected = _affected_leads(key_index, new_ids, new_appts, new_sales, stored)
+        known_sales = logs["gross_sales"].where(F.col("batch") <= F.lit(consumed.get("gross_sales")))
+        known_sales = known_sales.drop("batch").join(new_sales, "quote_id", "left_semi")
+        former_sales = landing.sales_flat(known_sales, ["quote_id", "taxvat"])
+        affected = _affected_leads(key_index, new_ids, new_appts, new_sales, former_sales, stored)
         leads_now = latest_leads(affected)
         rows_base = stored.join(affected, "lead_id", "left_anti")
 

@@ -62,3 +62,25 @@ def test_funnel_refresh_updates_earlier_leads(spark, sf_mid, scratch):
     # Nothing new: the same version is returned.
     again = refresh_funnel(spark, src, state)
     assert _rows(again, again.columns) == _rows(second, second.columns)
+
+
+def test_funnel_refresh_follows_changed_contacts(spark, sf_small, scratch):
+    """Appointments and sales come again with other phones or another customer; these values are made up for the test."""
+    src, state = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    raw = {table: read_table(spark, sf_small, table) for table in ("leads", "appointments", "gross_sales")}
+    for table, rows in raw.items():
+        rows.write.parquet(os.path.join(src, f"{table}.parquet"))
+    first = _rows(refresh_funnel(spark, src, state), ["lead_id", "appointment_id", "quote_id", "customer_total"])
+    customer = F.col("customer")
+    elsewhere = customer.withField("telephones", F.array(F.struct(F.lit("11900000001").alias("number")))).withField("email", F.lit(None).cast("string"))
+    later = F.col("loaded_at") + F.expr("interval 900 days")
+    visits = raw["appointments"].where("appointment_id % 3 = 0").withColumn("customer", elsewhere)
+    sales = raw["gross_sales"].where("quote_id % 3 < 2").withColumn(
+        "customer", F.when(F.expr("quote_id % 3 = 0"), elsewhere).otherwise(customer.withField("taxvat", F.lit("00000000191")))
+    )
+    for table, rows in (("appointments", visits), ("gross_sales", sales)):
+        rows.withColumn("loaded_at", later).write.mode("append").parquet(os.path.join(src, f"{table}.parquet"))
+    second = refresh_funnel(spark, src, state)
+    want = marketing_funnel(spark, src).select(*second.columns)
+    assert _rows(second, second.columns) == _rows(want, second.columns)
+    assert _rows(second, ["lead_id", "appointment_id", "quote_id", "customer_total"]) != first
