@@ -14,7 +14,8 @@ with the probability of the weighted similarity.
 Equal bands of registers put documents into common buckets.  The members of a
 bucket are compared with one of them, its head, so the work grows with the
 members and not with their pairs.  Members that their heads did not draw in are
-compared with further heads, and with those of finer buckets, of two bands at a time.
+compared with further members of other classes, also in finer buckets, of two
+bands at a time, and with others again, until that links nothing more.
 A short sample of the signatures rules out unlike pairs; what it leaves is checked
 on the texts themselves.  Texts that are word for word the same take part once.
 """
@@ -25,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import IdSet
@@ -33,7 +35,8 @@ from funnelkit.llm.storage import stored
 from funnelkit.llm.words import PUNCTUATION, Words, mix, ngrams, same_text, slices, words_of
 
 BANDS, ROWS = 20, 4
-REGISTERS = BANDS * ROWS
+# The bands take the first registers; all of them rule out unlike pairs.
+REGISTERS = 128
 SHINGLE = 5
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,7 +103,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 times = signatures(*_counted(*shingles(words)), b - a)[filled]
                 bands = np.full((len(filled), BANDS), 0, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for row in range(ROWS):
-                    bands = mix(bands * GOLDEN + times[:, row::ROWS].view(np.uint64))
+                    bands = mix(bands * GOLDEN + times[:, row : BANDS * ROWS : ROWS].view(np.uint64))
                 within = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
                 keys = [
                     np.add.reduceat(mix(words.hashes + GOLDEN * (2 * within + salt).astype(np.uint64)), words.offsets[filled])
@@ -178,36 +181,63 @@ def with_heads(members: DataFrame, samples: DataFrame) -> DataFrame:
     return stored(members.join(stored(heads, "heads"), "bucket"), "shared-buckets")
 
 
-def likely_pairs(shared: DataFrame, samples: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of members and heads, without those whose signatures differ too much.
-
-    A pair goes if fewer registers agree than ``similarity`` lets expect, by four standard errors.
-    """
+def agreeing(one: pa.Array, other: pa.Array, similarity: float) -> np.ndarray:
+    """Which pairs of signatures agree in as many registers as ``similarity`` lets expect, less four standard errors."""
     least = REGISTERS * similarity - 4 * np.sqrt(REGISTERS * similarity * (1 - similarity))
+    first, second = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, REGISTERS) for x in (one, other))
+    return (first == second).sum(axis=1) >= least
+
+
+def likely_pairs(shared: DataFrame, samples: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of members and heads, without those whose signatures differ too much."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, REGISTERS) for i in (2, 3))
-            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= least))
+            yield batch.select(["a", "b"]).filter(pa.array(agreeing(batch.column(2), batch.column(3), similarity)))
 
     pairs = shared.where("id <> head").select("id", "head", "head_sample").distinct().join(samples, "id")
-    return pairs.select(F.col("id").alias("a"), F.col("head").alias("b"), "sample", "head_sample").mapInArrow(compare, "a long, b long")
+    return pairs.select(F.col("id").alias("a"), F.col("head").alias("b"), "sample", "head_sample").mapInArrow(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
 
+def _some(members: Column, heads: int, turn: int) -> Column:
+    """Up to ``heads`` different picks among those rows of a bucket for which ``members`` holds."""
+    pick = F.struct("id", "label", "sample")
+    draws = [F.min_by(F.when(members, pick), F.when(members, F.xxhash64("id", "bucket", F.lit(turn * heads + n)))) for n in range(heads)]
+    return F.array_distinct(F.array_compact(F.array(*draws)))
 
-def further_buckets(shared: DataFrame, labels: DataFrame, heads: int = 8) -> DataFrame:
-    """New buckets for members that are not linked to their bucket's head.
 
-    Each such bucket comes again ``heads`` times, with another head each time,
-    and there is a finer one for every two of them that a member is in.
+def further_pairs(shared: DataFrame, labels: DataFrame, samples: DataFrame, similarity: float, turn: int, heads: int = 4) -> DataFrame:
+    """Likely pairs (a, b) for the members whose bucket's head is in another class.
+
+    They are compared with ``heads`` members of the head's class and as many of
+    the others, and so in each finer bucket, one for every two buckets that a member is in.
+    Pairs within a class are left out.  Every ``turn`` picks others.
     """
-    label = F.coalesce("label", "id").alias("label")
-    placed = stored(shared.join(labels, "id", "left").select("bucket", "head", "id", label), "placed")
-    main = stored(placed.where("id = head").select("bucket", F.col("label").alias("main")), "head-labels")
-    apart = placed.join(main, "bucket").where("label <> main")
-    own = apart.groupBy("id").agg(F.array_sort(F.collect_list("bucket")).alias("own"))
-    again = F.transform("own", lambda x: F.transform(F.sequence(F.lit(1), F.lit(heads)), lambda n: F.xxhash64(x, n)))
-    two = F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda y: F.xxhash64(x, y)))
-    return stored(own.select("id", F.explode(F.flatten(F.concat(again, two))).alias("bucket")), "further-buckets")
+    known = samples.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "sample")
+    placed = stored(shared.select("bucket", "head", "id").join(known, "id"), "placed")
+    main = placed.where("id = head").select("bucket", F.col("label").alias("main"))
+    placed = stored(placed.join(main, "bucket").select("bucket", "id", "label", "sample", (F.col("label") != F.col("main")).alias("apart")), "placed-members")
+    apart = placed.where("apart")
+    own = apart.groupBy("id", "label", "sample").agg(F.array_sort(F.collect_list("bucket")).alias("own"))
+    two = F.flatten(F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda y: F.xxhash64(x, y))))
+    finer = stored(own.select(F.explode(two).alias("bucket"), "id", "label", "sample"), "finer-buckets")
+
+    picks = placed.groupBy("bucket").agg(F.concat(_some(~F.col("apart"), heads, turn), _some(F.col("apart"), heads, turn)).alias("others"), F.max("apart").alias("apart"))
+    picks = picks.where("apart").select("bucket", "others")
+    finer_picks = finer.groupBy("bucket").agg(_some(F.lit(True), heads, turn).alias("others")).where(F.size("others") > 1)
+    members = stored(apart.select("bucket", "id", "label", "sample").union(finer), "members-apart")
+    rows = members.join(stored(picks.union(finer_picks), "further-heads"), "bucket").select("id", "label", "sample", "others")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            member, other = pc.list_parent_indices(batch.column(3)), batch.column(3).flatten()
+            ids, classes, signs = other.flatten()
+            differ = pc.not_equal(batch.column(1).take(member), classes)
+            member, ids, signs = (x.filter(differ) for x in (member, ids, signs))
+            alike = pa.array(agreeing(batch.column(2).take(member), signs, similarity))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(member).filter(alike), ids.filter(alike)], ["a", "b"])
+
+    return rows.mapInArrow(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -226,14 +256,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     # Rows of one document can have different texts.
     samples = same.groupBy("id").agg(F.min("sample").alias("sample"))
     shared = with_heads(stored(same.select("id", F.explode("bands").alias("bucket")), "buckets"), samples)
-    links = similar_pairs(stored(likely_pairs(shared, samples, similarity), "likely-pairs"), known, similarity)
-    links = stored(links, "links-to-heads")
-
-    labels = components(links)
-    shared = with_heads(further_buckets(shared, labels), samples)
-    further = stored(likely_pairs(shared, samples, similarity), "likely-pairs")
-    links = links.union(stored(similar_pairs(further, known, similarity), "more-links"))
-    labels = components(links)
+    compared = stored(likely_pairs(shared, samples, similarity), "likely-pairs")
+    links = stored(similar_pairs(compared, known, similarity), "links-to-heads")
+    labels, turn = components(links), 0
+    while True:
+        further = further_pairs(shared, labels, samples, similarity, turn).join(compared, ["a", "b"], "left_anti")
+        further = stored(further, "further-pairs")
+        found = stored(similar_pairs(further, known, similarity), "further-links")
+        if found.isEmpty():
+            break
+        compared, links, turn = compared.union(further), links.union(found), turn + 1
+        labels = components(links)
 
     copies = rows.join(same.select("text_key", "text_check", "id"), ["text_key", "text_check"]).select("doc_id", "id")
     classes = stored(copies, "copies").join(labels, "id", "left").select("doc_id", F.coalesce("label", "id").alias("class_id"))
