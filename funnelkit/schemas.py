@@ -90,7 +90,10 @@ FOLLOWUP_ACTIVITY = (
 ROSTER = "sheet string, person string, store string, shift string, size string"
 STORES = "store string, size string"
 
+WORKBOOKS = "file_id bigint, report string, file_name string, content binary"
+
 TABLES = {
+    "workbooks": WORKBOOKS,
     "leads": LEADS,
     "appointments": APPOINTMENTS,
     "gross_sales": GROSS_SALES,
