@@ -172,6 +172,15 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def joined_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after further ``links`` (a, b) between classes; only the classes are linked anew."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).select("id", F.col("id").alias("label"))
+    labels = stored(labels.union(ends).groupBy("id").agg(F.min("label").alias("label")), "labels")
+    between = links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+    joined = components(between).toDF("label", "joined")
+    return stored(labels.join(joined, "label", "left").select("id", F.coalesce("joined", "label").alias("label")), "labels")
+
+
 def with_heads(members: DataFrame, samples: DataFrame) -> DataFrame:
     """``members`` (id, bucket) of the buckets with several, each with the bucket's head and that one's sample."""
     # A head differs from bucket to bucket, so that a large group is linked in several ways.
@@ -265,8 +274,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
         found = stored(similar_pairs(further, known, similarity), "further-links")
         if found.isEmpty():
             break
-        compared, links, turn = compared.union(further), links.union(found), turn + 1
-        labels = components(links)
+        compared, turn = compared.union(further), turn + 1
+        labels = joined_classes(labels, found)
 
     copies = rows.join(same.select("text_key", "text_check", "id"), ["text_key", "text_check"]).select("doc_id", "id")
     classes = stored(copies, "copies").join(labels, "id", "left").select("doc_id", F.coalesce("label", "id").alias("class_id"))
