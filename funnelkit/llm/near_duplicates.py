@@ -13,9 +13,9 @@ with the probability of the weighted similarity.
 
 Equal bands of registers put documents into common buckets.  The members of a
 bucket are compared with one of them, its head, so the work grows with the
-members and not with their pairs.  Members that their heads did not draw in are
-compared with further members of other classes, also in finer buckets, of two
-bands at a time, and with others again, until that links nothing more.
+members and not with their pairs.  The members that their heads did not draw in
+are then compared with all members of their buckets that are in other classes,
+those with the most equal registers first, until no likely pair is left.
 A short sample of the signatures rules out unlike pairs; what it leaves is checked
 on the texts themselves.  Texts that are word for word the same take part once.
 """
@@ -38,6 +38,9 @@ BANDS, ROWS = 20, 4
 # The bands take the first registers; all of them rule out unlike pairs.
 REGISTERS = 128
 SHINGLE = 5
+# Members of a large bucket are compared in blocks of about this many.
+BLOCK = 512
+PAIRS = 1 << 16
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -190,11 +193,14 @@ def with_heads(members: DataFrame, samples: DataFrame) -> DataFrame:
     return stored(members.join(stored(heads, "heads"), "bucket"), "shared-buckets")
 
 
-def agreeing(one: pa.Array, other: pa.Array, similarity: float) -> np.ndarray:
-    """Which pairs of signatures agree in as many registers as ``similarity`` lets expect, less four standard errors."""
-    least = REGISTERS * similarity - 4 * np.sqrt(REGISTERS * similarity * (1 - similarity))
-    first, second = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, REGISTERS) for x in (one, other))
-    return (first == second).sum(axis=1) >= least
+def least_agreement(similarity: float) -> float:
+    """As many equal registers as ``similarity`` lets expect, less four standard errors."""
+    return REGISTERS * similarity - 4 * np.sqrt(REGISTERS * similarity * (1 - similarity))
+
+
+def registers(samples: pa.Array) -> np.ndarray:
+    """A row of register bytes per signature."""
+    return np.frombuffer(b"".join(samples.to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
 
 def likely_pairs(shared: DataFrame, samples: DataFrame, similarity: float) -> DataFrame:
@@ -202,51 +208,73 @@ def likely_pairs(shared: DataFrame, samples: DataFrame, similarity: float) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(agreeing(batch.column(2), batch.column(3), similarity)))
+            equal = (registers(batch.column(2)) == registers(batch.column(3))).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(equal >= least_agreement(similarity)))
 
     pairs = shared.where("id <> head").select("id", "head", "head_sample").distinct().join(samples, "id")
     return pairs.select(F.col("id").alias("a"), F.col("head").alias("b"), "sample", "head_sample").mapInArrow(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _some(members: Column, heads: int, turn: int) -> Column:
-    """Up to ``heads`` different picks among those rows of a bucket for which ``members`` holds."""
-    pick = F.struct("id", "label", "sample")
-    draws = [F.min_by(F.when(members, pick), F.when(members, F.xxhash64("id", "bucket", F.lit(turn * heads + n)))) for n in range(heads)]
-    return F.array_distinct(F.array_compact(F.array(*draws)))
-
-
-def further_pairs(shared: DataFrame, labels: DataFrame, samples: DataFrame, similarity: float, turn: int, heads: int = 4) -> DataFrame:
-    """Likely pairs (a, b) for the members whose bucket's head is in another class.
+def _blocks(shared: DataFrame, labels: DataFrame, samples: DataFrame) -> DataFrame:
+    """``apart`` and ``others``: members whose bucket's head is in another class, and members to compare them with.
 
-    They are compared with ``heads`` members of the head's class and as many of
-    the others, and so in each finer bucket, one for every two buckets that a member is in.
-    Pairs within a class are left out.  Every ``turn`` picks others.
+    Over all rows, each member that is apart meets every member of its bucket but the head.
     """
     known = samples.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "sample")
     placed = stored(shared.select("bucket", "head", "id").join(known, "id"), "placed")
     main = placed.where("id = head").select("bucket", F.col("label").alias("main"))
-    placed = stored(placed.join(main, "bucket").select("bucket", "id", "label", "sample", (F.col("label") != F.col("main")).alias("apart")), "placed-members")
-    apart = placed.where("apart")
-    own = apart.groupBy("id", "label", "sample").agg(F.array_sort(F.collect_list("bucket")).alias("own"))
-    two = F.flatten(F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda y: F.xxhash64(x, y))))
-    finer = stored(own.select(F.explode(two).alias("bucket"), "id", "label", "sample"), "finer-buckets")
-
-    picks = placed.groupBy("bucket").agg(F.concat(_some(~F.col("apart"), heads, turn), _some(F.col("apart"), heads, turn)).alias("others"), F.max("apart").alias("apart"))
-    picks = picks.where("apart").select("bucket", "others")
-    finer_picks = finer.groupBy("bucket").agg(_some(F.lit(True), heads, turn).alias("others")).where(F.size("others") > 1)
-    members = stored(apart.select("bucket", "id", "label", "sample").union(finer), "members-apart")
-    rows = members.join(stored(picks.union(finer_picks), "further-heads"), "bucket").select("id", "label", "sample", "others")
+    placed = placed.where("id <> head").join(main, "bucket").select("bucket", "id", "label", "sample", (F.col("label") != F.col("main")).alias("apart"))
+    placed = stored(placed, "placed-members")
+    parts = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.ceil(F.count_if("apart") / BLOCK).alias("apart_parts"), F.count("*").alias("n"))
+    parts = stored(parts.where("apart_parts > 0 and n > 1").drop("n"), "bucket-parts")
+    dealt = stored(placed.join(parts, "bucket"), "dealt-members")
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id", "bucket"), F.col(parts)).alias(parts)
+
+    def each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)).alias(parts)
+
+    member = F.struct("id", "label", "sample").alias("member")
+    apart = dealt.where("apart").select("bucket", each("parts"), own("apart_parts"), member, F.lit(True).alias("asks"))
+    others = dealt.select("bucket", own("parts"), each("apart_parts"), member, F.lit(False).alias("asks"))
+    gathered = (F.collect_list(F.when(side, F.col("member"))) for side in (F.col("asks"), ~F.col("asks")))
+    return apart.union(others).groupBy("bucket", "parts", "apart_parts").agg(*gathered).toDF("bucket", "parts", "apart_parts", "apart", "others").select("apart", "others")
+
+
+def further_pairs(shared: DataFrame, labels: DataFrame, samples: DataFrame, similarity: float, best: int) -> DataFrame:
+    """Likely pairs (a, b) for the members whose bucket's head is in another class.
+
+    They are compared with all members of other classes in their buckets.  A
+    member gets the ``best`` likely ones of each block, those with the most equal
+    registers; ``more`` tells that the block holds others.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            member, other = pc.list_parent_indices(batch.column(3)), batch.column(3).flatten()
-            ids, classes, signs = other.flatten()
-            differ = pc.not_equal(batch.column(1).take(member), classes)
-            member, ids, signs = (x.filter(differ) for x in (member, ids, signs))
-            alike = pa.array(agreeing(batch.column(2).take(member), signs, similarity))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(member).filter(alike), ids.filter(alike)], ["a", "b"])
-
-    return rows.mapInArrow(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            block = pc.list_parent_indices(batch.column(0)).to_numpy()
+            count = pc.list_value_length(batch.column(1)).to_numpy().astype(np.int64)
+            start, count = (np.cumsum(count) - count)[block], count[block]
+            (ids, classes, signs), (other_ids, other_classes, other_signs) = (
+                (x.to_numpy(), y.to_numpy(), registers(z)) for x, y, z in (batch.column(i).flatten().flatten() for i in (0, 1))
+            )
+            for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS)) + 1):
+                size = count[rows]
+                one = np.repeat(rows, size)
+                other = np.arange(len(one)) + np.repeat(start[rows] - np.cumsum(size) + size, size)
+                differ = classes[one] != other_classes[other]
+                one, other = one[differ], other[differ]
+                equal = (signs[one] == other_signs[other]).sum(axis=1, dtype=np.uint8).astype(np.int64)
+                order = np.lexsort((-equal, one))
+                order = order[equal[order] >= least_agreement(similarity)]
+                one, other = one[order], other[order]
+                first, last = (np.searchsorted(one, one, side) for side in ("left", "right"))
+                kept = np.arange(len(one)) - first < best
+                columns = (x[kept] for x in (ids[one], other_ids[other], last - first > best))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "more"])
+
+    pairs = _blocks(shared, labels, samples).mapInArrow(compare, "a long, b long, more boolean")
+    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.bool_or("more").alias("more"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -267,15 +295,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     shared = with_heads(stored(same.select("id", F.explode("bands").alias("bucket")), "buckets"), samples)
     compared = stored(likely_pairs(shared, samples, similarity), "likely-pairs")
     links = stored(similar_pairs(compared, known, similarity), "links-to-heads")
-    labels, turn = components(links), 0
-    while True:
-        further = further_pairs(shared, labels, samples, similarity, turn).join(compared, ["a", "b"], "left_anti")
-        further = stored(further, "further-pairs")
+    labels, best, more = components(links), 4, True
+    while more:
+        likely = stored(further_pairs(shared, labels, samples, similarity, best), "further-pairs")
+        more = not likely.where("more").isEmpty()
+        further = stored(likely.select("a", "b").join(compared, ["a", "b"], "left_anti"), "new-pairs")
         found = stored(similar_pairs(further, known, similarity), "further-links")
-        if found.isEmpty():
-            break
-        compared, turn = compared.union(further), turn + 1
-        labels = joined_classes(labels, found)
+        if not found.isEmpty():
+            labels = joined_classes(labels, found)
+        compared, best = compared.union(further), 16 * best
 
     copies = rows.join(same.select("text_key", "text_check", "id"), ["text_key", "text_check"]).select("doc_id", "id")
     classes = stored(copies, "copies").join(labels, "id", "left").select("doc_id", F.coalesce("label", "id").alias("class_id"))

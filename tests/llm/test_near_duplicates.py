@@ -70,3 +70,18 @@ def test_classes_equal_brute_force(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, c in expected.items() if i == c}
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_all_copies_of_one_original_are_found(spark):
+    # Each copy is 0.81 like the original and about 0.66 like the other copies.
+    rng = random.Random(7)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)]
+    for copy in range(3000):
+        words = original.copy()
+        for place in rng.sample(range(4, 196, 5), 4):
+            words[place] = f"new{copy}x{place}"
+        texts.append(" ".join(words))
+    assert similarity(texts[0], texts[1]) >= 0.8 > similarity(texts[1], texts[2])
+    docs = spark.createDataFrame([*enumerate(texts, 1)], "doc_id long, text string")
+    assert {r.class_id for r in near_duplicate_classes(docs).collect()} == {1}
