@@ -2,8 +2,8 @@
 
 Three patterns give the base findings: assignments to a password-like name,
 access key ids and long hexadecimal strings.  Values in other credential
-contexts (``pwd=``, ``passphrase:``, ``auth:`` ...) are reported when guessing
-them would take many attempts.  The guess cost is that of the cheapest way to
+contexts (``DB_PASS=``, ``passphrase:``, ``Authorization: Bearer`` ...) are
+reported when guessing them would take many attempts.  The guess cost is that of the cheapest way to
 cut the value into common words, dates, repeats, keyboard walks and
 brute-force spans, found by dynamic programming over its positions.
 """
@@ -14,6 +14,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Names after which a credential follows, beside those of ASSIGN.
+# Names after which a credential follows, beside those of ASSIGN.  A prefix can end in "_", "-" or ".", as in DB_PASS.
 CONTEXT = re.compile(
-    r"""(?ai:\b(?:pwd|pass|passphrase|passcode|credentials?|auth|bearer|private_?key|access_?key|client_?key|senha|passwort|kennwort))"""
-    r"""["']?\x20*[:=]\x20*["']?([^\s"',;]{6,})"""
+    r"""(?ai:(?<![^\W_])(?:(?:pwd|pass|passphrase|passcode|credentials?|auth|bearer|(?:private|access|client|secret)[_.-]?key|api[.-]key|senha|passwort|kennwort)"""
+    r"""["']?\x20*[:=]\x20*["']?(?:(?:bearer|basic)[\x20\t]+)?+|authorization["']?\x20*[:=]\x20*["']?(?:bearer|basic)[\x20\t]+))([^\s"',;]{6,})"""
 )
+# Without a header's name before it, "bearer" is also a common word; a token has digits.
+BEARER = re.compile(r"""(?ai:(?<![^\W_])bearer[\x20\t]+)(?=[^\s"',;0-9]*[0-9])([^\s"',;]{6,})""")
 
 # Passwords and parts of passwords that guessing programs try first, most common first.
 COMMON_WORDS = (
@@ -103,11 +106,12 @@ def find_secrets(text: str, min_cost: float = 8.0) -> tuple[list[tuple[int, int,
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    for match in CONTEXT.finditer(text) if marked else ():
+    for match in chain(CONTEXT.finditer(text) if marked else (), BEARER.finditer(text)):
         cost = guess_cost(match[1])
         hardest = max(hardest, cost)
         if cost >= min_cost and match.end() not in covered:
             found.append((match.start(), 3, match.end()))
+            covered.add(match.end())
     return sorted(found), hardest
 
 

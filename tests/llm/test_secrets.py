@@ -31,6 +31,14 @@ def test_costly_values_in_other_contexts():
     assert kinds("pwd: password1") == [] and kinds("pass: qwertyuiop") == []
 
 
+def test_names_with_prefix_and_bearer_values():
+    value = "g7#Kq9!zLw2p"
+    for name in ("DB_PASS=", "MYSQL_PWD=", "aws_secret_access_key = ", "spring.mail.pass: ", "X-Api-Key: ", "Authorization: Bearer ", "auth: Bearer ", "bearer "):
+        assert [text.endswith(value) for kind, text in kinds(f"a {name}{value} b") if kind == 3] == [True], name
+    assert kinds("compass=" + value) == [] and kinds("the bearer instruments: none") == []
+    assert kinds("auth: Bearer abc") == []
+
+
 def test_every_document_gives_a_row(spark):
     rows = [(1, f"api_key={HEX}"), (2, None), (3, ""), (3, ""), (None, KEY), (4, "word " * 200_000 + KEY)]
     found = {(r.doc_id, r.n_access): r for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
