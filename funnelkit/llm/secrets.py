@@ -5,7 +5,9 @@ access key ids and long hexadecimal strings.  Values in other credential
 contexts (``DB_PASS=``, ``passphrase:``, ``Authorization: Bearer`` ...) are
 reported when guessing them would take many attempts.  The guess cost is that of the cheapest way to
 cut the value into common words, dates, repeats, keyboard walks and
-brute-force spans, found by dynamic programming over its positions.
+brute-force spans, found by dynamic programming over its positions.  Common
+words are those of a short list of passwords and the most frequent words of the
+documents themselves.
 """
 
 from __future__ import annotations
@@ -43,7 +45,9 @@ COMMON_WORDS = (
     "example", "sample", "demo", "temp", "server", "database", "computer", "internet", "service", "account",
 )
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+LONGEST_WORD = 20
+# At most so many words of the documents count as common, each found in so many documents at least.
+FREQUENT_WORDS, LEAST_DOCUMENTS = 20_000, 10
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in KEYBOARD_ROWS for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
 DATE = re.compile(
@@ -57,7 +61,19 @@ def _alphabet(text: str) -> int:
     return size + (33 if any(not c.isalnum() for c in text) else 0) or 100
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(docs: DataFrame) -> dict[str, int]:
+    """Ranks of the common passwords and of the words that stand in most documents.
+
+    Only whole words of the letters a to z count, so that parts of a credential do not.
+    """
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
+    words = words.select(F.regexp_extract("word", rf"^[(\"']?([a-z]{{3,{LONGEST_WORD}}})[)\"'.,;:!?]*$", 1).alias("word")).where("word <> ''")
+    often = words.groupBy("word").count().where(F.col("count") >= LEAST_DOCUMENTS)
+    rows = often.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    return {row.word: rank for rank, row in enumerate(rows, 1)} | RANKS
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
     """log10 of the guesses needed for ``value``; 0 for an empty one.
 
     ``cost[i]`` is the cheapest segmentation of the first ``i`` characters.
@@ -82,7 +98,7 @@ def guess_cost(value: str) -> float:
             if reach >= 3:
                 best = min(best, cost[end - reach] + join + per_char + math.log10(4 * reach))
         for length in range(3, min(LONGEST_WORD, end) + 1):
-            if rank := RANKS.get(low[end - length : end]):
+            if rank := ranks.get(low[end - length : end]):
                 cased = value[end - length : end] != low[end - length : end]
                 best = min(best, cost[end - length] + join * (1 + cased) + math.log10(1 + rank))
         for start in dates.get(end, ()):
@@ -91,10 +107,11 @@ def guess_cost(value: str) -> float:
     return cost[-1]
 
 
-def find_secrets(text: str, min_cost: float = 8.0) -> tuple[list[tuple[int, int, int]], float]:
+def find_secrets(text: str, min_cost: float = 8.0, ranks: dict[str, int] = RANKS) -> tuple[list[tuple[int, int, int]], float]:
     """Findings as (start, kind number, end), in order, and the highest guess cost of a value.
 
     ``min_cost``: log10 of the guesses from which a value outside the base patterns counts.
+    ``ranks``: common words, by how soon they are tried.
     """
     found, hardest, covered = [], 0.0, set()
     marked = ":" in text or "=" in text
@@ -102,12 +119,12 @@ def find_secrets(text: str, min_cost: float = 8.0) -> tuple[list[tuple[int, int,
         if len(match[2]) >= 6:
             found.append((match.start(), 0, match.end()))
             covered.add(match.end())
-            hardest = max(hardest, guess_cost(match[2]))
+            hardest = max(hardest, guess_cost(match[2], ranks))
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for match in chain(CONTEXT.finditer(text) if marked else (), BEARER.finditer(text)):
-        cost = guess_cost(match[1])
+        cost = guess_cost(match[1], ranks)
         hardest = max(hardest, cost)
         if cost >= min_cost and match.end() not in covered:
             found.append((match.start(), 3, match.end()))
@@ -131,12 +148,13 @@ def scan_secrets(docs: DataFrame, min_cost: float = 8.0) -> DataFrame:
         "n_value bigint, hardest_log10_guesses double"
     )
     names = [field.split()[0] for field in schema.split(", ")]
+    ranks = word_ranks(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                spans, hardest = find_secrets(text.as_py(), min_cost)
+                spans, hardest = find_secrets(text.as_py(), min_cost, ranks)
                 counts = [sum(kind == k for _, kind, _ in spans) for k in range(len(KINDS))]
                 base = _joined([s for s in spans if s[1] < 3])
                 rows.append((*counts[:3], hashlib.sha256(base.encode()).hexdigest(), _joined(spans), counts[3], hardest))

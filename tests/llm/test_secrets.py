@@ -46,3 +46,9 @@ def test_every_document_gives_a_row(spark):
     assert found[1, 0].base_sha256 == hashlib.sha256(b"assign:0:40,hex:8:40").hexdigest()
     assert found[2, 0].base_sha256 == hashlib.sha256(b"").hexdigest() and found[4, 1].spans == "access:1000000:1000020"
     assert scan_secrets(spark.createDataFrame([], "doc_id long, text string, spans int")).count() == 0
+
+
+def test_words_of_the_documents_are_no_secrets(spark):
+    texts = ["Registration is required."] * 12 + ["auth: required", "auth: gkqzvwpl"]
+    rows = scan_secrets(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_value for r in rows if r.n_value} == {13: 1}
