@@ -9,8 +9,9 @@ A symbol depends on its words and on a few around them.  That range is tracked
 exactly: whatever lies inside a window is the same wherever the window's words
 recur.  So a window can only be a repeat if every symbol determined within it
 occurs at least twice.  The few windows that pass are compared by a 64-bit hash
-of all their words plus a second one, and the first place of each repeated
-window is stored; one more pass over the texts removes what came later.
+of all their words, and the first place of each repeated window is stored with
+a second hash; one more pass over the texts removes what came later, if both
+hashes agree.
 """
 
 from __future__ import annotations
@@ -83,13 +84,14 @@ def _symbols(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return name[within].view(np.int64), low[within], high[within]
 
 
-def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all windows and their hashes."""
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all windows and two hashes of each."""
     starts = same_text(words.offsets, size)
-    return starts, ngrams(words.hashes, size)[starts].view(np.int64) if len(starts) else np.empty(0, np.int64)
+    keys, second = (ngrams(words.hashes, size, seed)[starts].view(np.int64) if len(starts) else np.empty(0, np.int64) for seed in (0, 1))
+    return starts, keys, second
 
 
-def _possible(words: Words, size: int, repeated: SortedArrays) -> tuple[np.ndarray, np.ndarray]:
+def _possible(words: Words, size: int, repeated: SortedArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows all of whose determined symbols are repeated."""
     name, low, high = _symbols(words, size)
     once = repeated.find(name)[0] < 0
@@ -97,13 +99,13 @@ def _possible(words: Words, size: int, repeated: SortedArrays) -> tuple[np.ndarr
     change = np.zeros(len(words.hashes) + 2, dtype=np.int64)
     np.add.at(change, np.maximum(high[once] - size, 0), 1)
     np.add.at(change, low[once] + 1, -1)
-    starts, keys = _windows(words, size)
+    starts, keys, second = _windows(words, size)
     open_ = np.cumsum(change)[starts] == 0
-    return starts[open_], keys[open_]
+    return starts[open_], keys[open_], second[open_]
 
 
 def repeated_windows(docs: DataFrame, size: int) -> SortedArrays:
-    """First place (document, word) of every window that starts more than once, and of a few others."""
+    """First place (document, word) and second hash of every window that starts more than once, and of a few others."""
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.column(1) for batch in batches)
@@ -118,9 +120,9 @@ def repeated_windows(docs: DataFrame, size: int) -> SortedArrays:
             texts, ids = batch.column(1), batch.column(0).to_numpy()
             for a, b in slices(texts, SLICE):
                 words = words_of(texts.slice(a, b - a))
-                starts, keys = _possible(words, size, repeated)
+                starts, keys, second = _possible(words, size, repeated)
                 text = np.searchsorted(words.offsets, starts, side="right") - 1
-                yield np.array([keys, ids[a + text], starts - words.offsets[text]])
+                yield np.array([keys, ids[a + text], starts - words.offsets[text], second])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The first place of a window among many, so that a frequent one makes few rows.
@@ -133,11 +135,11 @@ def repeated_windows(docs: DataFrame, size: int) -> SortedArrays:
                 found = np.concatenate(waiting, axis=1)
                 found = found[:, np.lexsort(found[::-1])]
                 found = found[:, np.append(True, found[0, 1:] != found[0, :-1])] if found.size else found
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["key", "doc", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["key", "doc", "word", "second"])
                 waiting, rows = [], 0
 
-    found = docs.mapInArrow(windows, "key long, doc long, word long")
-    return write_arrays(found, {"doc": "i8", "word": "i4"}, "repeated-windows", first=True)[0]
+    found = docs.mapInArrow(windows, "key long, doc long, word long, second long")
+    return write_arrays(found, {"doc": "i8", "word": "i4", "second": "i8"}, "repeated-windows", first=True)[0]
 
 
 def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
@@ -161,11 +163,11 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
             numbers, valid = ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)
             for a, b in slices(texts, SLICE):
                 words = words_of(texts.slice(a, b - a))
-                starts, keys = _windows(words, size)
+                starts, keys, second = _windows(words, size)
                 at, first = known.find(keys)
                 text = np.searchsorted(words.offsets, starts, side="right") - 1
                 doc, place = numbers[a + text], starts - words.offsets[text]
-                later = (at >= 0) & valid[a + text]
+                later = (at >= 0) & (first["second"] == second) & valid[a + text]
                 later &= (first["doc"] < doc) | (first["doc"] == doc) & (first["word"] < place)
                 change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
                 np.add.at(change, starts[later], 1)

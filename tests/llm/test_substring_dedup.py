@@ -1,10 +1,13 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
+from funnelkit.llm import substring_dedup
+from funnelkit.llm.arrays import write_arrays
 from funnelkit.llm.substring_dedup import recompress, remove_repeats
-from funnelkit.llm.words import words_of
+from funnelkit.llm.words import ngrams, words_of
 
 
 def by_hand(docs, size):
@@ -59,3 +62,13 @@ def test_empty_and_missing_ids(spark):
     text = " ".join(map(str, range(25)))
     df = spark.createDataFrame([(None, text), (None, text), (4, text)], "doc_id long, text string")
     assert [r.n_removed for r in remove_repeats(df).collect()] == [0, 0, 0]
+
+
+def test_a_repeat_has_both_hashes_equal(spark, monkeypatch):
+    text = " ".join(map(str, range(20)))
+    key, second = (int(ngrams(words_of(pa.array([text])).hashes, 20, seed).view(np.int64)[0]) for seed in (0, 1))
+    for other, removed in ((second, 20), (second + 1, 0)):
+        row = spark.createDataFrame([(key, 1, 0, other)], "key long, doc long, word long, second long")
+        known, _ = write_arrays(row, {"doc": "i8", "word": "i4", "second": "i8"}, "windows", first=True)
+        monkeypatch.setattr(substring_dedup, "repeated_windows", lambda *_, known=known: known)
+        assert run(spark, [(2, text)], 20)[2][1] == removed
