@@ -313,16 +313,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest ``doc_id``."""
+    """``docs`` with one document of each class, that with the smallest ``doc_id``.
+
+    Of rows with the same ``doc_id`` and text one is left; rows without ``doc_id`` all stay.
+    """
     classes = near_duplicate_classes(docs, similarity)
     copies = IdSet(classes.where("class_id <> doc_id").select("doc_id"))
+    repeated = IdSet(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("doc_id"))
-            yield batch.filter(pa.array(~copies.holds(ids)))
+    def kept(again: bool) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch.column(batch.schema.get_field_index("doc_id"))
+                yield batch.filter(pa.array(~copies.holds(ids) & (repeated.holds(ids) == again)))
+
+        return docs.mapInArrow(keep, docs.schema)
 
-    return docs.mapInArrow(keep, docs.schema)
+    # Only rows whose id is repeated have to be brought together.
+    return kept(False).union(kept(True).dropDuplicates(["doc_id", "text"])) if len(repeated.arrays) else kept(False)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

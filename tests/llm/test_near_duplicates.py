@@ -61,14 +61,14 @@ def test_classes_equal_brute_force(spark):
         for j in range(i):
             if similarity(texts[i], texts[j]) >= 0.8:
                 parent[max(root(i), root(j))] = min(root(i), root(j))
-    odd = [(900, None), (901, ""), (902, "..."), (903, "a b"), (904, "A, b!"), (905, "a c"), (None, texts[0]), (906, "x " * 9000)]
+    odd = [(900, None), (901, ""), (902, "..."), (903, "a b"), (904, "A, b!"), (905, "a c"), (None, texts[0]), (906, "x " * 9000), (0, texts[0])]
     docs = spark.createDataFrame([(*r, 1) for r in [*enumerate(texts), *odd]], "doc_id long, text string, class_id int")
     found = dict(map(tuple, near_duplicate_classes(docs).collect()))
     expected = {i: root(i) for i in range(len(texts))} | {900: 900, 901: 901, 902: 902, 903: 903, 904: 903, 905: 905, 906: 906, None: None}
     assert found == expected
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, c in expected.items() if i == c}
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i, c in expected.items() if i == c)
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
