@@ -26,9 +26,8 @@ from pyspark.sql.window import Window
 
 from funnelkit.llm.storage import stored
 
-LEAF_ROWS = 256
+LEAF_ROWS = 1024
 SPLIT_POINTS = 16
-NONE = np.iinfo(np.int64).min
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -36,6 +35,7 @@ class Leaf(NamedTuple):
     ids: np.ndarray
     labels: np.ndarray
     matrix: np.ndarray
+    longest: float  # greatest squared length
 
 
 class Node(NamedTuple):
@@ -86,16 +86,15 @@ def ranges(distance: np.ndarray, matrix: np.ndarray, members: list[np.ndarray])
 
 def build_tree(ids: np.ndarray, labels: np.ndarray, matrix: np.ndarray) -> Node | Leaf:
     """The tree of these vectors.  Equal vectors that fill a leaf stay in one."""
-    points = spread_points(matrix[:: max(1, len(matrix) // 1024)], SPLIT_POINTS) if len(ids) > LEAF_ROWS else matrix[:1]
-    if len(points) < 2:
-        return Leaf(ids, labels, matrix)
+    leaf = Leaf(ids, labels, matrix, float((matrix**2).sum(1).max()))
+    wanted = min(SPLIT_POINTS, -(-len(ids) // LEAF_ROWS))
+    points = spread_points(matrix[:: max(1, len(matrix) // 1024)], wanted)
     distance = distances(matrix, points)
     nearest = distance.argmin(1)
-    members = [np.flatnonzero(nearest == j) for j in range(len(points))]
-    kept = [j for j, m in enumerate(members) if len(m)]
+    kept = np.unique(nearest)
     if len(kept) < 2:
-        return Leaf(ids, labels, matrix)
-    members = [members[j] for j in kept]
+        return leaf
+    members = [np.flatnonzero(nearest == j) for j in kept]
     children = [build_tree(ids[m], labels[m], matrix[m]) for m in members]
     return Node(points[kept], *ranges(distance[:, kept], matrix, members), children)
 
@@ -105,51 +104,62 @@ def may_hold(node: Node, child: int, distance: np.ndarray, squares: np.ndarray,
 
     A vector x scores s against a query q when |q - x|^2 = |q|^2 + |x|^2 - 2 s.
     """
-    with np.errstate(invalid="ignore"):
-        outer = squares + node.high[child] - 2 * low
-        inner = np.sqrt(np.maximum(squares + node.low[child] - 2 * high, 0))
+    outer = squares + node.high[child] - 2 * low
+    inner = np.sqrt(np.maximum(squares + node.low[child] - 2 * high, 0))
     slack = 1e-6 * (1 + np.sqrt(squares) + np.sqrt(node.high[child]))
     reach = np.sqrt(np.maximum(outer, 0)) + slack
     least = np.maximum(inner[:, None] - distance, distance - reach[:, None]) - slack[:, None]
-    most = distance + reach[:, None]
-    meets = (least <= node.far[:, child]) & (most >= node.near[:, child])
-    return (low <= high) & (outer >= -slack**2) & meets.all(1)
-
-
-def visit(node: Node | Leaf, who: np.ndarray, queries: Queries, squares: np.ndarray, best: np.ndarray, best_ids: np.ndarray) -> None:
-    """Put the best wanted vectors of a subtree into ``best`` for the queries ``who``."""
-    k = best.shape[1]
-    if isinstance(node, Leaf):
-        scores = (queries.matrix[who] @ node.matrix.T).astype(np.int64)
-        wanted = (queries.labels[who, None] == node.labels) == queries.alike
-        wanted &= (scores >= queries.low[who, None]) & (scores <= queries.high[who, None]) & (queries.ids[who, None] != node.ids)
-        found = wanted.any(1)
-        who, scores = who[found], np.where(wanted, scores, NONE)[found]
-        scores = np.hstack([best[who], scores])
-        ids = np.hstack([best_ids[who], np.where(wanted[found], node.ids, NO_ID)])
-        order = np.lexsort((ids, ~scores), axis=1)[:, :k]
-        best[who], best_ids[who] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
-        return
-    distance = distances(queries.matrix[who], node.points)
-    visits = distance[:, : len(node.children)].argsort(1, kind="stable")
-    for turn in range(len(node.children)):
-        for child in np.unique(visits[:, turn]):
-            rows = np.flatnonzero(visits[:, turn] == child)
-            low = np.maximum(queries.low[who[rows]], best[who[rows], -1]).astype(np.float64)
-            low[low == NONE] = -np.inf
-            high = queries.high[who[rows]].astype(np.float64)
-            high[queries.high[who[rows]] == NO_ID] = np.inf
-            rows = rows[may_hold(node, child, distance[rows], squares[who[rows]], low, high)]
-            if len(rows):
-                visit(node.children[child], who[rows], queries, squares, best, best_ids)
-
-
-def search(tree: Node | Leaf, queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's ``k`` best wanted vectors; unused places hold ``NONE``."""
-    best = np.full((len(queries.ids), k), NONE)
-    best_ids = np.full((len(queries.ids), k), NO_ID)
-    visit(tree, np.arange(len(queries.ids)), queries, (queries.matrix**2).sum(1).astype(np.float64), best, best_ids)
-    return best, best_ids
+    meets = (least <= node.far[:, child]) & (distance + reach[:, None] >= node.near[:, child])
+    return (low <= high) & (outer >= -(slack**2)) & meets.all(1)
+
+
+class Search:
+    """The ``k`` best wanted vectors of each query so far; unused places hold ``NO_ID``."""
+
+    def __init__(self, queries: Queries, k: int) -> None:
+        self.queries, self.k = queries, k
+        self.squares = (queries.matrix**2).sum(1)
+        self.scores = np.full((len(queries.ids), k), -np.inf)
+        self.ids = np.full((len(queries.ids), k), NO_ID)
+
+    def low(self, who: np.ndarray) -> np.ndarray:
+        """The least score that can still enter."""
+        return np.maximum(self.queries.low[who], self.scores[who, -1])
+
+    def visit(self, node: Node | Leaf, who: np.ndarray) -> None:
+        """Search a subtree for the queries ``who``: first the child nearest to each, then the others."""
+        if isinstance(node, Leaf):
+            self.score(node, who)
+            return
+        distance = distances(self.queries.matrix[who], node.points)
+        nearest = distance[:, : len(node.children)].argmin(1)
+        for first in (True, False):
+            for number, child in enumerate(node.children):
+                rows = np.flatnonzero((nearest == number) == first)
+                some = who[rows]
+                open_ = may_hold(node, number, distance[rows], self.squares[some], self.low(some), self.queries.high[some])
+                if open_.any():
+                    self.visit(child, some[open_])
+
+    def score(self, leaf: Leaf, who: np.ndarray) -> None:
+        queries = self.queries
+        # Integers and their sums are exact as floats of 32 bits up to 2**24, and of 64 bits up to 2**53.
+        kind = np.float32 if self.squares[who].max() * leaf.longest < 2.0**48 else np.float64
+        scores = queries.matrix[who].astype(kind) @ leaf.matrix.astype(kind).T
+        rows, columns = np.nonzero((scores >= self.low(who)[:, None]) & (scores <= queries.high[who, None]))
+        asking = who[rows]
+        wanted = ((queries.labels[asking] == leaf.labels[columns]) == queries.alike) & (queries.ids[asking] != leaf.ids[columns])
+        asking, found = asking[wanted], scores[rows[wanted], columns[wanted]].astype(np.float64)
+        if not len(asking):
+            return
+        changed = np.unique(asking)
+        asking = np.concatenate([asking, changed.repeat(self.k)])
+        found = np.concatenate([found, self.scores[changed].ravel()])
+        ids = np.concatenate([leaf.ids[columns[wanted]], self.ids[changed].ravel()])
+        order = np.lexsort((ids, -found, asking))
+        starts = np.searchsorted(asking[order], changed)
+        best = order[starts[:, None] + np.arange(self.k)]
+        self.scores[changed], self.ids[changed] = found[best], ids[best]
 
 
 def usable_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -225,12 +235,12 @@ def best_in_window(queries: DataFrame, groups: int, trees: DataFrame, places: in
             for block, tree in zip(batch["queries"], batch["tree"], strict=True):
                 rows = pickle.loads(block)
                 score = rows["positive_score"].to_numpy()
-                window = (np.full(len(rows), NONE), np.full(len(rows), NO_ID)) if alike else (-(-low * score // 100), high * score // 100)
-                wanted = Queries(rows["query_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["terms"]), *window, alike)
-                scores, ids = search(pickle.loads(tree), wanted, k)
-                real = ids.ravel() != NO_ID
+                ends = (np.full(len(rows), -np.inf), np.full(len(rows), np.inf)) if alike else (-(-low * score // 100), high * score // 100)
+                search = Search(Queries(rows["query_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["terms"]), *ends, alike), k)
+                search.visit(pickle.loads(tree), np.arange(len(rows)))
+                real = search.ids.ravel() != NO_ID
                 found = rows[["query_id", "positive_id", "positive_score"]].loc[rows.index.repeat(k)[real]]
-                yield found.assign(vec_id=ids.ravel()[real], score=scores.ravel()[real])
+                yield found.assign(vec_id=search.ids.ravel()[real], score=search.scores.ravel()[real].astype(np.int64))
 
     found = visits.join(trees, ["place", "width"]).mapInPandas(
         find, "query_id long, positive_id long, positive_score long, vec_id long, score long"

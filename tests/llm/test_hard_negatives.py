@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from funnelkit.llm import hard_negatives
 from funnelkit.llm.hard_negatives import build_tree, mine_hard_negatives
 
 SCHEMA = "vec_id long, embedding array<double>, label int, rank string"
@@ -39,15 +40,13 @@ def test_equals_brute_force(spark, shard_rows, length):
 
 def test_tree_rules_out_siblings():
     """Tight clusters far apart: a query's ring meets only its own."""
-    from funnelkit.llm import hard_negatives as module
-
     rng = np.random.default_rng(1)
     matrix = np.round(np.repeat(rng.normal(size=(10, 8)) * 1000, 300, axis=0) + rng.normal(size=(3000, 8)))
     tree = build_tree(np.arange(3000), np.arange(3000) % 2, matrix)
     squares = (matrix[:1] ** 2).sum(1)
     score = squares - 50.0
-    distance = module.distances(matrix[:1], tree.points)
-    open_ = [c for c in range(len(tree.children)) if module.may_hold(tree, c, distance, squares, score, np.array([np.inf]))[0]]
+    distance = hard_negatives.distances(matrix[:1], tree.points)
+    open_ = [c for c in range(len(tree.children)) if hard_negatives.may_hold(tree, c, distance, squares, score, np.array([np.inf]))[0]]
     assert 1 <= len(open_) < len(tree.children)
 
 
