@@ -118,12 +118,9 @@ def leads_latest(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def unparsed_lead_records(raw: DataFrame) -> DataFrame:
-    """Lead records whose created_at does not parse, with the raw text."""
-    return (
-        raw.where(parse_wall_clock("created_at").isNull())
-        .select("lead_id", "seq", "loaded_at", F.col("created_at").alias("raw_created_at"))
-        .dropDuplicates(["seq"])
-    )
+    """Lead records whose created_at does not parse, with the raw text; copies stay."""
+    unparsed = raw.where(parse_wall_clock("created_at").isNull())
+    return unparsed.select("lead_id", "seq", "loaded_at", F.col("created_at").alias("raw_created_at"))
 
 
 # ---------------------------------------------------------- appointments

@@ -706,7 +706,9 @@ day_rows AS (
     SELECT r.shift AS section, p.consultant, r.store, p.new_followups, p.comments,
            CAST(coalesce(v.net_value, 0) AS DECIMAL(18, 2)) AS net_value, coalesce(v.orders, 0) AS orders
     FROM per_consultant p
-    JOIN roster_clean r ON r.sheet = '{rules.CONSULTANT_SHEET}' AND r.person = p.consultant
+    JOIN (
+        SELECT person, shift, min(store) AS store FROM roster_clean WHERE sheet = '{rules.CONSULTANT_SHEET}' GROUP BY person, shift
+    ) r ON r.person = p.consultant
     LEFT JOIN revenue v ON v.consultant = p.consultant
 ),
 both_sections AS (

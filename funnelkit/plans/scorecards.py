@@ -147,7 +147,8 @@ def followup_scorecard(
         .groupBy(normalize_name("consultant").alias("consultant"))
         .agg(F.sum("net_value").cast(MONEY).alias("net_value"), F.count_distinct("quote_id").alias("orders"))
     )
-    consultants = roster_sheet(roster, rules.CONSULTANT_SHEET)
+    # The roster may list a consultant several times on a shift: once counts, under the first store.
+    consultants = roster_sheet(roster, rules.CONSULTANT_SHEET).groupBy("name", "shift").agg(F.min("store").alias("store"))
     rows = (
         per_consultant.join(consultants, per_consultant["consultant"] == consultants["name"])
         .join(revenue, "consultant", "left")

@@ -39,13 +39,3 @@ def land_stream(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def read_log(spark: SparkSession, log_dir: str, part: str, schema: str) -> DataFrame:
-    """All landed batches of one output (empty when nothing landed yet)."""
-    from funnelkit.sources import fs
-
-    path = os.path.join(log_dir, part)
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.operators.numbering import number_rows
+from funnelkit.upkeep.versions import VersionedTable
 
 
 def lookup_by_key(table: DataFrame, keys: DataFrame, key: str = "lead_id") -> DataFrame:
@@ -16,12 +17,12 @@ def lookup_by_key(table: DataFrame, keys: DataFrame, key: str = "lead_id") -> Da
     return table.join(keys.select(key).distinct(), key, "left_semi")
 
 
-def insert_rows(
+def new_rows(
     stored: DataFrame, batch: DataFrame, now: dt.datetime, order: str = "seq", id_col: str = "id",
     defaults: dict | None = None,
 ) -> DataFrame:
-    """Append batch rows with ids max(stored id) + 1, + 2, ... in ``order``,
-    ``created_at`` = now and column defaults."""
+    """The batch as rows of ``stored``, with ids max(stored id) + 1, + 2, ... in
+    ``order``, ``created_at`` = now and column defaults."""
     defaults = {"appointment_count": F.lit(0).cast("int")} if defaults is None else defaults
     top = stored.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     new = number_rows(batch, [order], start=top + F.lit(1), name=id_col)
@@ -30,8 +31,20 @@ def insert_rows(
     )
     for col, value in defaults.items():
         new = new.withColumn(col, value)
-    cols = stored.columns
-    return stored.unionByName(new.select(*cols))
+    return new.select(*stored.columns)
+
+
+def insert_rows(stored: DataFrame, batch: DataFrame, now: dt.datetime, order: str = "seq", id_col: str = "id", defaults: dict | None = None) -> DataFrame:
+    """The stored rows followed by the batch as ``new_rows``."""
+    return stored.unionByName(new_rows(stored, batch, now, order, id_col, defaults))
+
+
+def insert_into(table: VersionedTable, batch: DataFrame, now: dt.datetime, name: str | None = None) -> int:
+    """Add the batch with new ids to a stored table, as its next version.
+
+    Stored rows are neither read nor rewritten, but for their largest id.
+    """
+    return table.append(new_rows(table.read(), batch, now, id_col=table.key), name=name)
 
 
 def patch_rows(
@@ -98,25 +111,24 @@ SHIFT_VALUES = ("Manhã", "Tarde")
 SIZE_VALUES = ("P", "M", "G")
 
 
-def append_dimension(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(target plus accepted batch rows, rejected batch rows).
+def split_dimension(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) rows of a staff batch.
 
     A row is accepted when its shift is exactly Manhã or Tarde and its size
     exactly P, M or G; there is no duplicate check.
     """
     ok = F.coalesce(F.col("shift").isin(*SHIFT_VALUES) & F.col("size").isin(*SIZE_VALUES), F.lit(False))
-    accepted = batch.where(ok).select(*target.columns)
-    rejected = batch.where(~ok)
-    return target.unionByName(accepted), rejected
+    return batch.where(ok), batch.where(~ok)
 
 
-def write_dimension_append(target: DataFrame, batch: DataFrame, base: str, version: str) -> str:
-    """Write target plus accepted batch rows as ``<base>/version=<version>/rows``
-    and the rejected batch rows beside them; the version read is never touched."""
-    import os
+def append_dimension(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(target plus accepted batch rows, rejected batch rows)."""
+    accepted, rejected = split_dimension(batch)
+    return target.unionByName(accepted.select(*target.columns)), rejected
+
 
-    appended, rejected = append_dimension(target, batch)
-    folder = os.path.join(base, f"version={version}")
-    appended.write.mode("overwrite").parquet(os.path.join(folder, "rows"))
-    rejected.write.mode("overwrite").parquet(os.path.join(folder, "rejected"))
-    return folder
+def append_to(table: VersionedTable, batch: DataFrame, name: str | None = None) -> int:
+    """Add the accepted rows of a staff batch to a stored table, as its next
+    version; the rejected ones are its report ``rejected``."""
+    accepted, rejected = split_dimension(batch)
+    return table.append(accepted, rejected, name)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from funnelkit.plans import funnel, history, leads_dashboard
 from funnelkit.plans.data import CrmData
 from funnelkit.sources.tables import read_table
-from funnelkit.upkeep import upsert, validation
+from funnelkit.upkeep import validation
+from funnelkit.upkeep.versions import VersionedTable
 
 
 @pytest.fixture(scope="module")
@@ -54,14 +55,15 @@ def test_preview_sample_ignores_partitioning(stored_funnel):
     assert sorted(a) == sorted(b) and len(set(a)) == 5
 
 
-def test_write_upsert_rerun_replaces_its_version(spark, stored_funnel, scratch):
+def test_upsert_rerun_keeps_its_version(spark, stored_funnel, scratch):
     target = stored_funnel.where(F.col("lead_id") % 2 == 0)
     base = os.path.join(scratch, "funnel")
-    upsert.write_upsert(target, stored_funnel, base, "7")
-    folder = upsert.write_upsert(target, stored_funnel, base, "7")
-    rows = spark.read.parquet(os.path.join(folder, "rows"))
+    table = VersionedTable(spark, base, "lead_id")
+    table.upsert(target, order=None)
+    assert table.upsert(stored_funnel, order=None, name="7") == table.upsert(stored_funnel, order=None, name="7") == 2
+    rows = table.read()
     assert rows.count() == stored_funnel.count() == rows.select("lead_id").distinct().count()
-    stats = spark.read.parquet(os.path.join(folder, "stats")).first()
+    stats = table.report("stats").first()
     assert stats["updated"] == target.count()
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import tables
 from funnelkit.sources.stored import read_stored_table, scan_active_days
-from funnelkit.upkeep.crud import write_dimension_append
+from funnelkit.upkeep.crud import append_to
+from funnelkit.upkeep.versions import VersionedTable
 
 
 def test_rename_and_conform(spark):
@@ -55,12 +56,14 @@ def test_stored_table_and_active_days(spark, scratch):
     assert scan_active_days(spark, sheet).first()["active_days"] == 10
 
 
-def test_write_dimension_append(spark, scratch):
+def test_append_to_stored_roster(spark, scratch):
     roster = spark.createDataFrame([("s", "A", "X", "Manhã", "P")], "sheet string, person string, store string, shift string, size string")
     batch = spark.createDataFrame([("s", "B", "X", "Noite", "P")], "sheet string, person string, store string, shift string, size string")
-    folder = write_dimension_append(roster, batch, os.path.join(scratch, "roster"), "2")
-    assert spark.read.parquet(os.path.join(folder, "rows")).count() == 1
-    assert spark.read.parquet(os.path.join(folder, "rejected")).count() == 1
+    table = VersionedTable(spark, os.path.join(scratch, "roster"), None)
+    table.append(roster)
+    append_to(table, batch)
+    assert table.read().count() == 1
+    assert table.report("rejected").count() == 1
 
 
 def test_funnel_store_exclusion_keeps_null_store(spark, sf_small):
