@@ -788,3 +788,28 @@ LEAD_RECORD_VALIDATION = f"""SELECT seq, any_value(lead_id) AS lead_id, count(*)
            CASE WHEN {_parse('any_value(created_at)')} IS NULL THEN 'bad_created_at' END
        ], lambda r: r IS NOT NULL)) AS reasons
 FROM leads GROUP BY seq"""
+
+_TOO_LONG = ",\n           ".join(
+    f"CASE WHEN length({column}) > {most} THEN 'too_long:{name}' END"
+    for most, names in ((50, "store appointment_store sale_store"), (20, "clean_phone"),
+                        (100, "email source category appointment_procedure appointment_status utm_source utm_medium utm_term utm_content utm_campaign"))
+    for name in names.split()
+    for column in (f"l.{name}" if name.startswith("utm_") else f"f.{name}",)
+)
+FUNNEL_RECORD_VALIDATION = f"""WITH {_FUNNEL_CTES},
+phones AS (SELECT quote_id, max(len(list_filter(phones, lambda p: length(p) > 20))) AS long_phones FROM sales_flat GROUP BY quote_id),
+checked AS (
+    SELECT f.lead_id, list_sort(list_filter([
+           CASE WHEN f.email IS NOT NULL AND NOT regexp_full_match(f.email, '[^@\\s]+@[^@\\s.][^@\\s]*\\.[^@\\s]*[^@\\s.]') THEN 'bad_email' END,
+           CASE WHEN p.long_phones > 0 THEN 'too_long:phones' END,
+           {_TOO_LONG}
+    ], lambda r: r IS NOT NULL)) AS reasons
+    FROM funnel f LEFT JOIN leads_latest l ON l.lead_id = f.lead_id LEFT JOIN phones p ON p.quote_id = f.quote_id
+)
+SELECT lead_id, reasons, len(reasons) = 0 AS valid FROM checked"""
+
+LEAD_PURCHASES_SINCE = f"""WITH {_FUNNEL_CTES}
+SELECT l.lead_id, l.entered_at, max(s.quote_id) IS NOT NULL AS bought
+FROM leads_latest l JOIN lead_keys k USING (lead_id)
+LEFT JOIN sale_phone s ON k.cp <> '' AND s.p = k.cp AND s.signed_at >= l.entered_at
+WHERE l.entered_at >= TIMESTAMP '2024-10-01 00:00:00' GROUP BY l.lead_id, l.entered_at"""

@@ -7,6 +7,7 @@ distinct lead count is a plain row count there: no extra distinct shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ PAID_SOURCE_COLUMNS = (
     ("Facebook Postlink", "facebook_postlink"),
     ("Google Pesquisa", "google_pesquisa"),
 )
+ORGANIC_SOURCE_COLUMNS = (
+    ("Instagram", "instagram"),
+    ("Facebook", "facebook"),
+    ("CRM Bônus", "crm_bonus"),
+    ("Acesso Direto ao Site", "acesso_direto_ao_site"),
+)
+DASHBOARD_COLUMNS = ("lead_id", "store", "source", "status", "entered_at", "utm_content", "message")
 
 
 def leads_by_dimension(leads: DataFrame) -> DataFrame:
@@ -67,9 +75,9 @@ def ads_leads_by_month(leads: DataFrame) -> DataFrame:
     )
 
 
-def paid_sources_by_store(leads: DataFrame) -> DataFrame:
-    """Store x paid source distinct leads; empty cells stay null."""
-    values = [s for s, _ in PAID_SOURCE_COLUMNS]
+def sources_by_store(leads: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Store x source distinct leads, for (source, column name) pairs; empty cells stay null."""
+    values = [s for s, _ in columns]
     wide = (
         leads.where(F.col("source").isin(*values) & F.col("store").isNotNull())
         .groupBy("store")
@@ -78,10 +86,21 @@ def paid_sources_by_store(leads: DataFrame) -> DataFrame:
     )
     return wide.select(
         "store",
-        *[F.when(F.col(f"`{s}`") > 0, F.col(f"`{s}`")).cast("bigint").alias(c) for s, c in PAID_SOURCE_COLUMNS],
+        *[F.when(F.col(f"`{s}`") > 0, F.col(f"`{s}`")).cast("bigint").alias(c) for s, c in columns],
     )
 
 
+def paid_sources_by_store(leads: DataFrame) -> DataFrame:
+    """Store x paid source distinct leads; empty cells stay null."""
+    return sources_by_store(leads, PAID_SOURCE_COLUMNS)
+
+
+def leads_by_day_store(leads: DataFrame) -> DataFrame:
+    """Leads per entry day and store, observed pairs only."""
+    dated = leads.where(F.col("entered_at").isNotNull() & F.col("store").isNotNull())
+    return dated.groupBy(F.to_date("entered_at").alias("day"), "store").agg(F.count(F.lit(1)).alias("leads"))
+
+
 def daily_category_grid(leads_with_category: DataFrame) -> DataFrame:
     """Leads for every observed entry day x observed category, zeros included."""
     counts = (
@@ -156,16 +175,29 @@ def _stack(section: str, df: DataFrame, key_cols, metrics) -> DataFrame:
     ).select("section", "key", "m.metric", "m.value")
 
 
-def leads_dashboard_tables(leads: DataFrame) -> DataFrame:
+def leads_dashboard_tables(leads: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """All lead dashboard tables over one shared, materialised input, stacked
-    as (section, key, metric, value)."""
-    shared = materialize(with_category(leads))
+    as (section, key, metric, value).
+
+    With ``start`` or ``end`` only leads that entered from then, or up to and
+    including then, count; those without an entry time are left out.
+    """
+    day = F.to_date("entered_at")
+    if start:
+        leads = leads.where(day >= F.lit(start))
+    if end:
+        leads = leads.where(day <= F.lit(end))
+    narrow = [c for c in DASHBOARD_COLUMNS if c not in ("utm_content", "message")]
+    shared = materialize(with_category(leads).select(*narrow, "category"))
     parts = [
+        _stack("header", header_counts(shared, "leads", "store", day), ["report"], ["rows", "stores", "days", "rows_per_day"]),
         _stack("leads_by_dimension", leads_by_dimension(shared), ["dimension", "value"], ["leads"]),
         _stack("conversion_paid", lead_conversion_by_store_source(shared, "paid"), ["store", "source"], ["leads", "converted_pct"]),
         _stack("conversion_organic", lead_conversion_by_store_source(shared, "organic"), ["store", "source"], ["leads", "converted_pct"]),
         _stack("ads_by_month", ads_leads_by_month(shared), ["month"], ["google", "facebook", "ads_total"]),
         _stack("paid_sources_by_store", paid_sources_by_store(shared), ["store"], [c for _, c in PAID_SOURCE_COLUMNS]),
+        _stack("organic_sources_by_store", sources_by_store(shared, ORGANIC_SOURCE_COLUMNS), ["store"], [c for _, c in ORGANIC_SOURCE_COLUMNS]),
+        _stack("leads_by_day_store", leads_by_day_store(shared), ["day", "store"], ["leads"]),
         _stack("daily_category_grid", daily_category_grid(shared), ["day", "category"], ["leads"]),
     ]
     out = parts[0]
@@ -235,7 +267,7 @@ def leads_day_store_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return leads_day_store_pivot(CrmData(spark, tables_dir).leads_latest(["lead_id", "entered_at", "store"]))
 
 
-def leads_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All lead dashboard tables over one shared input, stacked."""
-    return leads_dashboard_tables(CrmData(spark, tables_dir).leads_latest())
+def leads_dashboard(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """All lead dashboard tables for a period (by default all days) over one shared input, stacked."""
+    return leads_dashboard_tables(CrmData(spark, tables_dir).leads_latest(DASHBOARD_COLUMNS), start, end)
 
