@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -68,6 +69,23 @@ def trim_spaces(col: Column | str) -> Column:
     return F.regexp_replace(c, "(?U)^\\s+|\\s+$", "")
 
 
+def _first_keyword(text: Column, labels: Sequence[tuple[str, Column]]) -> Column:
+    """The label of the first keyword, in the given order, found in the text; null without one.
+
+    The text is made lower-case once, as the only element of an array: written
+    out in every branch, Spark would repeat that for each keyword.
+    """
+
+    def found(lowered: Column) -> Column:
+        (keyword, label), *rest = labels
+        expr = F.when(F.contains(lowered, F.lit(keyword.lower())), label)
+        for keyword, label in rest:
+            expr = expr.when(F.contains(lowered, F.lit(keyword.lower())), label)
+        return expr
+
+    return F.get(F.transform(F.array(F.lower(text)), found), F.lit(0))
+
+
 def keyword_category(col: Column | str, keywords=rules.CATEGORY_KEYWORDS) -> Column:
     """The category of the first keyword, in rule order, found in the text.
 
@@ -75,29 +93,20 @@ def keyword_category(col: Column | str, keywords=rules.CATEGORY_KEYWORDS) -> Col
     'Indefinido'.
     """
     c = F.col(col) if isinstance(col, str) else col
-    lowered = F.lower(c)
-    expr = None
-    for keyword, category in keywords:
-        hit = F.instr(lowered, keyword.lower()) > 0
-        expr = F.when(hit, F.lit(category)) if expr is None else expr.when(hit, F.lit(category))
-    return F.coalesce(expr.otherwise(F.lit(rules.UNDEFINED_CATEGORY)), F.lit(rules.UNDEFINED_CATEGORY))
+    return F.coalesce(_first_keyword(c, [(k, F.lit(category)) for k, category in keywords]), F.lit(rules.UNDEFINED_CATEGORY))
 
 
 def categorize_lead(utm_content: Column, message: Column, source: Column) -> Column:
-    """Lead treatment category from ad content, then message, then exact fallbacks."""
-    undefined = F.lit(rules.UNDEFINED_CATEGORY)
-    by_content = keyword_category(utm_content)
-    by_message = keyword_category(message)
-    category = F.when(by_content != undefined, by_content).otherwise(by_message)
-    fields = {"source": source, "message": message}
-    fallback = None
-    for field, value, label in rules.CATEGORY_FALLBACKS:
-        hit = fields[field].eqNullSafe(F.lit(value))
-        fallback = F.when(hit, F.lit(label)) if fallback is None else fallback.when(hit, F.lit(label))
-    category = F.when(category == undefined, fallback.otherwise(undefined)).otherwise(category)
+    """Lead treatment category from ad content, then message, then exact fallbacks.
+
+    Each text is searched once, and the message only if the content says nothing.
+    """
     base, marker, override = rules.CATEGORY_OVERRIDE
-    marked = F.coalesce(F.instr(utm_content, marker) > 0, F.lit(False))
-    return F.when((category == F.lit(base)) & marked, F.lit(override)).otherwise(category)
+    marked = F.coalesce(F.contains(utm_content, F.lit(marker)), F.lit(False))
+    labels = [(k, F.when(marked, F.lit(override)).otherwise(F.lit(base)) if c == base else F.lit(c)) for k, c in rules.CATEGORY_KEYWORDS]
+    fields = {"source": source, "message": message}
+    fallbacks = [F.when(fields[field] == F.lit(value), F.lit(label)) for field, value, label in rules.CATEGORY_FALLBACKS]
+    return F.coalesce(_first_keyword(utm_content, labels), _first_keyword(message, labels), *fallbacks, F.lit(rules.UNDEFINED_CATEGORY))
 
 
 def first_item_name(col: Column | str) -> Column:

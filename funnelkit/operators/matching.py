@@ -22,6 +22,8 @@ any key", i.e. the OR join, with two hash shuffles and no nested loop.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,10 +103,6 @@ def customer_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-# A contact key from this many rows on can be frequent; such keys are dealt over SPREAD parts.
-FREQUENT_ROWS = 1000
-SPREAD = 32
-
 SALE_COLUMNS = ("quote_id", "seq", "store", "signed_at", "net_value", "taxvat", "phones")
 
 
@@ -156,27 +154,16 @@ def lead_keys_with_attributes(leads: DataFrame) -> DataFrame:
     return exploded.select(*leads.columns, F.col("_k.kind").alias("kind"), F.col("_k.key").alias("key"))
 
 
-def frequent_keys(keyed: DataFrame, least: int = FREQUENT_ROWS) -> DataFrame:
-    """Contact keys that more than one in a thousand key rows (and ``least`` rows) share.
+def attach(rows: DataFrame, found: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to ``found``, which holds one row for each value of ``keys``.
 
-    There can be a thousand of them at most, however large the table is, so
-    they may be broadcast.
+    The keys are joined as one new column, so Spark deals both sides out anew
+    just before the join.  That lets adaptive execution measure the parts and
+    split those that a hot key fills (a phone that a tenth of all leads share)
+    to the usual size, however large the table is.  Null keys find nothing.
     """
-    counts = keyed.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
-    return counts.where((F.col("n") >= least) & (F.col("n") * 1000 > total)).select("kind", "key", F.lit(True).alias("_often"))
-
-
-def spread_rows(keyed: DataFrame, often: DataFrame) -> DataFrame:
-    """Deal the rows of a frequent key over ``SPREAD`` parts by ``lead_id``."""
-    part = F.when(F.col("_often"), F.pmod(F.xxhash64("lead_id"), F.lit(SPREAD)).cast("int")).otherwise(F.lit(0))
-    return keyed.join(F.broadcast(often), ["kind", "key"], "left").withColumn("_part", part).drop("_often")
-
-
-def repeat_candidates(candidates: DataFrame, often: DataFrame) -> DataFrame:
-    """Give every part of a frequent key its own copy of the key's candidate row."""
-    parts = F.when(F.col("_often"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
-    return candidates.join(F.broadcast(often), ["kind", "key"], "left").withColumn("_part", F.explode(parts)).drop("_often")
+    key = F.concat_ws(" ", *keys) if len(keys) > 1 else F.concat(F.lit("="), F.col(keys[0]))
+    return rows.withColumn("_key", key).join(found.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
 
 
 def with_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = None) -> DataFrame:
@@ -186,14 +173,12 @@ def with_matches(leads: DataFrame, appts: DataFrame, valid: DataFrame | None = N
     the per-lead aggregate, so the leads are shuffled once per stage and never
     joined back to themselves.  Pass only the columns needed downstream.
     """
-    keyed = lead_keys_with_attributes(leads)
-    often = frequent_keys(keyed)
-    on = ["kind", "key", "_part"]
-    joined = spread_rows(keyed, often).join(repeat_candidates(appointment_candidates(appts), often), on, "left")
+    found = appointment_candidates(appts)
     aggs = [F.min("att").alias("att"), F.min("oth").alias("oth")]
     if valid is not None:
-        joined = joined.join(repeat_candidates(sale_candidates(valid), often), on, "left")
+        found = found.join(sale_candidates(valid), ["kind", "key"], "full")
         aggs.append(F.min("sale").alias("sale"))
+    joined = attach(lead_keys_with_attributes(leads), found, ["kind", "key"])
     attrs = [c for c in leads.columns if c != "lead_id"]
     if attrs:
         aggs.append(F.any_value(F.struct(*attrs)).alias("_lead"))
@@ -259,9 +244,7 @@ def match_agenda(leads: DataFrame, appts: DataFrame) -> DataFrame:
 def match_purchases(leads: DataFrame, valid: DataFrame) -> DataFrame:
     """Each lead's first valid sale by exact phone, with the customer's totals."""
     keys = lead_contact_keys(leads).where(F.col("kind") == F.lit(PHONE))
-    often = frequent_keys(keys)
-    candidates = repeat_candidates(sale_candidates(valid), often)
-    best = spread_rows(keys, often).join(candidates, ["kind", "key", "_part"]).groupBy("lead_id").agg(F.min("sale").alias("sale"))
+    best = attach(keys, sale_candidates(valid), ["kind", "key"], "inner").groupBy("lead_id").agg(F.min("sale").alias("sale"))
     return leads.select("lead_id").join(best, "lead_id", "left").select("lead_id", *sale_columns(F.col("sale")))
 
 
@@ -289,9 +272,7 @@ def match_exact_phone(leads: DataFrame, appts: DataFrame) -> DataFrame:
         .groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
         .agg(F.min("m").alias("m"))
     )
-    keys = lead_contact_keys(leads)
-    often = frequent_keys(keys)
-    best = spread_rows(keys, often).join(repeat_candidates(candidates, often), ["kind", "key", "_part"]).groupBy("lead_id").agg(F.min("m").alias("m"))
+    best = attach(lead_contact_keys(leads), candidates, ["kind", "key"], "inner").groupBy("lead_id").agg(F.min("m").alias("m"))
     m = F.col("m")
     return leads.select("lead_id").join(best, "lead_id", "left").select(
         "lead_id",

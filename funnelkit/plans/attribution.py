@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.money import MONEY
 from funnelkit.functions.phones import clean_phone, clean_phone_list
+from funnelkit.operators.matching import attach
 from funnelkit.plans.data import CrmData
 from funnelkit.plans.funnel import funnel_from, with_category
 
@@ -24,7 +25,7 @@ def attribute_sales(sales: DataFrame, leads: DataFrame) -> DataFrame:
     per_phone = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lead"))
     phones = sales.select("quote_id", F.explode(F.array_distinct(clean_phone_list("phones"))).alias("key"))
     # A lead has one phone, so the leads of a sale's phones are different ones.
-    matched = phones.join(per_phone, "key").groupBy("quote_id").agg(F.sum("n").alias("n"), F.min("lead").alias("lead"))
+    matched = attach(phones, per_phone, ["key"], "inner").groupBy("quote_id").agg(F.sum("n").alias("n"), F.min("lead").alias("lead"))
     return sales.select("quote_id", "signed_at", "net_value").join(matched, "quote_id", "left").select(
         "quote_id", "signed_at", "net_value", F.coalesce("n", F.lit(0)).cast("bigint").alias("matching_leads"),
         "lead.lead_id", "lead.entered_at", "lead.source", "lead.category", "lead.lead_store",

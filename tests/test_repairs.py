@@ -57,15 +57,26 @@ def test_two_fetches_in_one_folder_keep_their_records(spark, scratch):
 
 
 def test_a_frequent_phone_is_dealt_over_parts(spark):
-    rows = [(i, "phone", "119" if i < 3000 else str(i)) for i in range(4000)]
-    keyed = spark.createDataFrame(rows, "lead_id long, kind string, key string")
-    often = matching.frequent_keys(keyed)
-    assert [r.key for r in often.collect()] == ["119"]
-    parts = matching.spread_rows(keyed, often).where("key = '119'").groupBy("_part").count().collect()
-    assert len(parts) == matching.SPREAD and max(r["count"] for r in parts) < 3000 / matching.SPREAD * 2
-    candidates = spark.createDataFrame([("phone", "119", 7), ("phone", "3500", 8)], "kind string, key string, hit int")
-    joined = matching.spread_rows(keyed, often).join(matching.repeat_candidates(candidates, often), ["kind", "key", "_part"])
-    assert joined.where("hit = 7").count() == 3000 and joined.count() == 3001
+    """Three quarters of the rows share a phone; no task joins more than twice its even share."""
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1", "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(0, 40_000, 1, 40).selectExpr("id AS lead_id", "'phone' AS kind", "if(id < 30000, '119', string(id)) AS key", "sha2(string(id), 256) AS name")
+        candidates = spark.createDataFrame([("phone", "119", 7), ("phone", "35000", 8)], "kind string, key string, hit int")
+        candidates = candidates.groupBy("kind", "key").agg(F.min("hit").alias("hit"))
+        joined = matching.attach(rows, candidates, ["kind", "key"]).withColumn("task", F.spark_partition_id())
+        counts = joined.groupBy("task").agg(F.count("name").alias("rows"), F.count_if(F.col("hit") == 7).alias("hot"), F.count_if(F.col("hit") == 8).alias("one")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sum(r["rows"] for r in counts) == 40_000 and sum(r["hot"] for r in counts) == 30_000 and sum(r["one"] for r in counts) == 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(r["rows"] for r in counts) <= 2 * 40_000 / partitions and sum(r["hot"] > 0 for r in counts) > partitions
 
 
 def test_a_long_chain_of_contacts_is_one_person(spark):
