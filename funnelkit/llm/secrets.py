@@ -46,6 +46,8 @@ COMMON_WORDS = (
 )
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 LONGEST_WORD = 20
+# A value in a place where a credential can stand, in lower case.
+VALUE = r"""(?:[a-z0-9_][\"']?\x20*[:=]\x20*[\"']?(?:(?:bearer|basic)[\x20\t]+)?|\b(?:bearer|basic)[\x20\t]+)[^\s\"',;]{6,}"""
 # At most so many words of the documents count as common, each found in so many documents at least.
 FREQUENT_WORDS, LEAST_DOCUMENTS = 20_000, 10
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
@@ -64,9 +66,12 @@ def _alphabet(text: str) -> int:
 def word_ranks(docs: DataFrame) -> dict[str, int]:
     """Ranks of the common passwords and of the words that stand in most documents.
 
-    Only whole words of the letters a to z count, so that parts of a credential do not.
+    Only whole words of the letters a to z count, so that parts of a credential
+    do not.  Nor does what follows a name with ``:`` or ``=``, or the word
+    "bearer" or "basic": a secret in many copied files is no common word.
     """
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
+    prose = F.regexp_replace(F.lower("text"), VALUE, " ")
+    words = docs.select(F.explode(F.array_distinct(F.split(prose, r"\s+"))).alias("word"))
     words = words.select(F.regexp_extract("word", rf"^[(\"']?([a-z]{{3,{LONGEST_WORD}}})[)\"'.,;:!?]*$", 1).alias("word")).where("word <> ''")
     often = words.groupBy("word").count().where(F.col("count") >= LEAST_DOCUMENTS)
     rows = often.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()

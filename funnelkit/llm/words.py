@@ -1,7 +1,8 @@
 """Words of many texts as 64-bit hashes, computed on whole Arrow columns.
 
 A word is a run of bytes that are not separators.  Its hash is a polynomial
-over its bytes, read off two prefix sums, so there is no Python step per word.
+over its bytes, read off two prefix sums, so there is no Python step per word
+but for the few that are longer than ``LONG_WORD``.
 Texts are handled in slices of a few hundred kilobytes, which bounds memory;
 a longer text is a slice of its own and is always read to its end.
 """
@@ -9,12 +10,15 @@ a longer text is a slice of its own and is always read to its end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 19
+# Polynomials modulo 2**64 meet for certain long words, whatever their base.  Longer words than this are hashed one by one.
+LONG_WORD = 64
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Everything in ASCII but letters and digits; bytes of other scripts belong to words.
@@ -142,6 +146,9 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool =
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUES[fold_case][data] * powers[0, : len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers[1, starts])
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        piece = data[starts[i] : ends[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(piece.lower() if fold_case else piece, digest_size=8).digest(), "little")
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, sums)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from funnelkit.llm.language_model import discounts, score_texts, train
+from tests.llm.test_words import twins
 
 
 def by_hand(training, text):
@@ -62,3 +63,10 @@ def test_nothing_to_learn_from(spark):
     model = train(spark.createDataFrame([], "text string"))
     rows = score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).collect()
     assert tuple(rows[0]) == (1, 3, 0, 0.0, 0.0)
+
+
+def test_long_words_are_told_apart(spark):
+    known, unknown = twins()
+    model = train(spark.createDataFrame([(known,)] * 3, "text string"))
+    rows = score_texts(spark.createDataFrame([(0, known), (1, unknown)], "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.n_known for r in rows} == {0: 2, 1: 1}

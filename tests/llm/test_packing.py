@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from funnelkit.llm.packing import WordTokenizer, cutting_patterns, pack_documents
+from tests.llm.test_words import twins
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR names no tokenizers")
@@ -68,3 +69,9 @@ def test_every_id_lies_in_one_place(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_long_words_keep_their_own_ids():
+    own, tokenizer = WordTokenizer(PATH), Tokenizer.from_file(PATH)
+    ids, ends = own.encode(pa.array(twins()))
+    assert [list(ids[a:b]) for a, b in zip(ends, ends[1:])] == [direct(tokenizer, t)[:-1] for t in twins()]

@@ -52,3 +52,9 @@ def test_words_of_the_documents_are_no_secrets(spark):
     texts = ["Registration is required."] * 12 + ["auth: required", "auth: gkqzvwpl"]
     rows = scan_secrets(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_value for r in rows if r.n_value} == {13: 1}
+
+
+def test_a_secret_in_many_documents_stays_one(spark):
+    texts = ["pwd: gkqzvwpl"] * 12 + ["Authorization: Bearer gkqzvwpl", "DB_PASS='gkqzvwpl'"] * 6
+    rows = scan_secrets(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [r.n_value for r in rows] == [1] * 24

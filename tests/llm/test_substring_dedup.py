@@ -8,6 +8,7 @@ from funnelkit.llm import substring_dedup
 from funnelkit.llm.arrays import write_arrays
 from funnelkit.llm.substring_dedup import recompress, remove_repeats
 from funnelkit.llm.words import ngrams, words_of
+from tests.llm.test_words import twins
 
 
 def by_hand(docs, size):
@@ -72,3 +73,9 @@ def test_a_repeat_has_both_hashes_equal(spark, monkeypatch):
         known, _ = write_arrays(row, {"doc": "i8", "word": "i4", "second": "i8"}, "windows", first=True)
         monkeypatch.setattr(substring_dedup, "repeated_windows", lambda *_, known=known: known)
         assert run(spark, [(2, text)], 20)[2][1] == removed
+
+
+def test_passages_that_differ_in_a_long_word(spark):
+    passage = [f"w{i}" for i in range(19)]
+    docs = [(i, " ".join([*passage[:9], word, *passage[9:]])) for i, word in enumerate(twins())]
+    assert run(spark, docs, 20) == by_hand(docs, 20) == {i: (20, 0, text) for i, text in docs}

@@ -5,6 +5,12 @@ import pyarrow as pa
 
 from funnelkit.llm.words import ngrams, same_text, slices, words_of
 
+def twins(size=1024):
+    """Two words, the Thue-Morse sequence and its inverse, that have the same polynomial hash modulo 2**64."""
+    bits = [bin(i).count("1") % 2 for i in range(size)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
 TEXTS = ["One two  ONE", "", "one", " \t\n", "é x two", "two\x0btwo\x1cthree", "a" * 3000 + " b"]
 
 
@@ -31,3 +37,9 @@ def test_case_and_windows():
 def test_slices_cover_all_texts():
     texts = pa.array(["abc"] * 10 + ["x" * 100] + [""] * 3)
     assert sum((list(range(a, b)) for a, b in slices(texts, 7)), []) == list(range(14))
+
+
+def test_long_words_that_polynomials_confuse():
+    one, other = twins()
+    words = words_of(pa.array([f"{one} {other} {one.upper()}"]), fold_case=True)
+    assert words.hashes[0] == words.hashes[2] != words.hashes[1]
