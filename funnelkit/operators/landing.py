@@ -217,18 +217,23 @@ def sales_flat(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return latest_flat(raw, "quote_id", sale_exprs(), columns)
 
 
-def valid_sales(sales: DataFrame) -> DataFrame:
-    """Completed sales, not by the back office, not from the excluded store.
+def is_valid_sale() -> Column:
+    """Whether a sale is completed, not by the back office and not from the excluded store.
 
     A null consultant or store is kept (only the listed values are excluded).
     """
-    return sales.where(
-        (F.col("status") == F.lit(rules.SALE_COMPLETED_STATUS))
+    return (
+        F.coalesce(F.col("status") == F.lit(rules.SALE_COMPLETED_STATUS), F.lit(False))
         & ~F.col("consultant").eqNullSafe(F.lit(rules.BACK_OFFICE_SELLER))
         & ~F.col("store").eqNullSafe(F.lit(rules.EXCLUDED_SALE_STORE))
     )
 
 
+def valid_sales(sales: DataFrame) -> DataFrame:
+    """The valid ones of flattened sales."""
+    return sales.where(is_valid_sale())
+
+
 # ------------------------------------------------------ quotes, payments
 
 

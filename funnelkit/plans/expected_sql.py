@@ -813,3 +813,7 @@ SELECT l.lead_id, l.entered_at, max(s.quote_id) IS NOT NULL AS bought
 FROM leads_latest l JOIN lead_keys k USING (lead_id)
 LEFT JOIN sale_phone s ON k.cp <> '' AND s.p = k.cp AND s.signed_at >= l.entered_at
 WHERE l.entered_at >= TIMESTAMP '2024-10-01 00:00:00' GROUP BY l.lead_id, l.entered_at"""
+
+SALES_TOTALS = f"""WITH {SALES_FLAT_CTE}
+SELECT CAST(signed_at AS DATE) AS day, store, consultant, count(*) AS sales, CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value
+FROM valid_sales GROUP BY 1, 2, 3"""
