@@ -62,17 +62,3 @@ def complete_grid(
         *[F.col(f"g.{k}").alias(k) for k in keys],
         *[F.coalesce(F.col(f"c.{m}"), fill).alias(m) for m, fill in measures.items()],
     )
-
-
-def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on keys where null equals null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left")
-
-
-def pivot_counts(long: DataFrame, row_key: str, col_key: str, value: str, col_values: Sequence[str]) -> DataFrame:
-    """Wide table: one column per listed column value, empty cells null."""
-    return long.groupBy(row_key).pivot(col_key, list(col_values)).agg(F.first(value))

@@ -817,3 +817,23 @@ WHERE l.entered_at >= TIMESTAMP '2024-10-01 00:00:00' GROUP BY l.lead_id, l.ente
 SALES_TOTALS = f"""WITH {SALES_FLAT_CTE}
 SELECT CAST(signed_at AS DATE) AS day, store, consultant, count(*) AS sales, CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value
 FROM valid_sales GROUP BY 1, 2, 3"""
+
+
+def _brl(column: str) -> str:
+    return f"'R$ ' || translate(format('{{:,.2f}}', CAST({column} AS DOUBLE)), ',.', '.,')"
+
+
+SELLER_MONTH_REPORT = f"""WITH {SALES_FLAT_CTE},
+month AS (SELECT * FROM valid_sales WHERE CAST(signed_at AS DATE) BETWEEN {_PERIOD} AND consultant IS NOT NULL)
+SELECT consultant, count(*) AS sales, CAST(sum(net_value) AS DECIMAL(18, 2)) AS net_value, {_brl('sum(net_value)')} AS value,
+       format('{{}} ({{:.1f}}%)', count(*), count(*) * 100.0::DOUBLE / (SELECT count(*) FROM month)) AS share,
+       DATE '2024-07-01' AS report_start, DATE '2024-07-31' AS report_end, TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM month GROUP BY consultant"""
+
+FUNNEL_SHEET = f"""WITH {_FUNNEL_CTES}
+SELECT lead_id AS "ID do lead", coalesce(nullif(clean_phone, ''), 'Cliente sem telefone') AS "Telefone", email AS "Email", store AS "Unidade",
+       source AS "Fonte", category AS "Categoria", strftime(entered_at, '%d-%m-%Y') AS "Dia da entrada", appointment_status AS "Status da agenda",
+       strftime(appointment_date, '%d-%m-%Y') AS "Dia do agendamento", CASE WHEN purchased THEN 'Sim' ELSE 'Não' END AS "Comprou",
+       coalesce(strftime(sale_date, '%d-%m-%Y'), 'Não comprou') AS "Dia da compra", coalesce({_brl('first_quote')}, 'Não comprou') AS "Primeiro orçamento",
+       {_brl('customer_total')} AS "Total do cliente"
+FROM funnel"""
