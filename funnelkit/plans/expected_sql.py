@@ -837,3 +837,15 @@ SELECT lead_id AS "ID do lead", coalesce(nullif(clean_phone, ''), 'Cliente sem t
        coalesce(strftime(sale_date, '%d-%m-%Y'), 'Não comprou') AS "Dia da compra", coalesce({_brl('first_quote')}, 'Não comprou') AS "Primeiro orçamento",
        {_brl('customer_total')} AS "Total do cliente"
 FROM funnel"""
+
+RECEIVABLES_AGING = f"""WITH parts AS (
+    SELECT *, coalesce(paid_amount, CASE WHEN is_paid THEN amount ELSE 0 END) AS received,
+           amount - coalesce(paid_amount, CASE WHEN is_paid THEN amount ELSE 0 END) AS open,
+           date_diff('day', CAST(due_at AS DATE), DATE '2024-12-31') AS age
+    FROM ({PAYMENTS_FLAT}) WHERE quote_status IS DISTINCT FROM 'Cancelado'
+)
+SELECT store, method, count(*) AS payments, sum(amount) AS due, sum(received) AS received,
+       coalesce(sum(open) FILTER (WHERE age <= 0), 0) AS not_due, coalesce(sum(open) FILTER (WHERE age BETWEEN 1 AND 30), 0) AS overdue_30,
+       coalesce(sum(open) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS overdue_60, coalesce(sum(open) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS overdue_90,
+       coalesce(sum(open) FILTER (WHERE age > 90), 0) AS overdue_more, coalesce(sum(open) FILTER (WHERE age IS NULL), 0) AS undated
+FROM parts GROUP BY store, method"""
