@@ -14,9 +14,10 @@ with the probability of the weighted similarity.
 Equal bands of registers put documents into common buckets.  The members of a
 bucket are compared with one of them, its head, so the work grows with the
 members and not with their pairs.  The members that their heads did not draw in
-are then compared with all members of their buckets that are in other classes,
-those with the most equal registers first, until no likely pair is left.
-A short sample of the signatures rules out unlike pairs; what it leaves is checked
+then meet all members of their buckets that are in other classes, in blocks of
+bounded size: first by signature, then by their counted shingles.  A block
+returns only the links that join classes, never its pairs.
+A byte of each register rules out unlike pairs; what it leaves is checked
 on the texts themselves.  Texts that are word for word the same take part once.
 """
 
@@ -40,7 +41,9 @@ REGISTERS = 128
 SHINGLE = 5
 # Members of a large bucket are compared in blocks of about this many.
 BLOCK = 512
-PAIRS = 1 << 16
+# Long texts count as several members, one more for so many words.
+LONG = 1000
+PLACE = ("bucket", "part", "apart_part")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,7 +97,8 @@ def signatures(text: np.ndarray, grams: np.ndarray, weight: np.ndarray, texts: i
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, a 128-bit hash of its words, the hashes of its bands and a byte of each register; none without words."""
+    """Per row: doc_id, a 128-bit hash of its words, the hashes of its bands, a byte of each register and its
+    weight in a block; none without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,10 +119,11 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 listed = pa.ListArray.from_arrays(np.arange(len(filled) + 1, dtype=np.int32) * BANDS, pa.array(bands.view(np.int64).ravel()))
                 sample = (mix(times.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
                 sample = pa.array([row.tobytes() for row in sample], pa.binary())
-                columns = [batch.column(0).take(pa.array(a + filled)), *(pa.array(k.view(np.int64)) for k in keys), listed, sample]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "text_check", "bands", "sample"])
+                weight = pa.array(1 + np.diff(words.offsets)[filled] // LONG)
+                columns = [batch.column(0).take(pa.array(a + filled)), *(pa.array(k.view(np.int64)) for k in keys), listed, sample, weight]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "text_check", "bands", "sample", "weight"])
 
-    return docs.mapInArrow(sketch, "doc_id long, text_key long, text_check long, bands array<long>, sample binary")
+    return docs.mapInArrow(sketch, "doc_id long, text_key long, text_check long, bands array<long>, sample binary, weight long")
 
 
 def overlap(first: pa.Array, second: pa.Array) -> np.ndarray:
@@ -189,7 +194,7 @@ def with_heads(members: DataFrame, samples: DataFrame) -> DataFrame:
     # A head differs from bucket to bucket, so that a large group is linked in several ways.
     order = F.struct(F.xxhash64("id", "bucket"), "id")
     heads = members.groupBy("bucket").agg(F.min(order)["id"].alias("head"), F.count("*").alias("n")).where("n > 1")
-    heads = heads.join(samples.toDF("head", "head_sample"), "head").select("bucket", "head", "head_sample")
+    heads = heads.join(samples.select(F.col("id").alias("head"), F.col("sample").alias("head_sample")), "head").select("bucket", "head", "head_sample")
     return stored(members.join(stored(heads, "heads"), "bucket"), "shared-buckets")
 
 
@@ -216,65 +221,138 @@ def likely_pairs(shared: DataFrame, samples: DataFrame, similarity: float) -> Da
 
 
 def _blocks(shared: DataFrame, labels: DataFrame, samples: DataFrame) -> DataFrame:
-    """``apart`` and ``others``: members whose bucket's head is in another class, and members to compare them with.
+    """Members in blocks (``bucket``, ``part``, ``apart_part``) that compare those whose bucket's head is in another class.
 
-    Over all rows, each member that is apart meets every member of its bucket but the head.
+    ``asks`` tells the members that are apart from the others.  Over all blocks,
+    each member that is apart meets every member of its bucket but the head.
     """
-    known = samples.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "sample")
+    known = samples.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "sample", "weight")
     placed = stored(shared.select("bucket", "head", "id").join(known, "id"), "placed")
     main = placed.where("id = head").select("bucket", F.col("label").alias("main"))
-    placed = placed.where("id <> head").join(main, "bucket").select("bucket", "id", "label", "sample", (F.col("label") != F.col("main")).alias("apart"))
-    placed = stored(placed, "placed-members")
-    parts = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.ceil(F.count_if("apart") / BLOCK).alias("apart_parts"), F.count("*").alias("n"))
+    placed = placed.where("id <> head").join(main, "bucket")
+    placed = stored(placed.select("bucket", "id", "label", "sample", "weight", (F.col("label") != F.col("main")).alias("apart")), "placed-members")
+    apart_weight = F.sum(F.when(F.col("apart"), F.col("weight")))
+    parts = placed.groupBy("bucket").agg(*(F.ceil(w / BLOCK) for w in (F.sum("weight"), apart_weight)), F.count("*")).toDF("bucket", "parts", "apart_parts", "n")
     parts = stored(parts.where("apart_parts > 0 and n > 1").drop("n"), "bucket-parts")
     dealt = stored(placed.join(parts, "bucket"), "dealt-members")
 
     def own(parts: str) -> Column:
-        return F.pmod(F.xxhash64("id", "bucket"), F.col(parts)).alias(parts)
+        return F.pmod(F.xxhash64("id", "bucket"), F.col(parts))
 
     def each(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)).alias(parts)
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
 
-    member = F.struct("id", "label", "sample").alias("member")
-    apart = dealt.where("apart").select("bucket", each("parts"), own("apart_parts"), member, F.lit(True).alias("asks"))
-    others = dealt.select("bucket", own("parts"), each("apart_parts"), member, F.lit(False).alias("asks"))
-    gathered = (F.collect_list(F.when(side, F.col("member"))) for side in (F.col("asks"), ~F.col("asks")))
-    return apart.union(others).groupBy("bucket", "parts", "apart_parts").agg(*gathered).toDF("bucket", "parts", "apart_parts", "apart", "others").select("apart", "others")
+    member = ("id", "label", "sample")
+    apart = dealt.where("apart").select("bucket", each("parts").alias("part"), own("apart_parts").alias("apart_part"), F.lit(True).alias("asks"), *member)
+    others = dealt.select("bucket", own("parts").alias("part"), each("apart_parts").alias("apart_part"), F.lit(False).alias("asks"), *member)
+    return apart.union(others)
 
 
-def further_pairs(shared: DataFrame, labels: DataFrame, samples: DataFrame, similarity: float, best: int) -> DataFrame:
-    """Likely pairs (a, b) for the members whose bucket's head is in another class.
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*PLACE).sortWithinPartitions(*PLACE)
 
-    They are compared with all members of other classes in their buckets.  A
-    member gets the ``best`` likely ones of each block, those with the most equal
-    registers; ``more`` tells that the block holds others.
-    """
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one block after the other, from rows in the order of their blocks."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in PLACE])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        if waiting and any(waiting[-1].column(name)[-1] != batch.column(name)[0] for name in PLACE):
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting = []
+        for low, high in zip(cuts, cuts[1:]):
+            waiting.append(batch.slice(low, high - low))
+            if high < batch.num_rows:
+                yield pa.Table.from_batches(waiting).combine_chunks()
+                waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def likely_members(blocks: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``blocks`` whose signature is close to that of a row of another class on the other side."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_blocks(batches):
+            asks, label = block["asks"].to_numpy(), block["label"].to_numpy()
+            signs = registers(block["sample"])
+            one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+            likely = np.zeros(len(asks), dtype=bool)
+            for low in range(0, len(one), 64):
+                some = one[low : low + 64]
+                equal = (signs[some, None] == signs[other]).sum(axis=2)
+                close = (equal >= least_agreement(similarity)) & (label[some, None] != label[other])
+                likely[some] |= close.any(axis=1)
+                likely[other] |= close.any(axis=0)
+            if likely.any():
+                yield from block.filter(pa.array(likely)).drop_columns("sample").to_batches()
+
+    schema = "bucket long, part long, apart_part long, asks boolean, id long, label long"
+    return _by_block(blocks).mapInArrow(compare, schema)
+
+
+def shingle_counts(docs: DataFrame, ids: IdSet) -> DataFrame:
+    """``id``, ``grams`` and ``counts``: the different shingles of the documents in ``ids`` and how often each occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = pc.list_parent_indices(batch.column(0)).to_numpy()
-            count = pc.list_value_length(batch.column(1)).to_numpy().astype(np.int64)
-            start, count = (np.cumsum(count) - count)[block], count[block]
-            (ids, classes, signs), (other_ids, other_classes, other_signs) = (
-                (x.to_numpy(), y.to_numpy(), registers(z)) for x, y, z in (batch.column(i).flatten().flatten() for i in (0, 1))
-            )
-            for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS)) + 1):
-                size = count[rows]
-                one = np.repeat(rows, size)
-                other = np.arange(len(one)) + np.repeat(start[rows] - np.cumsum(size) + size, size)
-                differ = classes[one] != other_classes[other]
-                one, other = one[differ], other[differ]
-                equal = (signs[one] == other_signs[other]).sum(axis=1, dtype=np.uint8).astype(np.int64)
-                order = np.lexsort((-equal, one))
-                order = order[equal[order] >= least_agreement(similarity)]
-                one, other = one[order], other[order]
-                first, last = (np.searchsorted(one, one, side) for side in ("left", "right"))
-                kept = np.arange(len(one)) - first < best
-                columns = (x[kept] for x in (ids[one], other_ids[other], last - first > best))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "more"])
-
-    pairs = _blocks(shared, labels, samples).mapInArrow(compare, "a long, b long, more boolean")
-    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.bool_or("more").alias("more"))
+            batch = batch.filter(pa.array(ids.holds(batch.column(0))))
+            for low, high in slices(batch.column(1)):
+                part = batch.slice(low, high - low)
+                text, grams, n = _counted(*shingles(words_of(part.column(1), PUNCTUATION, fold_case=True)))
+                filled = np.unique(text)
+                ends = pa.array(np.append(np.searchsorted(text, filled), len(text)).astype(np.int32))
+                lists = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in (grams.view(np.int64), n.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(filled)), *lists], ["id", "grams", "counts"])
+
+    return docs.mapInArrow(count, "id long, grams array<long>, counts array<int>")
+
+
+def block_links(asks: np.ndarray, label: np.ndarray, ends: np.ndarray, grams: np.ndarray, counts: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of rows that link all classes with similar members on both sides of a block, without closing circles.
+
+    Row ``i`` has the shingles from ``ends[i]`` to ``ends[i + 1]``.
+    """
+    different, place = np.unique(grams, return_inverse=True)
+    total = np.add.reduceat(counts, ends[:-1])
+    other = np.flatnonzero(~asks)
+    inside = np.repeat(~asks, np.diff(ends))
+    other_place, other_counts = place[inside], counts[inside]
+    starts = np.append(0, np.cumsum(np.diff(ends)[other]))[:-1]
+    label, links = label.copy(), []
+    for one in np.flatnonzero(asks):
+        if (label[other] == label[one]).all():
+            continue
+        own = np.zeros(len(different), dtype=counts.dtype)
+        own[place[ends[one] : ends[one + 1]]] = counts[ends[one] : ends[one + 1]]
+        both = np.add.reduceat(np.minimum(own[other_place], other_counts), starts)
+        for match in other[both / (total[one] + total[other] - both) >= similarity]:
+            if label[match] != label[one]:
+                links.append((one, match))
+                label[label == label[match]] = label[one]
+    return links
+
+
+def further_links(members: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between the classes of ``members``, found on the shingles within each block."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_blocks(batches):
+            grams, counts = (block[name].combine_chunks() for name in ("grams", "counts"))
+            ends = np.append(0, np.cumsum(pc.list_value_length(grams).to_numpy()))
+            ids, asks, label = (block[name].to_numpy() for name in ("id", "asks", "label"))
+            if asks.all() or not asks.any():
+                continue
+            links = block_links(asks, label, ends, grams.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.int64), similarity)
+            if links:
+                pairs = ids[np.array(links)]
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, side]) for side in (0, 1)], ["a", "b"])
+
+    counts = stored(shingle_counts(docs, IdSet(members.select("id").distinct())), "shingle-counts")
+    return _by_block(members.join(counts, "id")).mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -288,22 +366,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = texts.where("doc_id is not null")
     rows = stored(_sketch(known), "sketches")
-    same = rows.groupBy("text_key", "text_check").agg(F.min(F.struct("doc_id", "bands", "sample")).alias("first"))
-    same = stored(same.select("text_key", "text_check", F.col("first.doc_id").alias("id"), "first.bands", "first.sample"), "different-texts")
+    same = rows.groupBy("text_key", "text_check").agg(F.min(F.struct("doc_id", "bands", "sample", "weight")).alias("first"))
+    same = stored(same.select("text_key", "text_check", F.col("first.doc_id").alias("id"), "first.bands", "first.sample", "first.weight"), "different-texts")
     # Rows of one document can have different texts.
-    samples = same.groupBy("id").agg(F.min("sample").alias("sample"))
+    samples = same.groupBy("id").agg(F.min("sample").alias("sample"), F.max("weight").alias("weight"))
     shared = with_heads(stored(same.select("id", F.explode("bands").alias("bucket")), "buckets"), samples)
     compared = stored(likely_pairs(shared, samples, similarity), "likely-pairs")
     links = stored(similar_pairs(compared, known, similarity), "links-to-heads")
-    labels, best, more = components(links), 4, True
-    while more:
-        likely = stored(further_pairs(shared, labels, samples, similarity, best), "further-pairs")
-        more = not likely.where("more").isEmpty()
-        further = stored(likely.select("a", "b").join(compared, ["a", "b"], "left_anti"), "new-pairs")
-        found = stored(similar_pairs(further, known, similarity), "further-links")
-        if not found.isEmpty():
-            labels = joined_classes(labels, found)
-        compared, best = compared.union(further), 16 * best
+    labels = components(links)
+    apart = stored(likely_members(_blocks(shared, labels, samples), similarity), "likely-members")
+    found = stored(further_links(apart, known, similarity), "further-links")
+    if not found.isEmpty():
+        labels = joined_classes(labels, found)
 
     copies = rows.join(same.select("text_key", "text_check", "id"), ["text_key", "text_check"]).select("doc_id", "id")
     classes = stored(copies, "copies").join(labels, "id", "left").select("doc_id", F.coalesce("label", "id").alias("class_id"))

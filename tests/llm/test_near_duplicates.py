@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from funnelkit.llm.near_duplicates import components, drop_near_duplicates, near_duplicate_classes, overlap, signatures
+from funnelkit.llm.near_duplicates import block_links, components, drop_near_duplicates, near_duplicate_classes, overlap, signatures
 
 
 def similarity(a, b):
@@ -44,6 +44,28 @@ def test_components(spark):
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 150), 100)}
 
 
+def test_links_of_a_block_join_the_same_classes_as_all_its_pairs():
+    rng = np.random.default_rng(3)
+    for _ in range(20):
+        base = rng.integers(0, 50, (4, 30))
+        texts = [np.unique(np.where(rng.random(30) < 0.08, rng.integers(50, 90, 30), base[i % 4]), return_counts=True) for i in range(24)]
+        asks, label = rng.random(24) < 0.5, np.arange(24)
+        ends = np.append(0, np.cumsum([len(g) for g, _ in texts]))
+        links = block_links(asks, label, ends, *(np.concatenate(x) for x in zip(*texts)), 0.8)
+
+        def classes(pairs):
+            found = list(range(24))
+            for a, b in pairs:
+                found = [min(found[a], found[b]) if c in (found[a], found[b]) else c for c in found]
+            return found
+
+        counts = [Counter(dict(zip(*(x.tolist() for x in t)))) for t in texts]
+        pairs = [(a, b) for a in range(24) for b in range(24) if asks[a] and not asks[b]]
+        alike = [(a, b) for a, b in pairs if (counts[a] & counts[b]).total() / (counts[a] | counts[b]).total() >= 0.8]
+        assert classes(links) == classes(alike)
+        assert len(links) == 24 - len(set(classes(alike)))
+
+
 def test_classes_equal_brute_force(spark):
     rng = random.Random(5)
     texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(60, 200))) for _ in range(60)]
