@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.storage import stored
 from funnelkit.llm.words import mix
+from funnelkit.llm.workers import kept_for_stage
 from funnelkit.session import state_folder
 
 PART_ROWS = 1_000_000
 
-_maps: dict[tuple[str, str], np.ndarray] = {}
-
-
 def _local(uri: str) -> str | None:
     parts = urlparse(uri)
     return unquote(parts.path) if parts.scheme in ("", "file") else None
@@ -46,17 +44,18 @@ def _create(uri: str):
 
 def _mapped(uri: str, kind: str) -> np.ndarray:
     """The file as an array.  A file in a remote store is copied to an unnamed local one first."""
-    if (uri, kind) not in _maps:
+
+    def open_() -> np.ndarray:
         if path := _local(uri):
-            _maps[uri, kind] = np.memmap(path, dtype=kind, mode="r")
-        else:
-            system, name = pyarrow.fs.FileSystem.from_uri(uri)
-            with system.open_input_stream(name) as source, tempfile.TemporaryFile() as copy:
-                while block := source.read(1 << 24):
-                    copy.write(block)
-                copy.flush()
-                _maps[uri, kind] = np.memmap(copy, dtype=kind, mode="r")
-    return _maps[uri, kind]
+            return np.memmap(path, dtype=kind, mode="r")
+        system, name = pyarrow.fs.FileSystem.from_uri(uri)
+        with system.open_input_stream(name) as source, tempfile.TemporaryFile() as copy:
+            while block := source.read(1 << 24):
+                copy.write(block)
+            copy.flush()
+            return np.memmap(copy, dtype=kind, mode="r")
+
+    return kept_for_stage((uri, kind), open_)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -14,7 +14,6 @@ where they are made, and the rank decides the sequence a piece goes to.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,6 +27,7 @@ from pyspark.sql.window import Window
 
 from funnelkit.llm.storage import stored
 from funnelkit.llm.words import slices, words_of
+from funnelkit.llm.workers import kept_for_stage
 
 SEPARATOR = "<|endoftext|>"
 
@@ -88,12 +88,6 @@ class WordTokenizer:
         return ids, ends[words.offsets]
 
 
-@functools.cache
-def tokenizer_of(path: str) -> WordTokenizer:
-    """One for each worker process, so that a task finds the words its forerunners learned."""
-    return WordTokenizer(path)
-
-
 def _knapsack(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of ``sizes`` (ascending) within ``capacity``, as counts."""
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -167,7 +161,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int, s
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "bin", "rank"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_of(tokenizer_path)
+        # A task finds the words that its forerunners in this process learned.
+        tokenizer = kept_for_stage(tokenizer_path, lambda: WordTokenizer(tokenizer_path))
         part, ranks = TaskContext.get().partitionId(), np.zeros(length // step + 2, dtype=np.int64)
         for batch in batches:
             for a, b in slices(batch.column(1), 1 << 21):
