@@ -28,6 +28,7 @@ from funnelkit.session import state_folder
 
 PART_ROWS = 1_000_000
 
+
 def _local(uri: str) -> str | None:
     parts = urlparse(uri)
     return unquote(parts.path) if parts.scheme in ("", "file") else None

@@ -53,7 +53,9 @@ class WordTokenizer:
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         """Tokenise all words in one call, told apart by the special token between them."""
         plain = [w if SEPARATOR not in w else "" for w in words]
-        ids = np.array(self.tokenizer.encode(SEPARATOR.join(plain), add_special_tokens=False).ids, np.uint32)
+        # This call leaves out the places of tokens in the text, which cost as much as the ids.
+        (found,) = self.tokenizer.encode_batch_fast([SEPARATOR.join(plain)], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
         parts = np.flatnonzero(ids == self.separator)
         sizes = np.diff(np.concatenate([[-1], parts, [len(ids)]])) - 1
         ids = ids[ids != self.separator]
