@@ -8,10 +8,14 @@ highest bound down, scores them from the block's own matrix, and stops once the
 next bound lies below its k-th best score.  Nothing is approximate.
 
 Shards and groups of queries meet as whole blocks of rows, never row by row.
+Each shard needs its own copy of the queries, which Spark leaves out when it
+guesses the size of a join's inputs.  So the join asks to be a merge join: a
+broadcast would gather all copies in the driver.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +25,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_ROWS = 128
+MOST_SHARD_ROWS = 65536
 PACKED = "place int, width int, ids binary, matrix binary"
 
 
+def rows_a_shard(total: int, least: int) -> int:
+    """Rows for one shard: ``least`` up to 64 shards, then larger ones, as every shard takes a copy of the queries."""
+    return max(least, min(total // 64, MOST_SHARD_ROWS))
+
+
+def narrow(matrix: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest integer type that holds them."""
+    largest = max(float(matrix.max(initial=0)), -float(matrix.min(initial=0)))
+    kinds = [kind for kind in (np.int8, np.int16, np.int32) if largest <= np.iinfo(kind).max]
+    return matrix.astype(kinds[0]) if kinds else matrix
+
+
 def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     """One row that holds a group's ids and its matrix of integers."""
     rows = rows.sort_values("vec_id")
     matrix = np.array(rows["terms"].tolist(), dtype=np.int64).reshape(len(rows), -1)
     ids = rows["vec_id"].to_numpy(np.int64)
-    return pd.DataFrame([[rows["place"].iloc[0], matrix.shape[1], ids.tobytes(), matrix.tobytes()]], columns=["place", "width", "ids", "matrix"])
+    return pd.DataFrame([[rows["place"].iloc[0], matrix.shape[1], ids.tobytes(), pickle.dumps(narrow(matrix))]], columns=["place", "width", "ids", "matrix"])
 
 
 def like_blocks(matrix: np.ndarray, rows: int = BLOCK_ROWS) -> list[np.ndarray]:
@@ -106,7 +123,7 @@ def top_k_inner_products(
     )
     terms = terms.groupBy("vec_id").agg(F.min("terms").alias("terms"))
     counts = terms.agg(F.count("*").alias("rows"), F.count_if(F.col("vec_id") % every == 0).alias("queries")).first()
-    shards, groups = max(1, -(-counts["rows"] // shard_rows)), max(1, -(-counts["queries"] // query_rows))
+    shards, groups = max(1, -(-counts["rows"] // rows_a_shard(counts["rows"], shard_rows))), max(1, -(-counts["queries"] // query_rows))
 
     def packed(rows: DataFrame, places: int) -> DataFrame:
         placed = rows.withColumn("place", F.pmod(F.xxhash64("vec_id"), F.lit(places)).cast("int"))
@@ -122,8 +139,8 @@ def top_k_inner_products(
         for batch in batches:
             for pair in batch.itertuples():
                 query_ids, ids = np.frombuffer(pair.query_ids, np.int64), np.frombuffer(pair.ids, np.int64)
-                wanted = np.frombuffer(pair.queries, np.int64).reshape(len(query_ids), pair.width)
-                matrix = np.frombuffer(pair.matrix, np.int64).reshape(len(ids), pair.width)
+                wanted = pickle.loads(pair.queries).astype(np.int64)
+                matrix = pickle.loads(pair.matrix).astype(np.int64)
                 scores, found = search_shard(wanted, query_ids, matrix, ids, k)
                 real = found.ravel() != np.iinfo(np.int64).max
                 real &= scores.ravel() > np.iinfo(np.int64).min + 1
@@ -131,7 +148,7 @@ def top_k_inner_products(
                     {"query_id": np.repeat(query_ids, k)[real], "vec_id": found.ravel()[real], "score": scores.ravel()[real]}
                 )
 
-    near = queries.join(rows, ["place", "width"]).mapInPandas(search, "query_id long, vec_id long, score long")
+    near = queries.join(rows.hint("merge"), ["place", "width"]).mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

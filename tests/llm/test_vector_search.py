@@ -33,3 +33,10 @@ def test_few_or_no_candidates(spark):
     assert top_k_inner_products(spark.createDataFrame([], schema)).count() == 0
     pair = spark.createDataFrame([(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [1.0])], schema)
     assert [tuple(r) for r in top_k_inner_products(pair).collect()] == [(0, 1, 1, 256 * 128 - 128)]
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    rows = spark.range(400).selectExpr("id AS vec_id", "array(cast(id AS double), 1d) AS embedding")
+    found = top_k_inner_products(rows, shard_rows=100, query_rows=4)
+    assert len(found.collect()) == 8 * 5
+    assert "BroadcastHashJoin [place" not in found._jdf.queryExecution().executedPlan().toString()
