@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelkit.llm.storage import stored
+from funnelkit.llm.vector_search import narrow, rows_a_shard
 
 LEAF_ROWS = 1024
 SPLIT_POINTS = 16
@@ -86,7 +87,7 @@ def ranges(distance: np.ndarray, matrix: np.ndarray, members: list[np.ndarray])
 
 def build_tree(ids: np.ndarray, labels: np.ndarray, matrix: np.ndarray) -> Node | Leaf:
     """The tree of these vectors.  Equal vectors that fill a leaf stay in one."""
-    leaf = Leaf(ids, labels, matrix, float((matrix**2).sum(1).max()))
+    leaf = Leaf(ids, labels, narrow(matrix), float((matrix**2).sum(1).max()))
     wanted = min(SPLIT_POINTS, -(-len(ids) // LEAF_ROWS))
     points = spread_points(matrix[:: max(1, len(matrix) // 1024)], wanted)
     distance = distances(matrix, points)
@@ -182,7 +183,10 @@ def plant_trees(rows: DataFrame, shard_rows: int, top_points: int, sample_rows:
     The top split points are chosen among ``sample_rows`` vectors at most.
     """
     total = rows.count()
-    sample = rows.select("terms").orderBy(F.xxhash64("vec_id")).limit(sample_rows).toPandas()["terms"]
+    shard_rows = rows_a_shard(total, shard_rows)
+    # Thinned out first: every task sends its own first ``sample_rows`` rows to the driver.
+    some = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1))) < 4 * sample_rows)
+    sample = some.select("terms").orderBy(F.xxhash64("vec_id")).limit(sample_rows).toPandas()["terms"]
     wanted = min(top_points, -(-total // shard_rows))
     points = {w: spread_points(_matrix(part), wanted) for w, part in sample.groupby(sample.map(len))}
 
@@ -224,7 +228,7 @@ def best_in_window(queries: DataFrame, groups: int, trees: DataFrame, places: in
     """
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"width": [len(rows["terms"].iloc[0])], "queries": [pickle.dumps(rows.drop(columns="group"))]})
+        return pd.DataFrame({"width": [len(rows["terms"].iloc[0])], "queries": [pickle.dumps((rows.drop(columns=["group", "terms"]), narrow(_matrix(rows["terms"]))))]})
 
     group = F.pmod(F.xxhash64("query_id", "positive_id"), F.lit(max(1, groups))).cast("int")
     blocks = queries.withColumn("group", group).groupBy("group", F.size("terms")).applyInPandas(packed, "width int, queries binary")
@@ -233,16 +237,18 @@ def best_in_window(queries: DataFrame, groups: int, trees: DataFrame, places: in
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, tree in zip(batch["queries"], batch["tree"], strict=True):
-                rows = pickle.loads(block)
+                rows, matrix = pickle.loads(block)
                 score = rows["positive_score"].to_numpy()
                 ends = (np.full(len(rows), -np.inf), np.full(len(rows), np.inf)) if alike else (-(-low * score // 100), high * score // 100)
-                search = Search(Queries(rows["query_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["terms"]), *ends, alike), k)
+                search = Search(Queries(rows["query_id"].to_numpy(), rows["label"].to_numpy(), matrix.astype(np.float64), *ends, alike), k)
                 search.visit(pickle.loads(tree), np.arange(len(rows)))
                 real = search.ids.ravel() != NO_ID
                 found = rows[["query_id", "positive_id", "positive_score"]].loc[rows.index.repeat(k)[real]]
                 yield found.assign(vec_id=search.ids.ravel()[real], score=search.scores.ravel()[real].astype(np.int64))
 
-    found = visits.join(trees, ["place", "width"]).mapInPandas(
+    # A merge join: Spark's guess of the inputs' size leaves out the copies of the
+    # queries, and a broadcast would gather them all in the driver.
+    found = visits.join(trees.hint("merge"), ["place", "width"]).mapInPandas(
         find, "query_id long, positive_id long, positive_score long, vec_id long, score long"
     )
     order = Window.partitionBy("query_id", "positive_id").orderBy(F.desc("score"), "vec_id")

@@ -55,3 +55,10 @@ def test_few_rows(spark):
     rows = [(0, [1.0, 0.0], 1, ""), (1, [1.0, 0.0], 1, ""), (1, [1.0, 0.0], 1, ""), (2, [0.5, 0.5], 2, ""), (3, [0.5], 2, ""), (4, [], 2, "")]
     found = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2, 256 * 256, 256 * 128)]
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    rows = spark.range(400).selectExpr("id AS vec_id", "array(cast(id % 7 AS double), 1d) AS embedding", "cast(id % 2 AS int) AS label")
+    found = mine_hard_negatives(rows, shard_rows=100, query_rows=4)
+    assert found.collect()
+    assert "BroadcastHashJoin [place" not in found._jdf.queryExecution().executedPlan().toString()
