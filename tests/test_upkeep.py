@@ -88,3 +88,14 @@ def test_lookup_by_key(spark):
     table = spark.createDataFrame([(1, "a"), (2, "b")], "lead_id long, name string")
     keys = spark.createDataFrame([(1,), (1,), (5,)], "lead_id long")
     assert [tuple(r) for r in crud.lookup_by_key(table, keys).collect()] == [(1, "a")]
+
+
+def test_leads_without_a_sale_spread_over_the_join_with_sales(spark, sf_small, scratch, monkeypatch):
+    from funnelkit.upkeep import validation
+
+    joined, attach = [], validation.attach
+    monkeypatch.setattr(validation, "attach", lambda rows, *rest: joined.append(rows) or attach(rows, *rest))
+    found = validation.funnel_record_validation(spark, sf_small, scratch)
+    keys = joined[0].where("quote_id IS NULL").select("_sale")
+    assert keys.distinct().count() == keys.where("_sale IS NOT NULL").count() > 100
+    assert found.count() == joined[0].count()
