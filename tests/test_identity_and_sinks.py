@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from funnelkit.functions.phones import clean_phone
+from funnelkit.operators import identity as operators_identity
 from funnelkit.operators.identity import contact_components
 from funnelkit.plans import funnel, identity, leads_dashboard
 from funnelkit.plans.data import CrmData
@@ -131,3 +132,19 @@ def test_write_version_never_overwrites(spark, scratch):
     b = write_version(spark.range(5), base)
     assert a != b
     assert spark.read.parquet(a).count() == 3 and spark.read.parquet(b).count() == 5
+
+
+def test_only_groups_linked_by_email_enter_the_rounds(spark, monkeypatch):
+    # Made-up contacts: 1 and 2 share a phone, 3 shares an e-mail with 2, the others stand alone.
+    rows = [(1, "11111111", "a@b.c"), (2, "11111111", "d@e.f"), (3, None, "d@e.f"), (4, "22222222", "g@h.i"), (5, None, None)]
+    seen = []
+
+    def noted(edges):
+        seen.extend(map(tuple, edges.collect()))
+        return smallest_linked(edges)
+
+    smallest_linked = operators_identity.smallest_linked
+    monkeypatch.setattr(operators_identity, "smallest_linked", noted)
+    found = contact_components(spark.createDataFrame(rows, "lead_id long, phone string, email string")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)}
+    assert sorted(seen) == [(1, "d@e.f"), (3, "d@e.f")]
