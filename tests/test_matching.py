@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from funnelkit.plans.funnel import build_funnel, summarize_funnel
+from funnelkit.plans.funnel import build_funnel, funnel_buyers_by, summarize_funnel
 
 P = {i: f"1190000000{i}" for i in range(1, 10)}
 EVAL = "AVALIAÇÃO ESTÉTICA"
@@ -70,3 +70,8 @@ def test_matching_plan_has_no_nested_loop(example):
 def test_result_survives_repartitioning(spark, example):
     again = example.repartition(3, "lead_id")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, example.collect()))
+
+
+def test_summaries_carry_only_the_lead_columns_they_read(example):
+    plan = funnel_buyers_by(example)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "any_value" in line and "entry_month" in line]
