@@ -144,9 +144,7 @@ def refresh_funnel(spark: SparkSession, tables_dir: str, state_dir: str) -> Data
         leads_now = latest_leads(affected)
         rows_base = stored.join(affected, "lead_id", "left_anti")
 
-    fresh = build_funnel(leads_now, appts, valid)
-    taxvats = valid.select(F.col("quote_id"), F.col("taxvat").alias("sale_taxvat"))
-    fresh = fresh.join(taxvats, "quote_id", "left").select(*STATE_COLUMNS)
+    fresh = build_funnel(leads_now, appts, valid, with_taxvat=True).select(*STATE_COLUMNS)
     rows = fresh if rows_base is None else rows_base.unionByName(fresh)
 
     version = 0 if previous is None else previous + 1
