@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.phones import clean_phone
 from funnelkit.operators import identity as operators_identity
 from funnelkit.operators.identity import contact_components
+from funnelkit.operators.numbering import number_rows
 from funnelkit.plans import funnel, identity, leads_dashboard
 from funnelkit.plans.data import CrmData
 from funnelkit.sources.tables import read_table
@@ -148,3 +149,9 @@ def test_only_groups_linked_by_email_enter_the_rounds(spark, monkeypatch):
     found = contact_components(spark.createDataFrame(rows, "lead_id long, phone string, email string")).collect()
     assert {tuple(r) for r in found} == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)}
     assert sorted(seen) == [(1, "d@e.f"), (3, "d@e.f")]
+
+
+def test_numbering_needs_no_second_shuffle_of_the_rows(spark):
+    numbered = number_rows(spark.range(1000).selectExpr("(id * 7) % 1000 AS k"), ["k"], start=5)
+    assert all(r.position == r.k + 5 for r in numbered.collect()) and numbered.count() == 1000
+    assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
