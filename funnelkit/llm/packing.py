@@ -30,13 +30,15 @@ from funnelkit.llm.words import slices, words_of
 from funnelkit.llm.workers import kept_for_stage
 
 SEPARATOR = "<|endoftext|>"
+# The tokenizer needs hundreds of bytes for each character of a call, but no less time for longer calls than this.
+WORDS_A_CALL = 10_000
 
 
 class WordTokenizer:
     """Token ids of whole texts, each different word tokenised once.
 
     For tokenizers that never join text across white space.  ``known`` words are
-    kept between calls, up to ``most`` of them.
+    kept between calls, up to ``most`` of them, as sorted hashes.
     """
 
     def __init__(self, path: str, most: int = 1 << 20):
@@ -47,11 +49,12 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Word ``known[i]`` has the ids from ``starts[entries[i]]`` to the next start.
+        self.known, self.entries = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Tokenise all words in one call, told apart by the special token between them."""
+    def _tokenise(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one call, told apart by the special token between them, and their numbers."""
         plain = [w if SEPARATOR not in w else "" for w in words]
         # This call leaves out the places of tokens in the text, which cost as much as the ids.
         (found,) = self.tokenizer.encode_batch_fast([SEPARATOR.join(plain)], add_special_tokens=False)
@@ -65,9 +68,19 @@ class WordTokenizer:
                 pieces[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32)
                 sizes[i] = len(pieces[i])
             ids = np.concatenate(pieces)
-        self.known.update(zip(hashes, range(len(self.starts) - 1, len(self.starts) - 1 + len(words)), strict=True))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
-        self.ids = np.append(self.ids, ids)
+        return ids, sizes
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Tokenise the words at ``starts`` to ``ends`` of ``data``; ``hashes`` ascend and are new."""
+        parts = []
+        for low in range(0, len(hashes), WORDS_A_CALL):
+            spans = zip(starts[low : low + WORDS_A_CALL].tolist(), ends[low : low + WORDS_A_CALL].tolist(), strict=True)
+            parts.append(self._tokenise([data[a:b].tobytes().decode() for a, b in spans]))
+        place = np.searchsorted(self.known, hashes)
+        entries = np.arange(len(self.known), len(self.known) + len(hashes), dtype=np.int32)
+        self.known, self.entries = np.insert(self.known, place, hashes), np.insert(self.entries, place, entries)
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate([sizes for _, sizes in parts])))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in parts)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text starts and ends in it."""
@@ -75,15 +88,15 @@ class WordTokenizer:
         if not len(words.hashes):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         different, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        different = different.tolist()
         if len(self.known) > self.most:
             self._forget()
-        new = [i for i, h in enumerate(different) if h not in self.known]
-        if new:
-            data = words.data.tobytes()
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-            self._learn([different[i] for i in new], [data[a:b].decode() for a, b in spans])
-        entry = np.array([self.known[h] for h in different])[place]
+        at = np.searchsorted(self.known, different)
+        new = np.ones(len(different), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != different[inside]
+        if new.any():
+            self._learn(different[new], words.data, words.starts[first[new]], words.ends[first[new]])
+        entry = self.entries[np.searchsorted(self.known, different)][place]
         starts, sizes = self.starts[entry], self.starts[entry + 1] - self.starts[entry]
         ends = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -167,7 +180,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int, s
         tokenizer = kept_for_stage(tokenizer_path, lambda: WordTokenizer(tokenizer_path))
         part, ranks = TaskContext.get().partitionId(), np.zeros(length // step + 2, dtype=np.int64)
         for batch in batches:
-            for a, b in slices(batch.column(1), 1 << 21):
+            for a, b in slices(batch.column(1)):
                 ids, ends = tokenizer.encode(batch.column(1).slice(a, b - a))
                 ids = np.insert(ids, ends[1:], end_id).astype("<u4")
                 bounds = ends + np.arange(len(ends))

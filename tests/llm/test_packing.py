@@ -75,3 +75,18 @@ def test_long_words_keep_their_own_ids():
     own, tokenizer = WordTokenizer(PATH), Tokenizer.from_file(PATH)
     ids, ends = own.encode(pa.array(twins()))
     assert [list(ids[a:b]) for a, b in zip(ends, ends[1:])] == [direct(tokenizer, t)[:-1] for t in twins()]
+
+
+def test_many_new_words_reach_the_tokenizer_in_short_calls(monkeypatch):
+    own, tokenizer, calls = WordTokenizer(PATH), Tokenizer.from_file(PATH), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(len(t) for t in texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(own, "tokenizer", Watched())
+    text = " ".join(f"w{i}" for i in range(25_000))
+    ids, _ = own.encode(pa.array([text]))
+    assert list(ids) == direct(tokenizer, text)[:-1]
+    assert len(calls) > 1 and max(calls) < 250_000
