@@ -75,3 +75,22 @@ def test_result_survives_repartitioning(spark, example):
 def test_summaries_carry_only_the_lead_columns_they_read(example):
     plan = funnel_buyers_by(example)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "any_value" in line and "entry_month" in line]
+
+
+def test_visits_are_not_shuffled_again_to_meet_the_sales(example):
+    assert "FullOuter" not in example._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_state_of_a_lead_has_its_own_match(spark):
+    # Made-up contacts for the test: lead 1 changed its phone between two fetches.
+    leads = spark.createDataFrame(
+        [(1, "old", P[1]), (1, "new", P[2]), (2, "new", None)], "lead_id long, fetch string, phone string"
+    ).selectExpr("*", "'' AS email", "'S1' AS store", "'Google' AS source", "'x' AS category", "CAST(NULL AS timestamp_ntz) AS entered_at", "1 AS entry_month")
+    appts = spark.createDataFrame([(11, 1, [P[1]]), (12, 2, [P[2]])], "appointment_id long, seq long, phones array<string>").selectExpr(
+        "*", f"'{EVAL}' AS procedure", "'Atendido' AS status", "'' AS email", "CAST(NULL AS timestamp_ntz) AS starts_at", "'S1' AS store"
+    )
+    sales = spark.createDataFrame(
+        [(21, 1, "A", [P[2]], Decimal("9.00"))], "quote_id long, seq long, taxvat string, phones array<string>, net_value decimal(18,2)"
+    ).selectExpr("*", "'S1' AS store", "CAST(NULL AS timestamp_ntz) AS signed_at")
+    rows = build_funnel(leads, appts, sales, state="fetch").select("lead_id", "fetch", "appointment_id", "quote_id").collect()
+    assert {tuple(r) for r in rows} == {(1, "old", 11, None), (1, "new", 12, 21), (2, "new", None, None)} and len(rows) == 3
