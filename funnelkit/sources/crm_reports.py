@@ -17,17 +17,21 @@ or ``{"errors": [{"message"}]}``.
 from __future__ import annotations
 
 import datetime as dt
+import gc
 import time
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DateType, MapType, StructType, TimestampNTZType, TimestampType
 
 from funnelkit import schemas
 
 PAGE_SIZE = 400
+TASKS_PER_CORE = 32
 META = "struct<currentPage:bigint,lastPage:bigint,total:bigint>"
 
 
@@ -89,6 +93,27 @@ def _convert(value, dtype):
     return value
 
 
+def _whole_page(records: list, schema: StructType) -> pa.RecordBatch | None:
+    """The records of a page as one Arrow batch, built column by column.
+
+    None if a value is not of its declared type (a number in a text field, say):
+    such pages are converted value by value.
+    """
+    columns = []
+    arrow = to_arrow_schema(schema)
+    try:
+        for field, kind in zip(schema.fields, arrow.types):
+            values = [r.get(field.name) for r in records]
+            if isinstance(field.dataType, (TimestampNTZType, DateType)):
+                values = [_convert(v, field.dataType) for v in values]
+                if any(getattr(v, "tzinfo", None) for v in values):
+                    return None
+            columns.append(pa.array(values, kind))
+    except (AttributeError, OverflowError, TypeError, ValueError):
+        return None
+    return pa.RecordBatch.from_arrays(columns, schema=arrow)
+
+
 class PagePartition(InputPartition):
     def __init__(self, page: int):
         super().__init__(page)
@@ -119,10 +144,16 @@ class CrmReportReader(DataSourceReader):
         return [PagePartition(p) for p in range(1, int(meta["lastPage"] or 0) + 1)]
 
     def read(self, partition: PagePartition):
-        records = self._fetch(partition.page)["data"]["records"] or []
-        for record in records:
-            if record is not None:
-                yield _convert(record, self.schema)
+        # Spark's Python workers collect garbage after every task. Going through all
+        # loaded libraries takes longer than a page, so these are left out from now on.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        records = [r for r in self._fetch(partition.page)["data"]["records"] or [] if r is not None]
+        batch = _whole_page(records, self.schema)
+        if batch is not None:
+            yield batch
+        else:
+            yield from (_convert(r, self.schema) for r in records)
 
 
 class CrmReportSource(DataSource):
@@ -159,10 +190,15 @@ def read_report(
     end: dt.date | None = None,
     by: str = "created",
 ) -> DataFrame:
-    """A report, optionally for a date range, read page-parallel from the CRM service."""
+    """A report, optionally for a date range, read page-parallel from the CRM service.
+
+    Each page is a partition of the source.  Long reports have far more pages than
+    cores, so a task takes several of them, one after the other: starting a task and
+    writing a file for every page would take longer than reading it.
+    """
     register_report_source(spark, fetch_page)
     reader = spark.read.format("crm_report").option("report", report).option("by", by)
     for bound, day in (("start", start), ("end", end)):
         if day:
             reader = reader.option(bound, day.isoformat())
-    return reader.load()
+    return reader.load().coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -10,7 +10,8 @@ from funnelkit.functions.nested import shortest_double
 from funnelkit.operators import matching
 from funnelkit.operators.identity import contact_components
 from funnelkit.plans.leads_dashboard import leads_day_store_pivot
-from funnelkit.sources.crm_reports import scan_report_pages
+from funnelkit.sources import crm_reports
+from funnelkit.sources.crm_reports import read_report, scan_report_pages
 from funnelkit.sources.sinks import write_csv
 
 
@@ -56,6 +57,35 @@ def test_two_fetches_in_one_folder_keep_their_records(spark, scratch):
     assert [tuple(r) for r in failed.collect()] == [(1, "late")]
 
 
+def test_report_pages_leave_little_garbage_to_look_through(spark):
+    """Workers that read pages set loaded libraries apart; a page with a number as text is read all the same."""
+
+    def fetch(report, page, options):
+        import gc
+
+        # Made-up leads for the test; page 2 has a name that is not text.
+        lead = {"lead_id": page, "seq": gc.get_freeze_count(), "name": 7 if page == 2 else "Ana", "store": {"name": "Alto"}, "loaded_at": "2024-03-05T09:00:00"}
+        return {"data": {"records": [lead, None], "meta": {"lastPage": 3}}}
+
+    rows = sorted(read_report(spark, fetch, "leads").collect(), key=lambda r: r.lead_id)
+    assert [(r.lead_id, r.name, r.store.name, r.loaded_at) for r in rows] == [
+        (page, name, "Alto", dt.datetime(2024, 3, 5, 9)) for page, name in ((1, "Ana"), (2, "7"), (3, "Ana"))
+    ]
+    assert all(r.seq > 0 for r in rows)
+
+
+def test_a_task_reads_several_report_pages(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(crm_reports, "TASKS_PER_CORE", 1)
+
+    def fetch(report, page, options):
+        return {"data": {"records": [{"lead_id": page}], "meta": {"lastPage": 3 * cores}}}
+
+    leads = read_report(spark, fetch, "leads").select("lead_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.lead_id for r in leads) == list(range(1, 3 * cores + 1))
+    assert len({r.task for r in leads}) == cores
+
+
 def test_a_frequent_phone_is_dealt_over_parts(spark):
     """Three quarters of the rows share a phone; no task joins more than twice its even share."""
     small = {
